@@ -60,4 +60,4 @@ def event_id_of(text: Column) -> Column:
 def canonical_json(text: Column) -> Column:
     """A JSON value in a canonical text form: keys sorted at every level,
     no white space between tokens. Used to compare events as JSON values."""
-    return F.to_json(F.parse_json(text).cast("variant"))
+    return F.coalesce(F.to_json(F.try_parse_json(text)), text)

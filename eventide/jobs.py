@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventide.config import Params
 from eventide.operators import audiences as aud
+from eventide.operators import landing_checks, quality
 from eventide.operators import reports
 from eventide.plans.model import EventModel
 from eventide.sources import landing
@@ -117,3 +118,71 @@ def top_users_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_repos_by_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _model(spark, tables_dir)
     return reports.top_repos_by_events(m.fact, m.dim_repos)
+
+
+# -- data checks -------------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_not_null(_model(spark, tables_dir).checked_tables())
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_unique(_model(spark, tables_dir).checked_tables())
+
+
+def check_unique_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_unique_grain(_model(spark, tables_dir).fact)
+
+
+def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_relationships(_model(spark, tables_dir).checked_tables())
+
+
+def check_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Freshness of the raw table as it stands before a new load: only the
+    objects already in the loader's checkpoint."""
+    i = Inputs.from_folder(spark, tables_dir)
+    params = Params()
+    prior = EventModel(landing.loaded_lines(i.landed_lines, i.loaded_files), i.loaded_files,
+                       i.suppressed_users, params)
+    return quality.check_freshness(prior.raw, params.as_of)
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.quality_report(_model(spark, tables_dir).checked_tables())
+
+
+# -- landing zone diagnostics --------------------------------------------------------
+
+def validate_landed_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_checks.validate_landed_objects(Inputs.from_folder(spark, tables_dir).landed_lines)
+
+
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_checks.quarantine_bad_lines(Inputs.from_folder(spark, tables_dir).landed_lines)
+
+
+def redelivered_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_checks.redelivered_events(Inputs.from_folder(spark, tables_dir).landed_lines)
+
+
+def ingest_cursor_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_checks.ingest_cursor_state(Inputs.from_folder(spark, tables_dir).landed_lines)
+
+
+def checkpoint_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs.from_folder(spark, tables_dir)
+    return landing_checks.checkpoint_reconcile(i.landed_lines, i.loaded_files)
+
+
+def late_landed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_checks.late_landed_events(Inputs.from_folder(spark, tables_dir).landed_lines)
+
+
+def landing_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_checks.landing_lag_quantiles(Inputs.from_folder(spark, tables_dir).landed_lines)
+
+
+def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs.from_folder(spark, tables_dir)
+    return landing_checks.load_audit(i.landed_lines, i.loaded_files)

@@ -179,3 +179,16 @@ def objects_to_lines(raw: DataFrame, latest_copy: bool = True) -> DataFrame:
     ).select(
         "file_key", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "landed_at",
     )
+
+
+def loaded_lines(lines: DataFrame, loaded_files: DataFrame) -> DataFrame:
+    """Only the lines of objects listed in the loader's checkpoint: the
+    landing zone as the previous loads saw it."""
+    keys = loaded_files.select("file_key").where(F.col("file_key").isNotNull())
+    return lines.join(keys, "file_key", "left_semi")
+
+
+def pending_lines(lines: DataFrame, loaded_files: DataFrame) -> DataFrame:
+    """Only the lines of objects not yet in the loader's checkpoint."""
+    keys = loaded_files.select("file_key").where(F.col("file_key").isNotNull())
+    return lines.join(keys, "file_key", "left_anti")
