@@ -9,11 +9,14 @@ their files in a fresh folder under the cluster's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.config import Params
 from eventide.operators import audiences as aud
-from eventide.operators import landing_checks, quality
+from eventide.operators import activity, landing_checks, quality
+from eventide.operators import audience_history as audience_history_op
 from eventide.operators import reports
 from eventide.plans.model import EventModel
 from eventide.sources import landing
@@ -186,3 +189,93 @@ def landing_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = Inputs.from_folder(spark, tables_dir)
     return landing_checks.load_audit(i.landed_lines, i.loaded_files)
+
+
+# -- activity analytics ----------------------------------------------------------------
+
+def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.daily_active_users(_model(spark, tables_dir).enriched)
+
+
+def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.rolling_active_users(_model(spark, tables_dir).enriched)
+
+
+def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _model(spark, tables_dir)
+    return activity.user_retention_cohorts(m.enriched, m.dim_users)
+
+
+def repo_daily_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.repo_daily_engagement(_model(spark, tables_dir).fact)
+
+
+def org_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.org_daily_activity(_model(spark, tables_dir).enriched)
+
+
+def event_type_daily_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.event_type_daily_mix(_model(spark, tables_dir).enriched)
+
+
+def bot_activity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.bot_activity_share(_model(spark, tables_dir).enriched)
+
+
+def user_login_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.user_login_history(_model(spark, tables_dir).enriched)
+
+
+def repo_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.repo_name_history(_model(spark, tables_dir).enriched)
+
+
+def user_engagement_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _model(spark, tables_dir)
+    return activity.user_engagement_profile(m.dim_users, m.fact, m.window_activity,
+                                            m.aud_high_intent_users, m.aud_newly_engaged_users,
+                                            m.suppression)
+
+
+def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.approx_daily_active_users(_model(spark, tables_dir).enriched)
+
+
+def approx_top_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.approx_top_repos(_model(spark, tables_dir).enriched)
+
+
+def sample_events_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.sample_events_by_type(_model(spark, tables_dir).enriched)
+
+
+# -- audience what-ifs -------------------------------------------------------------------
+
+AUDIENCE_CHANGES_FROM = dt.datetime(2026, 10, 26, 6, 0, 0, tzinfo=dt.timezone.utc)
+HISTORY_FIRST_RUN = dt.date(2026, 10, 3)
+HISTORY_LAST_RUN = dt.date(2026, 11, 1)
+
+
+def _audiences(m: EventModel) -> dict[str, DataFrame]:
+    return {"high_intent": m.aud_high_intent_users, "newly_engaged": m.aud_newly_engaged_users}
+
+
+def audience_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _model(spark, tables_dir)
+    before = m.with_params(m.params.with_(as_of=AUDIENCE_CHANGES_FROM))
+    return aud.audience_changes(_audiences(before), _audiences(m))
+
+
+def suppression_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _model(spark, tables_dir)
+    candidates = {
+        "high_intent": aud.high_intent_candidates(m.fact, m.dim_users, m.params),
+        "newly_engaged": aud.newly_engaged_candidates(m.dim_users, m.params),
+    }
+    return aud.suppression_impact(candidates, m.suppression)
+
+
+def audience_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _model(spark, tables_dir)
+    return audience_history_op.audience_history(m.enriched, m.suppression, m.params,
+                                                HISTORY_FIRST_RUN, HISTORY_LAST_RUN)
