@@ -106,16 +106,20 @@ def redelivered_events(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFr
 
 def ingest_cursor_state(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Per organisation with events: the numerically largest event id (as
-    text), the number of event lines and the latest landing time."""
-    ev = parsed_event_lines(lines, prefix).select(
+    text), the number of event lines and the latest landing time of its
+    ``.ndjson`` objects."""
+    ev = parsed_event_lines(lines, prefix, keep_blank=True).select(
         org_of_key(F.col("file_key")).alias("org"),
+        (F.col("event") != "").alias("is_event"),
         F.col("fields")["id"].alias("event_id"), "landed_at")
+    event_id = F.when(F.col("is_event"), F.col("event_id"))
     return (
         ev.groupBy("org").agg(
-            F.max_by(F.col("event_id"), id_number(F.col("event_id"))).alias("cursor"),
-            F.count(F.lit(1)).cast("bigint").alias("events"),
+            F.max_by(event_id, id_number(event_id)).alias("cursor"),
+            F.count_if("is_event").cast("bigint").alias("events"),
             F.max("landed_at").alias("last_landed_at"),
         )
+        .where(F.col("events") > 0)
     )
 
 

@@ -8,8 +8,9 @@ as naive UTC timestamps.
 """
 
 # Staged and enriched events, dimensions, fact and audiences as CTEs; the
-# constants below append one final SELECT each.
-EVENT_MODEL_CTES = r"""
+# constants below append one final SELECT each. AS_OF is filled in by
+# model_ctes().
+_MODEL_CTES_TEMPLATE = r"""
 WITH lines AS (
   SELECT file_key, line_no, landed_at,
          trim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS event
@@ -19,7 +20,7 @@ WITH lines AS (
 stamped AS (
   SELECT l.file_key, l.line_no, l.event,
          CASE WHEN f.loaded_at IS NULL THEN 1 ELSE 0 END AS pending,
-         coalesce(f.loaded_at::TIMESTAMP, TIMESTAMP '2026-11-02 06:00:00') AS loaded_at
+         coalesce(f.loaded_at::TIMESTAMP, TIMESTAMP 'AS_OF') AS loaded_at
   FROM lines l LEFT JOIN loaded_files f USING (file_key)
   WHERE l.event <> ''
 ),
@@ -92,7 +93,7 @@ fact AS (
          count(*)::BIGINT AS events_count,
          count(*) FILTER (WHERE is_meaningful_action)::BIGINT AS meaningful_events_count,
          sum(action_weight)::BIGINT AS engagement_score,
-         TIMESTAMP '2026-11-02 06:00:00' AS transformed_at
+         TIMESTAMP 'AS_OF' AS transformed_at
   FROM enriched
   WHERE event_date IS NOT NULL AND user_id IS NOT NULL AND repo_id IS NOT NULL
     AND event_type IS NOT NULL
@@ -105,25 +106,33 @@ window_activity AS (
   SELECT user_id, sum(events_count)::BIGINT AS events_last_n_days,
          sum(meaningful_events_count)::BIGINT AS meaningful_actions_last_n_days,
          sum(engagement_score)::BIGINT AS score_last_n_days
-  FROM fact WHERE event_date >= DATE '2026-11-02' - INTERVAL 30 DAY
+  FROM fact WHERE event_date >= CAST(TIMESTAMP 'AS_OF' AS DATE) - INTERVAL 30 DAY
   GROUP BY user_id
 ),
 high_intent AS (
   SELECT w.user_id, d.user_login, w.events_last_n_days, w.meaningful_actions_last_n_days,
-         w.score_last_n_days, TIMESTAMP '2026-11-02 06:00:00' AS audience_generated_at
+         w.score_last_n_days, TIMESTAMP 'AS_OF' AS audience_generated_at
   FROM window_activity w JOIN dim_users d ON d.user_id = w.user_id
   WHERE (w.score_last_n_days >= 10 OR w.meaningful_actions_last_n_days >= 5)
     AND w.user_id NOT IN (SELECT user_id FROM seed WHERE user_id IS NOT NULL)
 ),
 newly_engaged AS (
   SELECT user_id, user_login, first_event_ts, first_meaningful_event_ts, last_event_ts,
-         TIMESTAMP '2026-11-02 06:00:00' AS audience_generated_at
+         TIMESTAMP 'AS_OF' AS audience_generated_at
   FROM dim_users
-  WHERE first_event_ts >= TIMESTAMP '2026-11-02 06:00:00' - INTERVAL 14 DAY
+  WHERE first_event_ts >= TIMESTAMP 'AS_OF' - INTERVAL 14 DAY
     AND (user_id IS NULL OR user_id NOT IN (SELECT user_id FROM seed WHERE user_id IS NOT NULL))
 )
 """
 
+
+def model_ctes(as_of: str = "2026-11-02 06:00:00") -> str:
+    """The model CTEs with the run clock ``as_of`` (UTC, 'YYYY-MM-DD HH:MM:SS')."""
+    return _MODEL_CTES_TEMPLATE.replace("AS_OF", as_of)
+
+
+EVENT_MODEL_CTES = model_ctes()
+
 RAW_EVENTS_SQL = EVENT_MODEL_CTES + """
 SELECT event_id, event_ts, user_id, user_login, repo_source, event_type, payload,
        ingested_file, loaded_at FROM raw_lines

@@ -30,8 +30,10 @@ def _bad_line_error(file_key: Column, line_no: Column) -> Column:
     ))
 
 
-def parsed_event_lines(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Every non-blank line of the ``.ndjson`` objects under ``prefix``.
+def parsed_event_lines(lines: DataFrame, prefix: str = DEFAULT_PREFIX,
+                       keep_blank: bool = False) -> DataFrame:
+    """Every non-blank line of the ``.ndjson`` objects under ``prefix``
+    (with ``keep_blank``, blank lines too, as an empty ``event``).
 
     Columns: ``file_key, line_no, landed_at, event`` (the stripped text) and
     ``fields`` (the parsed event struct). A line that is not a JSON object
@@ -43,12 +45,14 @@ def parsed_event_lines(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFr
         lines
         .where(under_prefix(F.col("file_key"), prefix) & is_ndjson_key(F.col("file_key")))
         .select("file_key", "line_no", "landed_at", stripped.alias("event"))
-        .where(F.col("event") != "")
     )
+    if not keep_blank:
+        kept = kept.where(F.col("event") != "")
     parsed = kept.withColumn("fields", parse_event(F.col("event")))
+    ok = is_object(F.col("event"), F.col("fields")) | (F.col("event") == "")
     return parsed.select(
         "file_key", "line_no", "landed_at",
-        F.when(is_object(F.col("event"), F.col("fields")), F.col("event"))
+        F.when(ok, F.col("event"))
         .otherwise(_bad_line_error(F.col("file_key"), F.col("line_no")).cast("string"))
         .alias("event"),
         F.col("fields").dropFields("_corrupt_record").alias("fields"),
