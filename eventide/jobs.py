@@ -13,12 +13,27 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.config import Params
+from pyspark.sql import functions as F
+
+from eventide.config import DEFAULT_WEIGHTS, Params, rules_from_weights
 from eventide.operators import audiences as aud
 from eventide.operators import activity, landing_checks, quality
 from eventide.operators import audience_history as audience_history_op
 from eventide.operators import reports
+from eventide.plans.build import (
+    MART_TABLES,
+    MODEL_TABLES,
+    ROW_COUNT_SCHEMA,
+    Incremental,
+    full_build,
+    incremental_build,
+    merge_window,
+    window_cutoff,
+)
+from eventide.plans.loader import RawTable, load_landing
 from eventide.plans.model import EventModel
+from eventide.plans.storage import TableStore
+from eventide.session import new_run_dir
 from eventide.sources import landing
 from eventide.sources.suppression import load_suppression_list
 from eventide.sources.tables import Inputs
@@ -279,3 +294,108 @@ def audience_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _model(spark, tables_dir)
     return audience_history_op.audience_history(m.enriched, m.suppression, m.params,
                                                 HISTORY_FIRST_RUN, HISTORY_LAST_RUN)
+
+
+# -- loader and model builds (these write under the shared folder) --------------------
+
+def _prior_raw(i: Inputs, params: Params) -> DataFrame:
+    """The raw table as the earlier loads left it: the objects in the checkpoint."""
+    prior = EventModel(landing.loaded_lines(i.landed_lines, i.loaded_files), i.loaded_files,
+                       i.suppressed_users, params)
+    return prior.raw
+
+
+def _loaded_raw(spark: SparkSession, i: Inputs, params: Params, root: str,
+                interrupted: bool = False) -> RawTable:
+    raw = RawTable(spark, f"{root}/raw")
+    raw.seed(_prior_raw(i, params))
+    if interrupted:
+        load_landing(spark, i.landed_lines, i.loaded_files, raw, params.as_of, stop_after_groups=2)
+    load_landing(spark, i.landed_lines, i.loaded_files, raw, params.as_of)
+    return raw
+
+
+def load_landing_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs.from_folder(spark, tables_dir)
+    return _loaded_raw(spark, i, Params(), new_run_dir(spark, "load")).current()
+
+
+def resume_interrupted_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A load that stopped after its first two commit groups, then rerun to the end."""
+    i = Inputs.from_folder(spark, tables_dir)
+    return _loaded_raw(spark, i, Params(), new_run_dir(spark, "load"), interrupted=True).current()
+
+
+def build_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs.from_folder(spark, tables_dir)
+    params = Params()
+    root = new_run_dir(spark, "build")
+    raw = _loaded_raw(spark, i, params, root).current()
+    built = full_build(spark, TableStore(spark, f"{root}/tables"), raw, i.suppressed_users, params)
+    return built.row_counts(spark, MODEL_TABLES)
+
+
+def materialize_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs.from_folder(spark, tables_dir)
+    params = Params()
+    root = new_run_dir(spark, "marts")
+    store = TableStore(spark, f"{root}/tables")
+    raw = _loaded_raw(spark, i, params, root).current()
+    full_build(spark, store, raw, i.suppressed_users, params)
+    rows = [(name, int(store.register(name).count())) for name in MART_TABLES]
+    return spark.createDataFrame(rows, ROW_COUNT_SCHEMA)
+
+
+def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs.from_folder(spark, tables_dir)
+    params = Params()
+    root = new_run_dir(spark, "refresh")
+    store = TableStore(spark, f"{root}/tables")
+    raw = RawTable(spark, f"{root}/raw")
+    raw.seed(_prior_raw(i, params))
+    state = merge_window(spark, store, Incremental(), raw.current(), params)
+    load_landing(spark, i.landed_lines, i.loaded_files, raw, params.as_of)
+    _, built = incremental_build(spark, store, raw.current(), i.suppressed_users, state, params)
+    return built.row_counts(spark, MODEL_TABLES)
+
+
+def daily_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs.from_folder(spark, tables_dir)
+    params = Params()
+    root = new_run_dir(spark, "backfill")
+    store = TableStore(spark, f"{root}/tables")
+    raw = RawTable(spark, f"{root}/raw")
+    empty = i.loaded_files.limit(0)
+    state = Incremental()
+
+    def revisit(state: Incremental) -> Incremental:
+        if state.enriched is None:
+            window = raw.current()
+        else:
+            window = raw.changed_since(window_cutoff(state.enriched.read(spark), params.incremental_backfill_days))
+        return merge_window(spark, store, state, window, params)
+
+    # One run per load date: a short, date-bounded list.
+    dates = [r["d"] for r in i.loaded_files.select(F.to_date("loaded_at").alias("d"))
+             .where(F.col("d").isNotNull()).distinct().orderBy("d").collect()]
+    for day in dates:
+        todays = i.loaded_files.where(F.to_date("loaded_at") == F.lit(day))
+        load_landing(spark, i.landed_lines, empty, raw, params.as_of, only=todays,
+                     group_by_day=False, audit=False)
+        state = revisit(state)
+    load_landing(spark, i.landed_lines, i.loaded_files, raw, params.as_of, group_by_day=False, audit=False)
+    return revisit(state).enriched.read(spark)
+
+
+# Scoring rules for the rescoring run: push events weigh 2 instead of 3, and
+# pull-request reviews become meaningful with weight 4.
+RESCORE_WEIGHTS = {**DEFAULT_WEIGHTS, "PUSHEVENT": 2, "PULLREQUESTREVIEWEVENT": 4}
+
+
+def rescore_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs.from_folder(spark, tables_dir)
+    params = Params(rules=rules_from_weights(RESCORE_WEIGHTS))
+    root = new_run_dir(spark, "rescore")
+    raw = _loaded_raw(spark, i, params, root).current()
+    built = full_build(spark, TableStore(spark, f"{root}/tables"), raw, i.suppressed_users, params)
+    return built.tables["fct_user_repo_engagement"]

@@ -31,7 +31,7 @@ def _bad_line_error(file_key: Column, line_no: Column) -> Column:
 
 
 def parsed_event_lines(lines: DataFrame, prefix: str = DEFAULT_PREFIX,
-                       keep_blank: bool = False) -> DataFrame:
+                       keep_blank: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every non-blank line of the ``.ndjson`` objects under ``prefix``
     (with ``keep_blank``, blank lines too, as an empty ``event``).
 
@@ -39,19 +39,20 @@ def parsed_event_lines(lines: DataFrame, prefix: str = DEFAULT_PREFIX,
     ``fields`` (the parsed event struct). A line that is not a JSON object
     raises an error naming its object and line when the rows are computed.
     One ``from_json`` per line serves both the check and the field access.
+    ``carry`` names further input columns to keep.
     """
     stripped = strip_line(F.col("line"))
     kept = (
         lines
         .where(under_prefix(F.col("file_key"), prefix) & is_ndjson_key(F.col("file_key")))
-        .select("file_key", "line_no", "landed_at", stripped.alias("event"))
+        .select("file_key", "line_no", "landed_at", *carry, stripped.alias("event"))
     )
     if not keep_blank:
         kept = kept.where(F.col("event") != "")
     parsed = kept.withColumn("fields", parse_event(F.col("event")))
     ok = is_object(F.col("event"), F.col("fields")) | (F.col("event") == "")
     return parsed.select(
-        "file_key", "line_no", "landed_at",
+        "file_key", "line_no", "landed_at", *carry,
         F.when(ok, F.col("event"))
         .otherwise(_bad_line_error(F.col("file_key"), F.col("line_no")).cast("string"))
         .alias("event"),
