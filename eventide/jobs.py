@@ -30,6 +30,8 @@ from eventide.plans.build import (
     merge_window,
     window_cutoff,
 )
+from eventide.operators import feed as feed_ops
+from eventide.plans.ingest import LandingZone, ingest_polls, land_new_events
 from eventide.plans.loader import RawTable, load_landing
 from eventide.plans.model import EventModel
 from eventide.plans.storage import TableStore
@@ -399,3 +401,35 @@ def rescore_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _loaded_raw(spark, i, params, root).current()
     built = full_build(spark, TableStore(spark, f"{root}/tables"), raw, i.suppressed_users, params)
     return built.tables["fct_user_repo_engagement"]
+
+
+# -- feed and ingest -----------------------------------------------------------------------
+
+def ingest_new_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs.from_folder(spark, tables_dir)
+    return feed_ops.ingest_new_events(i.feed_events, feed_ops.landed_cursor(i.landed_lines))
+
+
+def feed_poll_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs.from_folder(spark, tables_dir)
+    return feed_ops.feed_poll_overlap(i.feed_events, i.landed_lines)
+
+
+def land_ndjson(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the new feed events as NDJSON objects and read the written lines back."""
+    i = Inputs.from_folder(spark, tables_dir)
+    zone = LandingZone(spark, new_run_dir(spark, "landing"))
+    new_events = feed_ops.ingest_new_events(i.feed_events, feed_ops.landed_cursor(i.landed_lines))
+    land_new_events(new_events, i.feed_events, zone)
+    return zone.lines().select("file_key", "line_no", "line")
+
+
+def ingest_feed_to_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the hourly ingest over the feed; the written objects read back as
+    ``file_key, line_no, event_id``."""
+    i = Inputs.from_folder(spark, tables_dir)
+    zone = LandingZone(spark, new_run_dir(spark, "ingest"))
+    ingest_polls(i.feed_events, i.landed_lines, zone)
+    written = zone.lines()
+    return landing.parsed_event_lines(written, prefix="").select(
+        "file_key", "line_no", F.col("fields")["id"].alias("event_id"))

@@ -122,9 +122,11 @@ def write_ndjson_objects(lines: DataFrame, root: str, run: str) -> str:
         "file_key", "line_no", "line",
     )
     out = f"{root.rstrip('/')}/run={run}"
+    # Sorting by the folder columns first, then the line number, satisfies
+    # the writer's own ordering, so it keeps the lines in this order.
     (
         named.repartition("file_key")
-        .sortWithinPartitions("file_key", "line_no")
+        .sortWithinPartitions(*_KEY_PARTS, "object", "line_no")
         .select(*_KEY_PARTS, "object", "line")
         .write.mode("append")
         .partitionBy(*_KEY_PARTS, "object")
@@ -144,9 +146,7 @@ def read_ndjson_objects(spark: SparkSession, root: str, latest_copy: bool = True
     keeps only its newest run's copy.
     """
     raw = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "false")
-        .text(root)
+        spark.read.text(root, wholetext=True)
         .select(
             "value",
             F.col("_metadata.file_path").alias("path"),
