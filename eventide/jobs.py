@@ -38,7 +38,19 @@ from eventide.plans.storage import TableStore
 from eventide.session import new_run_dir
 from eventide.sources import landing
 from eventide.sources.suppression import load_suppression_list
-from eventide.sources.tables import Inputs
+from eventide.sources.tables import FEED_EVENTS, LANDED_LINES, Inputs
+from eventide.streaming.common import file_stream
+from eventide.streaming.ingest_stream import stream_ingest
+from eventide.streaming.load_stream import stream_load, stream_raw_table
+from eventide.streaming.model_stream import (
+    current_enriched,
+    enriched_log,
+    hourly_log,
+    stream_enrich,
+    stream_hourly_counts,
+    stream_user_totals,
+    user_totals_log,
+)
 
 
 def _model(spark: SparkSession, tables_dir: str, params: Params = Params()) -> EventModel:
@@ -433,3 +445,67 @@ def ingest_feed_to_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = zone.lines()
     return landing.parsed_event_lines(written, prefix="").select(
         "file_key", "line_no", F.col("fields")["id"].alias("event_id"))
+
+
+# -- streaming jobs (run with availableNow, then read their tables back) --------------------
+
+def stream_load_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landing zone's lines into the raw table, then read it back."""
+    i = Inputs.from_folder(spark, tables_dir)
+    params = Params()
+    root = new_run_dir(spark, "stream-load")
+    raw = stream_raw_table(spark, f"{root}/raw")
+    raw.seed(_prior_raw(i, params))
+    lines = file_stream(spark, tables_dir, LANDED_LINES, glob="landed_lines.parquet")
+    stream_load(spark, lines, i.loaded_files, raw, f"{root}/checkpoint")
+    return raw.current()
+
+
+def stream_ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed's polls into the landing zone, then read the written lines back."""
+    i = Inputs.from_folder(spark, tables_dir)
+    root = new_run_dir(spark, "stream-ingest")
+    zone = LandingZone(spark, f"{root}/landing")
+    polls = file_stream(spark, tables_dir, FEED_EVENTS, glob="feed_events.parquet")
+    stream_ingest(spark, polls, i.landed_lines, zone, f"{root}/checkpoint")
+    return landing.parsed_event_lines(zone.lines(), prefix="").select(
+        "file_key", "line_no", F.col("fields")["id"].alias("event_id"))
+
+
+def _published_enriched(spark: SparkSession, i: Inputs, root: str, files: int = 4) -> str:
+    """Write the enriched events as a few Parquet files for the streams to tail."""
+    path = f"{root}/enriched"
+    EventModel.from_inputs(i).enriched.repartition(files).write.parquet(path)
+    return path
+
+
+def stream_enrich_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landing zone, stream the raw table's changes through cleaning
+    and scoring, then read the enriched table back."""
+    i = Inputs.from_folder(spark, tables_dir)
+    root = new_run_dir(spark, "stream-enrich")
+    raw = _loaded_raw(spark, i, Params(), root)
+    changes = file_stream(spark, raw.log.root, raw.log.rows().schema, files_per_batch=2)
+    log = enriched_log(spark, f"{root}/enriched-log")
+    stream_enrich(spark, changes, log, f"{root}/checkpoint")
+    return current_enriched(log)
+
+
+def stream_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs.from_folder(spark, tables_dir)
+    root = new_run_dir(spark, "stream-users")
+    path = _published_enriched(spark, i, root)
+    source = file_stream(spark, path, spark.read.parquet(path).schema, files_per_batch=1)
+    log = user_totals_log(spark, f"{root}/totals")
+    stream_user_totals(source, log, f"{root}/checkpoint")
+    return log.current()
+
+
+def hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs.from_folder(spark, tables_dir)
+    root = new_run_dir(spark, "stream-hourly")
+    path = _published_enriched(spark, i, root)
+    source = file_stream(spark, path, spark.read.parquet(path).schema, files_per_batch=1)
+    log = hourly_log(spark, f"{root}/hourly")
+    stream_hourly_counts(source, log, f"{root}/checkpoint")
+    return log.current()

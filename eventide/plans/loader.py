@@ -45,11 +45,11 @@ BASE_BATCH = "0" * 20
 class RawTable:
     """The raw event table and the loader's checkpoint, under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str,
+                 order: list[str] = ("loaded_at", "ingested_file", "line_no")):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log = ChangeLog(spark, f"{self.root}/log", "event_id",
-                             ["loaded_at", "ingested_file", "line_no"], RAW_LOG_SCHEMA)
+        self.log = ChangeLog(spark, f"{self.root}/log", "event_id", list(order), RAW_LOG_SCHEMA)
         self.audit_root = f"{self.root}/audit"
 
     def current(self) -> DataFrame:
@@ -102,7 +102,8 @@ def _group_of(key):
 def load_landing(spark: SparkSession, lines: DataFrame, base_loaded: DataFrame, raw: RawTable,
                  as_of: dt.datetime, prefix: str = DEFAULT_PREFIX,
                  stop_after_groups: int | None = None, only: DataFrame | None = None,
-                 group_by_day: bool = True, audit: bool = True) -> LoadReport:
+                 group_by_day: bool = True, audit: bool = True,
+                 batch_label: str | None = None) -> LoadReport:
     """Load every landed ``.ndjson`` object under ``prefix`` that neither
     ``base_loaded`` (the checkpoint this table started from) nor the table's
     own markers list. Events get ``loaded_at = as_of``.
@@ -149,18 +150,19 @@ def load_landing(spark: SparkSession, lines: DataFrame, base_loaded: DataFrame,
             F.lit(None).cast("string").alias("event_id"), F.lit(None).cast("string").alias("payload"),
             F.col("file_key").alias("ingested_file"), F.col("loaded_at"),
             F.lit(0).cast("int").alias("line_no"), F.lit("object").alias("kind"))
-        batch = new_version()
+        batch = batch_label or new_version()
         raw.log.append(rows.unionByName(markers), batch)
         if not audit:
             committed += 1
             continue
         audit_rows = (
             raw.log.rows().where(F.col("batch") == batch)
+            .join(objects.select(F.col("file_key").alias("ingested_file")), "ingested_file", "left_semi")
             .groupBy(F.col("ingested_file").alias("file_key"))
             .agg(F.count_if(F.col("kind") == "event").cast("bigint").alias("events_loaded"))
             .withColumn("run", F.lit(run))
         )
-        audit_rows.write.mode("append").parquet(f"{raw.audit_root}/batch={batch}")
+        audit_rows.write.mode("append").parquet(f"{raw.audit_root}/batch={new_version()}")
         committed += 1
     if group_by_day:
         todo.unpersist()
