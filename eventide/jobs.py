@@ -35,7 +35,7 @@ from eventide.plans.ingest import LandingZone, ingest_polls, land_new_events
 from eventide.plans.loader import RawTable, load_landing
 from eventide.plans.model import EventModel
 from eventide.plans.storage import TableStore
-from eventide.session import new_run_dir
+from eventide.session import new_run_dir, shared_dir
 from eventide.sources import landing
 from eventide.sources.suppression import load_suppression_list
 from eventide.sources.tables import FEED_EVENTS, LANDED_LINES, Inputs
@@ -53,8 +53,13 @@ from eventide.streaming.model_stream import (
 )
 
 
-def _model(spark: SparkSession, tables_dir: str, params: Params = Params()) -> EventModel:
-    return EventModel.from_inputs(Inputs.from_folder(spark, tables_dir), params)
+def _model(spark: SparkSession, tables_dir: str, params: Params = Params(),
+           materialize: bool = False) -> EventModel:
+    model = EventModel.from_inputs(Inputs.from_folder(spark, tables_dir), params)
+    if materialize:
+        shared_dir(spark)
+        model = model.materialized()
+    return model
 
 
 # -- landing zone -------------------------------------------------------------
@@ -155,11 +160,11 @@ def top_repos_by_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- data checks -------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_not_null(_model(spark, tables_dir).checked_tables())
+    return quality.check_not_null(_model(spark, tables_dir, materialize=True).checked_tables())
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_unique(_model(spark, tables_dir).checked_tables())
+    return quality.check_unique(_model(spark, tables_dir, materialize=True).checked_tables())
 
 
 def check_unique_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +172,7 @@ def check_unique_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_relationships(_model(spark, tables_dir).checked_tables())
+    return quality.check_relationships(_model(spark, tables_dir, materialize=True).checked_tables())
 
 
 def check_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,7 +186,7 @@ def check_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quality_report(_model(spark, tables_dir).checked_tables())
+    return quality.quality_report(_model(spark, tables_dir, materialize=True).checked_tables())
 
 
 # -- landing zone diagnostics --------------------------------------------------------

@@ -146,15 +146,20 @@ def flatten_payload(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_events(raw: DataFrame, extra: dict | None = None) -> DataFrame:
+def stage_events(raw: DataFrame, extra: dict | None = None, drop_null_ids: bool = True) -> DataFrame:
     """``stg_raw_events``: typed, normalised fields re-read from ``payload``.
 
     Rows with a NULL ``event_id`` are dropped. Logins and repository names
     lose surrounding spaces (U+0020 only) and are lower-cased; types lose
     spaces and are upper-cased. A non-numeric actor or repository id fails.
     ``extra`` adds columns computed from the parsed event struct ``f``.
+    Pass ``drop_null_ids=False`` when the ids are known to be present (the
+    upsert fails on a NULL id): the filter would otherwise be pushed below
+    the upsert and parse every line once more.
     """
-    parsed = raw.where(F.col("event_id").isNotNull()).select(
+    if drop_null_ids:
+        raw = raw.where(F.col("event_id").isNotNull())
+    parsed = raw.select(
         "event_id", "payload", "ingested_file", "loaded_at",
         F.from_json("payload", EVENT_FIELDS).alias("f"),
     )
@@ -173,10 +178,13 @@ def stage_events(raw: DataFrame, extra: dict | None = None) -> DataFrame:
     return parsed.select(*cols)
 
 
-def enrich_events(stg: DataFrame, rules: Mapping[str, Rule] = DEFAULT_RULES) -> DataFrame:
+def enrich_events(stg: DataFrame, rules: Mapping[str, Rule] = DEFAULT_RULES,
+                  drop_null_ids: bool = True) -> DataFrame:
     """``int_events_enriched``: the UTC date, meaningful flag and weight added."""
     et = F.col("event_type")
-    return stg.where(F.col("event_id").isNotNull()).select(
+    if drop_null_ids:
+        stg = stg.where(F.col("event_id").isNotNull())
+    return stg.select(
         "event_id", "event_ts",
         F.to_date("event_ts").alias("event_date"),
         "user_id", "user_login", "repo_id", "repo_source", "event_type",

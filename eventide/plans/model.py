@@ -69,13 +69,24 @@ class EventModel:
 
     @cached_property
     def stg(self) -> DataFrame:
-        return stage_events(self.raw)
+        # The upsert itself fails on a NULL id, so only a given raw table needs the filter.
+        return stage_events(self.raw, drop_null_ids=self._raw is not None)
 
     @cached_property
     def enriched(self) -> DataFrame:
         if self._enriched is not None:
             return self._enriched
-        return enrich_events(self.stg, self.params.rules)
+        return enrich_events(self.stg, self.params.rules, drop_null_ids=False)
+
+    def materialized(self) -> "EventModel":
+        """The same model with the raw and enriched tables checkpointed to the
+        shared checkpoint folder, for jobs that read many tables of the model:
+        every table then starts from stored rows instead of re-parsing JSON."""
+        raw = self.raw.checkpoint(eager=True)
+        enriched = enrich_events(stage_events(raw, drop_null_ids=False), self.params.rules,
+                                 drop_null_ids=False).checkpoint(eager=True)
+        return EventModel(self.lines, self.loaded_files, self.suppressed_users, self.params,
+                          self.prefix, raw=raw, enriched=enriched)
 
     # -- marts ---------------------------------------------------------------
     @cached_property
