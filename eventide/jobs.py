@@ -20,6 +20,8 @@ from eventide.operators import audiences as aud
 from eventide.operators import activity, landing_checks, quality
 from eventide.operators import audience_history as audience_history_op
 from eventide.operators import reports
+from eventide.operators.events import enrich_events, stage_events
+from eventide.plans import build as build_ops
 from eventide.plans.build import (
     MART_TABLES,
     MODEL_TABLES,
@@ -514,3 +516,41 @@ def hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = hourly_log(spark, f"{root}/hourly")
     stream_hourly_counts(source, log, f"{root}/checkpoint")
     return log.current()
+
+
+# -- incremental model steps, as pure DataFrame plans ----------------------------------------
+
+def _prior_model(i: Inputs, params: Params) -> EventModel:
+    """The model as the earlier loads left it: only the objects in the checkpoint."""
+    return EventModel(landing.loaded_lines(i.landed_lines, i.loaded_files), i.loaded_files,
+                      i.suppressed_users, params)
+
+
+def incremental_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs.from_folder(spark, tables_dir)
+    params = Params()
+    source = EventModel.from_inputs(i, params).raw
+    return build_ops.incremental_window(source, _prior_model(i, params).enriched,
+                                        params.incremental_backfill_days)
+
+
+def incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs.from_folder(spark, tables_dir)
+    params = Params()
+    target = _prior_model(i, params).enriched
+    window = build_ops.incremental_window(EventModel.from_inputs(i, params).raw, target,
+                                          params.incremental_backfill_days)
+    delta = enrich_events(stage_events(window, drop_null_ids=False), params.rules, drop_null_ids=False)
+    return build_ops.merge_by_key(target, delta)
+
+
+def sync_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge a delta that lost ``ingested_file`` and gained ``org_login``."""
+    i = Inputs.from_folder(spark, tables_dir)
+    params = Params()
+    prior = _prior_model(i, params)
+    window = build_ops.incremental_window(EventModel.from_inputs(i, params).raw, prior.enriched,
+                                          params.incremental_backfill_days)
+    delta = stage_events(window, extra={"org_login": lambda f: f["org"]["login"]},
+                         drop_null_ids=False).drop("ingested_file")
+    return build_ops.merge_by_key(prior.stg, delta)

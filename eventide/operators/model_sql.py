@@ -196,3 +196,23 @@ FROM users""")
 
 # Audience size per threshold pair over the grid score 5..30 x meaningful 1..13.
 HIGH_INTENT_THRESHOLD_SWEEP_SQL = _sweep_sql((5, 10, 15, 20, 25, 30), (1, 2, 3, 5, 8, 13))
+
+# Raw rows loaded at or after the prior enriched table's newest load less one
+# day; the prior table holds only the objects already in the checkpoint.
+INCREMENTAL_WINDOW_SQL = EVENT_MODEL_CTES + """
+, prior AS (
+  SELECT max(s.loaded_at) AS newest FROM stamped s WHERE s.pending = 0
+    AND json_extract_string(s.event, '$.id') IS NOT NULL
+)
+SELECT * FROM raw
+WHERE loaded_at >= coalesce((SELECT newest FROM prior) - INTERVAL 1 DAY, TIMESTAMP '1900-01-01 00:00:00')
+"""
+
+# An incremental merge ends equal to the full build.
+INCREMENTAL_MERGE_SQL = INT_EVENTS_ENRICHED_SQL
+
+# The fact under changed scoring rules: push events weigh 2, pull-request
+# reviews are meaningful with weight 4; all other rules as before.
+RESCORED_FACT_SQL = FCT_USER_REPO_ENGAGEMENT_SQL.replace(
+    "WHEN 'PUSHEVENT' THEN 3", "WHEN 'PUSHEVENT' THEN 2\n           WHEN 'PULLREQUESTREVIEWEVENT' THEN 4"
+).replace("'WATCHEVENT'), false) AS is_meaningful_action", "'WATCHEVENT', 'PULLREQUESTREVIEWEVENT'), false) AS is_meaningful_action")
