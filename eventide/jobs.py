@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventide.config import DEFAULT_WEIGHTS, Params, rules_from_weights
 from eventide.operators import audiences as aud
-from eventide.operators import activity, landing_checks, quality
+from eventide.operators import activity, landing_checks, propensity, quality
 from eventide.operators import audience_history as audience_history_op
 from eventide.operators import reports
 from eventide.operators.events import enrich_events, stage_events
@@ -554,3 +554,8 @@ def sync_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     delta = stage_events(window, extra={"org_login": lambda f: f["org"]["login"]},
                          drop_null_ids=False).drop("ingested_file")
     return build_ops.merge_by_key(prior.stg, delta)
+
+
+def high_intent_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _model(spark, tables_dir, materialize=True)
+    return propensity.high_intent_propensity(m.fact, m.dim_users, m.suppression, m.params)

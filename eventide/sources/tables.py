@@ -60,6 +60,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read as fewer partitions than the cluster has cores.
+
+    A small table stored as one Parquet row group scans as one task, which
+    would parse every JSON line on one core. Large inputs already split
+    into many partitions and are left as they are, so no extra shuffle is
+    added where the data is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The four input tables of one deployment."""
@@ -75,7 +89,7 @@ class Inputs:
         prepare(spark)
         return cls(
             spark=spark,
-            landed_lines=read_table(spark, folder, "landed_lines"),
+            landed_lines=spread(read_table(spark, folder, "landed_lines")),
             loaded_files=read_table(spark, folder, "loaded_files"),
             feed_events=read_table(spark, folder, "feed_events"),
             suppressed_users=read_table(spark, folder, "suppressed_users"),
