@@ -64,6 +64,12 @@ def _model(spark: SparkSession, tables_dir: str, params: Params = Params(),
     return model
 
 
+def _marts_model(spark: SparkSession, tables_dir: str, params: Params = Params()) -> EventModel:
+    """For queries that read two or more marts: enriched events checkpointed once."""
+    shared_dir(spark)
+    return EventModel.from_inputs(Inputs.from_folder(spark, tables_dir), params).marts_only()
+
+
 # -- landing zone -------------------------------------------------------------
 
 def scan_ndjson(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +131,7 @@ def suppress_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def aud_high_intent_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir).aud_high_intent_users
+    return _marts_model(spark, tables_dir).aud_high_intent_users
 
 
 def aud_newly_engaged_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +143,7 @@ SWEEP_MEANINGFUL_THRESHOLDS = (1, 2, 3, 5, 8, 13)
 
 
 def high_intent_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _model(spark, tables_dir)
+    m = _marts_model(spark, tables_dir)
     return aud.high_intent_threshold_sweep(
         m.fact, m.dim_users, m.suppression, m.params.as_of, m.params.audience_window_days,
         SWEEP_SCORE_THRESHOLDS, SWEEP_MEANINGFUL_THRESHOLDS)
@@ -150,12 +156,12 @@ def daily_event_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_users_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _model(spark, tables_dir)
+    m = _marts_model(spark, tables_dir)
     return reports.top_users_by_score(m.fact, m.dim_users)
 
 
 def top_repos_by_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _model(spark, tables_dir)
+    m = _marts_model(spark, tables_dir)
     return reports.top_repos_by_events(m.fact, m.dim_repos)
 
 
@@ -238,7 +244,7 @@ def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _model(spark, tables_dir)
+    m = _marts_model(spark, tables_dir)
     return activity.user_retention_cohorts(m.enriched, m.dim_users)
 
 
@@ -267,7 +273,7 @@ def repo_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_engagement_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _model(spark, tables_dir)
+    m = _marts_model(spark, tables_dir)
     return activity.user_engagement_profile(m.dim_users, m.fact, m.window_activity,
                                             m.aud_high_intent_users, m.aud_newly_engaged_users,
                                             m.suppression)
@@ -297,13 +303,13 @@ def _audiences(m: EventModel) -> dict[str, DataFrame]:
 
 
 def audience_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _model(spark, tables_dir)
+    m = _marts_model(spark, tables_dir)
     before = m.with_params(m.params.with_(as_of=AUDIENCE_CHANGES_FROM))
     return aud.audience_changes(_audiences(before), _audiences(m))
 
 
 def suppression_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _model(spark, tables_dir)
+    m = _marts_model(spark, tables_dir)
     candidates = {
         "high_intent": aud.high_intent_candidates(m.fact, m.dim_users, m.params),
         "newly_engaged": aud.newly_engaged_candidates(m.dim_users, m.params),

@@ -247,17 +247,58 @@ def approx_top_repos(enriched: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("approx_events") >= total * F.lit(share))
 
 
-def sample_events_by_type(enriched: DataFrame, fraction: float = 0.01, seed: int = 7,
-                          accuracy: int = 1_000_000) -> DataFrame:
+def _crossing(hist: DataFrame, target: str, bucket: str) -> DataFrame:
+    """Per stratum of a bucket histogram (``_t, bucket, n, target``): the
+    cut bucket (rows in buckets below it are kept) and how many rows lie
+    below it. The cut is the first bucket whose running count passes
+    ``target``, or the one after a bucket that reaches it exactly."""
+    # One row per (stratum, bucket), at most 65,536 buckets per stratum.
+    w = Window.partitionBy("_t").orderBy(bucket).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = hist.withColumn("cum", F.sum("n").over(w))
+    exact = F.col("cum") == F.col(target)
+    first = (
+        running.where(F.col("cum") >= F.col(target))
+        .groupBy("_t").agg(F.min_by(F.struct(F.col(bucket).alias("b"), "cum", "n", exact.alias("exact")),
+                                    F.col(bucket)).alias("x"))
+    )
+    return first.select(
+        "_t",
+        F.when(F.col("x.exact"), F.col("x.b") + 1).otherwise(F.col("x.b")).alias(f"cut{bucket}"),
+        F.when(F.col("x.exact"), F.col("x.cum")).otherwise(F.col("x.cum") - F.col("x.n")).alias(f"below{bucket}"),
+    )
+
+
+def sample_events_by_type(enriched: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """A reproducible stratified sample: about ``fraction`` of each event type.
 
-    Each row gets a seeded hash of its id. Per type, an approximate
-    percentile of the hash (a distributed partial aggregate) gives the cut
-    below which ``fraction`` of the type's rows fall; rows under their
-    type's cut are kept. Same seed and input, same rows.
+    Each row gets a seeded 64-bit hash of its id; per type (NULL a type of
+    its own) the rows with the smallest hashes are kept, round(n x fraction)
+    of them up to the rows sharing one 32-bit hash prefix. The cut comes
+    from two small histograms — counts per type over the top 16 hash bits,
+    then over the next 16 bits inside the crossing bucket — so no task ever
+    holds a whole type, and the events are scanned, never shuffled.
+    Same seed and input, same rows.
     """
-    hashed = enriched.withColumn("_h", F.xxhash64(F.lit(int(seed)), F.col("event_id")))
-    cuts = hashed.groupBy("event_type").agg(F.percentile_approx("_h", float(fraction), accuracy).alias("_cut"))
-    cuts = checked_broadcast(cuts.withColumnRenamed("event_type", "_t"), STRATA_BROADCAST_ROWS)
-    joined = hashed.join(cuts, hashed["event_type"].eqNullSafe(cuts["_t"]), "inner")
-    return joined.where(F.col("_h") <= F.col("_cut")).select(*enriched.columns)
+    et = F.col("event_type")
+    h = F.xxhash64(F.lit(int(seed)), F.col("event_id"))
+    hashed = enriched.select(
+        "*",
+        F.concat(F.when(et.isNull(), F.lit("0")).otherwise(F.lit("1")), F.coalesce(et, F.lit(""))).alias("_t"),
+        (F.shiftright(h, 48) + 32768).alias("_b1"),
+        F.shiftright(h, 32).bitwiseAND(0xFFFF).alias("_b2"),
+    )
+    targets = hashed.groupBy("_t").agg(
+        F.round(F.count(F.lit(1)) * F.lit(float(fraction))).cast("bigint").alias("_k"))
+    hist1 = hashed.groupBy("_t", "_b1").agg(F.count(F.lit(1)).alias("n")).join(targets, "_t", "inner")
+    cut1 = checked_broadcast(
+        _crossing(hist1, "_k", "_b1").join(targets, "_t", "inner")
+        .withColumn("_rest", F.col("_k") - F.col("below_b1")),
+        STRATA_BROADCAST_ROWS)
+    inside = hashed.join(cut1, "_t", "inner").where(F.col("_b1") == F.col("cut_b1"))
+    hist2 = inside.groupBy("_t", "_b2").agg(F.count(F.lit(1)).alias("n"), F.first("_rest").alias("_rest"))
+    cut2 = _crossing(hist2, "_rest", "_b2")
+    cuts = checked_broadcast(cut1.select("_t", "cut_b1").join(cut2.select("_t", "cut_b2"), "_t", "left"),
+                             STRATA_BROADCAST_ROWS)
+    keep = (F.col("_b1") < F.col("cut_b1")) | (
+        (F.col("_b1") == F.col("cut_b1")) & F.coalesce(F.col("_b2") < F.col("cut_b2"), F.lit(False)))
+    return hashed.join(cuts, "_t", "inner").where(keep).select(*enriched.columns)

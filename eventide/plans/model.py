@@ -78,6 +78,16 @@ class EventModel:
             return self._enriched
         return enrich_events(self.stg, self.params.rules, drop_null_ids=False)
 
+    def marts_only(self) -> "EventModel":
+        """The same model with the enriched events, without their payload,
+        checkpointed to the shared checkpoint folder: queries that read
+        several marts then parse and shuffle the landed lines once instead
+        of once per mart. Only marts, audiences and reports may be read from
+        the returned model."""
+        lean = self.enriched.drop("payload").checkpoint(eager=True)
+        return EventModel(self.lines, self.loaded_files, self.suppressed_users, self.params,
+                          self.prefix, raw=self._raw, enriched=lean)
+
     def materialized(self) -> "EventModel":
         """The same model with the raw and enriched tables checkpointed to the
         shared checkpoint folder, for jobs that read many tables of the model:
