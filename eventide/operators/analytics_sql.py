@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for landing diagnostics, data checks and
+"""Expected-result SQL (DuckDB dialect) for landing diagnostics, data checks and
 activity analytics, with the default parameters. Each constant states what
 one query returns; the tests compare the Spark operators with them."""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed and ingest queries over
+"""Expected-result SQL (DuckDB dialect) for the feed and ingest queries over
 ``feed_events`` and ``landed_lines``; the tests compare the Spark operators
 and jobs with them."""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the event model and its marts.
+"""Expected-result SQL (DuckDB dialect) for the event model and its marts.
 
 Each constant states, as plain SQL over the input tables ``landed_lines``,
 ``loaded_files`` and ``suppressed_users``, what one table of the model holds

@@ -1,5 +1,5 @@
 """Landing diagnostics, data checks and activity analytics against
-reference SQL run in DuckDB."""
+expected-result SQL run in DuckDB."""
 
 import pytest
 
@@ -42,6 +42,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, sql):
+def test_matches_expected_sql(spark, folder, name, sql):
     d = tables_dir(folder)
     assert_same(getattr(jobs, name)(spark, d), duck(d), sql, json_columns=("payload", "event", "line"))

@@ -1,4 +1,4 @@
-"""Feed selection, poll overlap and the ingest jobs against reference SQL."""
+"""Feed selection, poll overlap and the ingest jobs against expected-result SQL."""
 
 import pytest
 
@@ -18,6 +18,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, sql):
+def test_matches_expected_sql(spark, folder, name, sql):
     d = tables_dir(folder)
     assert_same(getattr(jobs, name)(spark, d), duck(d), sql, json_columns=("body", "line"))

@@ -1,4 +1,4 @@
-"""The event model and its marts against reference SQL run in DuckDB."""
+"""The event model and its marts against expected-result SQL run in DuckDB."""
 
 import pytest
 
@@ -30,6 +30,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, sql):
+def test_matches_expected_sql(spark, folder, name, sql):
     d = tables_dir(folder)
     assert_same(getattr(jobs, name)(spark, d), duck(d), sql)
