@@ -337,7 +337,10 @@ def _loaded_raw(spark: SparkSession, i: Inputs, params: Params, root: str,
     raw = RawTable(spark, f"{root}/raw")
     raw.seed(_prior_raw(i, params))
     if interrupted:
-        load_landing(spark, i.landed_lines, i.loaded_files, raw, params.as_of, stop_after_groups=2)
+        load_landing(spark, i.landed_lines, i.loaded_files, raw, params.as_of, commit_by="org",
+                     stop_after_groups=2)
+        load_landing(spark, i.landed_lines, i.loaded_files, raw, params.as_of, commit_by="org")
+        return raw
     load_landing(spark, i.landed_lines, i.loaded_files, raw, params.as_of)
     return raw
 
@@ -407,10 +410,9 @@ def daily_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
              .where(F.col("d").isNotNull()).distinct().orderBy("d").collect()]
     for day in dates:
         todays = i.loaded_files.where(F.to_date("loaded_at") == F.lit(day))
-        load_landing(spark, i.landed_lines, empty, raw, params.as_of, only=todays,
-                     group_by_day=False, audit=False)
+        load_landing(spark, i.landed_lines, empty, raw, params.as_of, only=todays, audit=False)
         state = revisit(state)
-    load_landing(spark, i.landed_lines, i.loaded_files, raw, params.as_of, group_by_day=False, audit=False)
+    load_landing(spark, i.landed_lines, i.loaded_files, raw, params.as_of, audit=False)
     return revisit(state).enriched.read(spark)
 
 

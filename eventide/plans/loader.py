@@ -94,15 +94,19 @@ class LoadReport:
     groups_total: int
 
 
-def _group_of(key):
-    """The commit group of an object: its key up to the day segment."""
-    return F.regexp_extract(key, r"^(.*?/day=[^/]*/)", 1)
+# Commit groups: the key prefix that objects of one commit share.
+_GROUP_PATTERNS = {"org": r"^(.*?/org=[^/]*/)", "day": r"^(.*?/day=[^/]*/)"}
+
+
+def _group_of(key, commit_by: str):
+    """The commit group of an object: its key up to the org or day segment."""
+    return F.regexp_extract(key, _GROUP_PATTERNS[commit_by], 1)
 
 
 def load_landing(spark: SparkSession, lines: DataFrame, base_loaded: DataFrame, raw: RawTable,
                  as_of: dt.datetime, prefix: str = DEFAULT_PREFIX,
                  stop_after_groups: int | None = None, only: DataFrame | None = None,
-                 group_by_day: bool = True, audit: bool = True,
+                 commit_by: str | None = None, audit: bool = True,
                  batch_label: str | None = None) -> LoadReport:
     """Load every landed ``.ndjson`` object under ``prefix`` that neither
     ``base_loaded`` (the checkpoint this table started from) nor the table's
@@ -111,10 +115,14 @@ def load_landing(spark: SparkSession, lines: DataFrame, base_loaded: DataFrame,
     ``only`` (``file_key, loaded_at``) restricts the run to those objects
     and gives each its recorded load time, as a replay of past loads does.
     A line that is not a JSON object fails the commit of its group, naming
-    the object; an event without id fails it too. ``stop_after_groups``
-    ends the run early, as an interrupted run would. Without
-    ``group_by_day`` the whole run commits as one group. With ``audit``, the
-    events each object contributed are recorded next to the table.
+    the object; an event without id fails it too.
+
+    By default the run commits once. ``commit_by`` ('org' or 'day') commits
+    the objects in key order, one group per organisation or organisation-day
+    prefix, so that a failure keeps the groups already committed;
+    ``stop_after_groups`` ends such a run early, as an interrupted run
+    would. With ``audit``, the events each object contributed are recorded
+    next to the table.
     """
     run = new_version()
     seen = base_loaded.select("file_key").unionByName(raw.loaded_objects().select("file_key"))
@@ -124,12 +132,12 @@ def load_landing(spark: SparkSession, lines: DataFrame, base_loaded: DataFrame,
     else:
         todo = todo.withColumn("recorded_at", F.lit(None).cast("timestamp"))
     todo = todo.withColumn("loaded_at", F.coalesce(F.col("recorded_at"), ts_literal(as_of)))
-    if not group_by_day:
+    if commit_by is None:
         todo = todo.withColumn("grp", F.lit(""))
         groups = [""]
     else:
-        todo = todo.withColumn("grp", _group_of(F.col("file_key"))).cache()
-        # One entry per organisation-day of new objects: a short list of key prefixes.
+        todo = todo.withColumn("grp", _group_of(F.col("file_key"), commit_by)).cache()
+        # One entry per organisation (or organisation-day) of new objects: a short list of key prefixes.
         groups = [r["grp"] for r in todo.select("grp").distinct().orderBy("grp").collect()]
     committed = 0
     for grp in groups:
@@ -164,6 +172,6 @@ def load_landing(spark: SparkSession, lines: DataFrame, base_loaded: DataFrame,
         )
         audit_rows.write.mode("append").parquet(f"{raw.audit_root}/batch={new_version()}")
         committed += 1
-    if group_by_day:
+    if commit_by is not None:
         todo.unpersist()
     return LoadReport(run, committed, len(groups))

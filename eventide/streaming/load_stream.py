@@ -28,7 +28,7 @@ def stream_load(spark: SparkSession, lines_stream: DataFrame, base_loaded: DataF
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
-        load_landing(spark, batch, base_loaded, raw, now, prefix, group_by_day=False,
+        load_landing(spark, batch, base_loaded, raw, now, prefix,
                      batch_label=STREAM_BATCH)
 
     run_available(lines_stream, apply, checkpoint)
