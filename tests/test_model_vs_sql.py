@@ -33,3 +33,8 @@ CASES = [
 def test_matches_expected_sql(spark, folder, name, sql):
     d = tables_dir(folder)
     assert_same(getattr(jobs, name)(spark, d), duck(d), sql)
+
+
+def test_rescored_history_matches_sql(spark):
+    d = tables_dir("sf0.001")
+    assert_same(jobs.rescore_history(spark, d), duck(d), model_sql.RESCORED_FACT_SQL)
