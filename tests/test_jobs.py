@@ -84,6 +84,7 @@ def test_second_ingest_lands_nothing(spark):
 
 
 def test_ndjson_round_trip_keeps_lines(spark):
+    # Made-up object: a CR line end, a blank line and two tiny events.
     key = "source=github/org=a/year=2024/month=03/day=01/hour=00/events-latest-2-oldest-1.ndjson"
     rows_in = [(key, 1, '{"id":"2"}\r', None), (key, 2, "  ", None), (key, 3, '{"id":"1"}', None)]
     lines = spark.createDataFrame(rows_in, LANDED_LINES)

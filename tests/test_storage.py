@@ -1,4 +1,4 @@
-"""Versioned publishing and append-only change logs."""
+"""Versioned publishing and append-only change logs (rows made up for the tests)."""
 
 from pyspark.sql import types as T
 
