@@ -125,6 +125,9 @@ def load_landing(spark: SparkSession, lines: DataFrame, base_loaded: DataFrame,
     next to the table.
     """
     run = new_version()
+    if only is not None:
+        # A replay names its objects: read only their lines.
+        lines = lines.join(only.select("file_key"), "file_key", "left_semi")
     seen = base_loaded.select("file_key").unionByName(raw.loaded_objects().select("file_key"))
     todo = new_objects(lines, seen, prefix).select("file_key")
     if only is not None:
