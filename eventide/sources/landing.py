@@ -10,14 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventide.config import DEFAULT_PREFIX
 from eventide.functions.json import is_object, parse_event
 from eventide.functions.text import (
-    NDJSON_SUFFIX,
     is_ndjson_key,
-    org_of_key,
     strip_line,
     under_prefix,
 )
@@ -94,10 +91,6 @@ def load_new_files(lines: DataFrame, loaded_files: DataFrame, prefix: str = DEFA
         "file_key", F.col("event_count").cast("bigint").alias("event_count"))
 
 
-def with_org(df: DataFrame, key: str = "file_key") -> DataFrame:
-    return df.withColumn("org", org_of_key(F.col(key)))
-
-
 # ---------------------------------------------------------------------------
 # NDJSON files on storage
 # ---------------------------------------------------------------------------
