@@ -6,10 +6,12 @@ document, page, vector or conversation.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import chat_format, line_dedup, mixing, quality_rules, sharding
+from eventide.llm import bpe, chat_format, line_dedup, mixing, quality_rules, sharding
 from eventide.llm.shared import materialise, words
 from eventide.session import prepare
 
@@ -57,6 +59,17 @@ def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mixed.select("row.doc_id", "size", "source_size", "target", "taken")
 
 
+def word_vocabulary() -> str:
+    """The vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token count and digests of the ids and the decoded text of every document."""
+    encoded = bpe.encode_texts(table(spark, sf_dir, "documents"), "doc_id", "text", word_vocabulary(), digests=True)
+    return encoded.withColumnsRenamed({"ids": "ids_sha256", "decoded": "decoded_sha256"})
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """One row a conversation with digests of its turns and targets, read back from its windows."""
     windows = materialise(chat_format.chat_windows(conversations), "chat")
