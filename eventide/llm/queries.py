@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import bpe, chat_format, line_dedup, mixing, quality_rules, sharding
+from eventide.llm import bpe, chat_format, line_dedup, mixing, near_dedup, quality_rules, sharding
 from eventide.llm.shared import materialise, words
 from eventide.session import prepare
 
@@ -70,6 +70,12 @@ def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encoded.withColumnsRenamed({"ids": "ids_sha256", "decoded": "decoded_sha256"})
 
 
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's near-duplicate class and whether it is the one to keep."""
+    classes = near_dedup.near_duplicates(table(spark, sf_dir, "documents"))
+    return classes.select(F.col("id").alias("doc_id"), "class_id", "kept")
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """One row a conversation with digests of its turns and targets, read back from its windows."""
     windows = materialise(chat_format.chat_windows(conversations), "chat")
