@@ -23,9 +23,9 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 def site_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """(page_id, text, n_lines, n_dropped): the visible text of every page without its site's boilerplate."""
-    pages = table(spark, sf_dir, "pages").select(
+    pages = materialise(table(spark, sf_dir, "pages").select(
         "page_id", line_dedup.site_of(F.col("url")).alias("site"),
-        line_dedup.page_lines(F.col("html")).alias("lines"))
+        line_dedup.page_lines(F.col("html")).alias("lines")), "line_dedup")
     cleaned = line_dedup.drop_site_boilerplate(pages, F.col("site"), F.col("lines"))
     return cleaned.select("row.page_id", "text", "n_lines", "n_dropped")
 
