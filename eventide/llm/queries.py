@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import bpe, chat_format, line_dedup, mixing, near_dedup, quality_rules, sharding
+from eventide.llm import bpe, chat_format, line_dedup, lm_scoring, mixing, near_dedup, quality_rules, sharding
 from eventide.llm.shared import materialise, words
 from eventide.session import prepare
 
@@ -76,6 +76,11 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return classes.select(F.col("id").alias("doc_id"), "class_id", "kept")
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log10 probability under word frequencies and under the byte model."""
+    return lm_scoring.score_texts(table(spark, sf_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """One row a conversation with digests of its turns and targets, read back from its windows."""
     windows = materialise(chat_format.chat_windows(conversations), "chat")
