@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import bpe, chat_format, line_dedup, lm_scoring, mixing, near_dedup, quality_rules, sharding
+from eventide.llm import bpe, chat_format, embedding_dedup, line_dedup, lm_scoring, mixing, near_dedup, quality_rules, sharding
 from eventide.llm.shared import materialise, words
 from eventide.session import prepare
 
@@ -81,6 +81,11 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lm_scoring.score_texts(table(spark, sf_dir, "documents")).withColumnRenamed("id", "doc_id")
 
 
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's number of near-duplicates with its label, and its component."""
+    return embedding_dedup.near_vectors(table(spark, sf_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """One row a conversation with digests of its turns and targets, read back from its windows."""
     windows = materialise(chat_format.chat_windows(conversations), "chat")
