@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.shared import components, materialise
+from eventide.llm.shared import components, materialise, possibly_in
 
 SHINGLE = 5
 ENTRIES = 12
@@ -161,7 +161,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min(F.struct("id", "n", "entries")).alias("r"), F.count("*").alias("copies")).select("exact", "copies", "r.*"), "near_dedup")
     pairs = materialise(candidates(first.dropDuplicates(["id"]), least), "near_dedup")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    held = materialise(texts.join(needed, "id", "left_semi").dropDuplicates(["id"]), "near_dedup")
+    near = possibly_in(texts, "id", needed).where("_marked").select("id", "text")
+    held = materialise(near.join(needed, "id", "left_semi").dropDuplicates(["id"]), "near_dedup")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,5 +184,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each class, with its own columns."""
-    gone = near_duplicates(docs, id_col, text_col).where("not kept").select(F.col("id").alias(id_col))
-    return docs.join(gone, id_col, "left_anti").select(docs.columns)
+    gone = materialise(near_duplicates(docs, id_col, text_col).where("not kept").select(F.col("id").alias(id_col)), "near_dedup")
+    marked = possibly_in(docs, id_col, gone)
+    doubtful = marked.where("_marked").join(gone, id_col, "left_anti")
+    return marked.where("not _marked").select(docs.columns).union(doubtful.select(docs.columns))

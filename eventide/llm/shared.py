@@ -64,6 +64,24 @@ def hash_fraction(*cols: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*cols), 11).cast("double") / float(1 << 53)
 
 
+def possibly_in(df: DataFrame, key: str, keys: DataFrame, bits: int = 1 << 27) -> DataFrame:
+    """``df`` with ``_marked``: false only where ``key`` is surely not in ``keys``.
+
+    ``keys`` has one column. Their hashes set bits in a map of ``bits`` (16 MB),
+    which is broadcast whatever the size of the tables. Wide rows without a
+    mark need not be shuffled to be joined with ``keys``.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(bits)) + 1
+    at = place(F.col(keys.columns[0]))
+    maps = keys.groupBy(F.bitmap_bucket_number(at).alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("_map"))
+    bit = F.bitmap_bit_position(place(F.col(key)))
+    byte = F.conv(F.hex(F.substring("_map", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    joined = df.join(F.broadcast(maps), F.bitmap_bucket_number(place(F.col(key))) == F.col("_part"), "left")
+    return joined.select(*[df[c] for c in df.columns], marked.alias("_marked"))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(id, component): each linked id with the smallest id that it can reach.
 
