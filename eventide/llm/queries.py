@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import bpe, chat_format, embedding_dedup, line_dedup, lm_scoring, mixing, near_dedup, quality_rules, sharding
+from eventide.llm import bpe, chat_format, embedding_dedup, line_dedup, lm_scoring, mixing, near_dedup, pii, quality_rules, sharding
 from eventide.llm.shared import materialise, words
 from eventide.session import prepare
 
@@ -86,6 +86,17 @@ def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return embedding_dedup.near_vectors(table(spark, sf_dir, "embeddings")).withColumnRenamed("id", "vec_id")
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts of personal data in every document, its spans, and a digest of the pattern spans."""
+    found = pii.personal_spans(table(spark, sf_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        F.col("id").alias("doc_id"), *[count(kind).alias(f"n_{kind}") for kind in pii.KINDS],
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """One row a conversation with digests of its turns and targets, read back from its windows."""
     windows = materialise(chat_format.chat_windows(conversations), "chat")
