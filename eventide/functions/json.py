@@ -1,7 +1,7 @@
 """Parsing of event JSON.
 
-One ``from_json`` per line extracts every field the model reads and, through
-the corrupt-record column, tells whether the line is a JSON object at all.
+One ``from_json`` per line extracts every field the model reads and tells
+whether the line is exactly one JSON object.
 Leaves are declared as strings so that a number and a quoted number both
 survive (a ``bigint`` leaf turns ``"7"`` into NULL); casts happen afterwards.
 """
@@ -12,8 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
 # The event fields the loader and the model read.
 EVENT_FIELDS = T.StructType([
     T.StructField("id", T.StringType()),
@@ -32,24 +30,45 @@ EVENT_FIELDS = T.StructType([
     ])),
 ])
 
-_CHECKED = T.StructType(EVENT_FIELDS.fields + [T.StructField(CORRUPT, T.StringType())])
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+# Nested objects are read as text first: a scalar in their place is odd but
+# does not make the line malformed.
+_ITEMS = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in EVENT_FIELDS.fields]))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 ID_ONLY = T.StructType([T.StructField("id", T.StringType())])
 
 
-def parse_event(text: Column) -> Column:
-    """Struct of the event fields, plus ``_corrupt_record`` set for non-objects."""
-    return F.from_json(text, _CHECKED, _OPTIONS)
+def _end_mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
-def is_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` (already stripped) is a complete JSON object.
+def parse_items(text: Column) -> Column:
+    """The line read as the first element of a JSON array that ends with a mark.
 
-    Arrays, scalars, ``null`` and cut-off text fill the corrupt-record column;
-    text after the closing brace is rejected by the last-character test.
+    Two objects on a line, or text after the object, then give another number
+    of elements or no array at all.
     """
-    return parsed[CORRUPT].isNull() & text.startswith("{") & text.endswith("}")
+    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"id":"'), _end_mark(text), F.lit('"}]')), _ITEMS, _STRICT)
+
+
+def is_object(text: Column, items: Column) -> Column:
+    """True when ``text`` (already stripped) is exactly one JSON object."""
+    whole = (F.size(items) == 2) & (F.get(items, F.lit(1))["id"] == _end_mark(text))
+    return text.startswith("{") & F.coalesce(whole, F.lit(False))
+
+
+def is_json(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON value of any kind."""
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), _end_mark(text), F.lit('"]')), "array<string>", _STRICT)
+    return F.coalesce((F.size(values) == 2) & (F.get(values, F.lit(1)) == _end_mark(text)), F.lit(False))
+
+
+def event_fields(items: Column) -> Column:
+    """Struct of the event fields from parsed items."""
+    item = F.get(items, F.lit(0))
+    return F.struct(*[
+        (F.from_json(item[f.name], f.dataType) if isinstance(f.dataType, T.StructType) else item[f.name]).alias(f.name)
+        for f in EVENT_FIELDS.fields])
 
 
 def event_id_of(text: Column) -> Column:

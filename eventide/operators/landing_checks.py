@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventide.config import DEFAULT_PREFIX
 from eventide.functions.ids import id_number
-from eventide.functions.json import canonical_json, is_object, parse_event
+from eventide.functions.json import canonical_json, event_fields, is_json, is_object, parse_items
 from eventide.functions.text import is_ndjson_key, org_of_key, strip_line
 from eventide.operators.events import CREATED_AT_FORMAT
 from eventide.sources.landing import landed_objects, new_objects, parsed_event_lines
@@ -19,13 +19,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     'blank', 'object' (a JSON object) or 'bad' (anything else)."""
     stripped = strip_line(F.col("line"))
     df = lines.select("file_key", "line_no", "line", "landed_at", stripped.alias("text"))
-    df = df.withColumn("fields", parse_event(F.col("text")))
+    df = df.withColumn("items", parse_items(F.col("text")))
     kind = (
         F.when(F.col("text") == "", F.lit("blank"))
-        .when(is_object(F.col("text"), F.col("fields")), F.lit("object"))
+        .when(is_object(F.col("text"), F.col("items")), F.lit("object"))
         .otherwise(F.lit("bad"))
     )
-    return df.withColumn("kind", kind)
+    return df.select("file_key", "line_no", "line", "landed_at", "text",
+                     event_fields(F.col("items")).alias("fields"), kind.alias("kind"))
 
 
 def validate_landed_objects(lines: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(no_id, F.lit("no_id"))
         .when(bad & object_like, F.lit("not_json"))
-        .when(bad & F.try_parse_json(F.col("text")).isNull(), F.lit("not_json"))
+        .when(bad & ~is_json(F.col("text")), F.lit("not_json"))
         .when(bad, F.lit("not_object"))
     )
     return c.select("file_key", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())

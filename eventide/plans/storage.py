@@ -10,7 +10,9 @@ that a plan still reads deletes its input. So nothing here is overwritten:
 * ``ChangeLog`` keeps a keyed table as appended batches. The current table
   is the latest row per key in batch order, resolved on read with a
   ``max_by`` aggregate. Appending the same batch twice (a replay) changes
-  nothing, which is what makes loads and stream batches idempotent.
+  nothing, which is what makes loads and stream batches idempotent. A batch
+  counts once Spark has marked its folder as complete, so a write that
+  stopped half-way is never read.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Ends the folder name of a batch that holds the whole table up to its label.
+COMPACTED = "-whole"
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("version", T.StringType()),
@@ -38,6 +43,21 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern; none if the folder is not there yet.
+
+    Any other storage error is raised, never taken for an empty table.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
+
+
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write was committed."""
+    return [p.rsplit("/", 1)[0] for p in _matching(spark, f"{pattern}/_SUCCESS")]
+
+
 @dataclass(frozen=True)
 class StagedTable:
     """A written but not yet published version of a table."""
@@ -93,11 +113,10 @@ class TableStore:
         return rows[0]
 
     def has(self, name: str) -> bool:
-        try:
-            self._latest(name)
-        except Exception:
+        if not _matching(self.spark, self.manifest_path):
             return False
-        return True
+        manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+        return not manifest.where(F.col("table_name") == name).isEmpty()
 
     def read(self, name: str) -> DataFrame:
         """The newest published version of ``name``, columns in published order."""
@@ -111,8 +130,13 @@ class TableStore:
         return df
 
 
+def _label(folder: str) -> str:
+    """The batch label in a folder's name."""
+    return folder.rsplit("/batch=", 1)[1].split(".", 1)[0]
+
+
 class ChangeLog:
-    """A keyed table kept as appended batches under ``root/batch=<label>``.
+    """A keyed table kept as appended batches under ``root/batch=<label>.<write>``.
 
     ``order`` names the columns that rank rows of one key inside a batch;
     later batches win over earlier ones. Labels must sort in write order.
@@ -126,21 +150,39 @@ class ChangeLog:
         self.schema = schema
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("append").parquet(f"{self.root}/batch={batch}")
-
-    def exists(self) -> bool:
-        try:
-            self.spark.read.schema(self.schema).parquet(self.root).limit(0).collect()
-        except Exception:
-            return False
-        return True
-
-    def rows(self) -> DataFrame:
-        """Every logged row with its ``batch`` label."""
+        """Write one batch; it becomes visible as a whole or not at all."""
+        path = f"{self.root}/batch={batch}.{uuid.uuid4().hex}"
+        rows.select(*self.schema.fieldNames()).write.parquet(path)
+
+    def batches(self) -> list[str]:
+        """The folders of the committed batches, without those that a compaction replaced."""
+        folders = complete_folders(self.spark, f"{self.root}/batch=*")
+        compacted = [f for f in folders if f.endswith(COMPACTED)]
+        if not compacted:
+            return folders
+        newest = max(compacted)
+        return [newest] + [f for f in folders if _label(f) > _label(newest)]
+
+    def rows(self, since: str = "") -> DataFrame:
+        """Every logged row with its ``batch`` label, from the label ``since`` on."""
         schema = T.StructType(self.schema.fields + [T.StructField("batch", T.StringType())])
-        if not self.exists():
+        folders = [f for f in self.batches() if _label(f) >= since]
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.root)
+        rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders)
+        return rows.withColumn("batch", F.substring_index("batch", ".", 1))
+
+    def compact(self, keep=None) -> None:
+        """Replace all batches by one with the latest row per key.
+
+        ``keep`` is a condition for keyless rows to carry over. Readers switch
+        when the new batch is complete; the old folders stay, unread.
+        """
+        label = max(map(_label, self.batches()))
+        rows = self.current()
+        if keep is not None:
+            rows = rows.unionByName(self.rows().where(keep).drop("batch"))
+        rows.select(*self.schema.fieldNames()).write.parquet(f"{self.root}/batch={label}.{uuid.uuid4().hex}{COMPACTED}")
 
     def current(self) -> DataFrame:
         """The latest row per key (NULL keys are not part of the table)."""

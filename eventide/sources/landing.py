@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.config import DEFAULT_PREFIX
-from eventide.functions.json import is_object, parse_event
+from eventide.functions.json import event_fields, is_object, parse_items
 from eventide.functions.text import (
     is_ndjson_key,
     strip_line,
@@ -46,14 +46,14 @@ def parsed_event_lines(lines: DataFrame, prefix: str = DEFAULT_PREFIX,
     )
     if not keep_blank:
         kept = kept.where(F.col("event") != "")
-    parsed = kept.withColumn("fields", parse_event(F.col("event")))
-    ok = is_object(F.col("event"), F.col("fields")) | (F.col("event") == "")
+    parsed = kept.withColumn("items", parse_items(F.col("event")))
+    ok = is_object(F.col("event"), F.col("items")) | (F.col("event") == "")
     return parsed.select(
         "file_key", "line_no", "landed_at", *carry,
         F.when(ok, F.col("event"))
         .otherwise(_bad_line_error(F.col("file_key"), F.col("line_no")).cast("string"))
         .alias("event"),
-        F.col("fields").dropFields("_corrupt_record").alias("fields"),
+        event_fields(F.col("items")).alias("fields"),
     )
 
 

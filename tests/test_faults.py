@@ -21,7 +21,9 @@ def lines_of(spark, rows):
     return spark.createDataFrame([(k, n, line, T0) for k, n, line in rows], LANDED_LINES)
 
 
-@pytest.mark.parametrize("bad", ['[{"id":"2"}]', "null", '{"id":"3","type":"Push', "42", '{"id":"4"}junk'])
+@pytest.mark.parametrize("bad", ['[{"id":"2"}]', "null", '{"id":"3","type":"Push', "42", '{"id":"4"}junk',
+                                 '{"id":"5"} {"id":"6"}', '{"id":"5"},{"id":"6"}', '{"id":"7"}junk}', "{'id':'8'}",
+                                 '{"id":"9"}],[{"id":"10"}'])
 def test_non_object_line_fails_naming_object_and_line(spark, bad):
     lines = lines_of(spark, [(KEY_A, 1, FILE_A[0]), (KEY_A, 2, bad)])
     with pytest.raises(Exception) as err:
@@ -127,10 +129,21 @@ def test_freshness_grades(spark, age_days, status):
 def test_quarantine_reasons(spark):
     lines = lines_of(spark, [
         (KEY_A, 1, FILE_A[0]), (KEY_A, 2, "[1,2]"), (KEY_A, 3, '{"id":'), (KEY_A, 4, '{"type":"X"}'),
-        (KEY_A, 5, " "), (KEY_A, 6, '{"id":null}'), (KEY_A, 7, "null"),
+        (KEY_A, 5, " "), (KEY_A, 6, '{"id":null}'), (KEY_A, 7, "null"), (KEY_A, 8, '{"id":"1"} {"id":"2"}'),
+        (KEY_A, 9, '{"id":"1"}junk}'), (KEY_A, 10, "[1] 2"), (KEY_A, 11, '{"id":"3","actor":"x"}'),
     ])
     got = {r.line_no: r.reason for r in landing_checks.quarantine_bad_lines(lines).collect()}
-    assert got == {2: "not_object", 3: "not_json", 4: "no_id", 6: "no_id", 7: "not_object"}
+    assert got == {2: "not_object", 3: "not_json", 4: "no_id", 6: "no_id", 7: "not_object",
+                   8: "not_json", 9: "not_json", 10: "not_json"}
+    status = landing_checks.validate_landed_objects(lines).first()
+    assert (status.bad_lines, status.object_lines, status.status) == (6, 4, "rejected")
+
+
+def test_scalar_actor_is_an_event_without_user(spark):
+    lines = lines_of(spark, [(KEY_A, 1, '{"id":"3","actor":"x","created_at":"2024-03-01T00:00:00Z"}')])
+    model = EventModel(lines, spark.createDataFrame([], LOADED_FILES), None, PARAMS)
+    row = model.enriched.first()
+    assert (row.event_id, row.user_id, str(row.event_date)) == ("3", None, "2024-03-01")
 
 
 def test_stage_keeps_tabs_and_trims_spaces(spark):
