@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 
 from pyspark.sql import functions as F
 
@@ -20,21 +20,19 @@ from eventide.operators import audiences as aud
 from eventide.operators import activity, landing_checks, propensity, quality
 from eventide.operators import audience_history as audience_history_op
 from eventide.operators import reports
-from eventide.operators.events import enrich_events, stage_events
+from eventide.operators.events import enrich_events, flatten_payload, stage_events, ts_literal
 from eventide.plans import build as build_ops
 from eventide.plans.build import (
     MART_TABLES,
     MODEL_TABLES,
     ROW_COUNT_SCHEMA,
-    Incremental,
+    ModelLogs,
     full_build,
     incremental_build,
-    merge_window,
-    window_cutoff,
 )
 from eventide.operators import feed as feed_ops
 from eventide.plans.ingest import LandingZone, ingest_polls, land_new_events
-from eventide.plans.loader import RawTable, load_landing
+from eventide.plans.loader import BASE_BATCH, RawTable, load_in_steps, load_landing, pending_objects
 from eventide.plans.model import EventModel
 from eventide.plans.storage import TableStore
 from eventide.session import new_run_dir, shared_dir
@@ -229,8 +227,10 @@ def landing_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the loader and read back what it recorded with the load."""
     i = Inputs.from_folder(spark, tables_dir)
-    return landing_checks.load_audit(i.landed_lines, i.loaded_files)
+    raw = RawTable(spark, f"{new_run_dir(spark, 'load')}/raw")
+    return raw.audit(load_landing(i.landed_lines, i.loaded_files, raw, Params().as_of))
 
 
 # -- activity analytics ----------------------------------------------------------------
@@ -332,16 +332,10 @@ def _prior_raw(i: Inputs, params: Params) -> DataFrame:
     return prior.raw
 
 
-def _loaded_raw(spark: SparkSession, i: Inputs, params: Params, root: str,
-                interrupted: bool = False) -> RawTable:
+def _loaded_raw(spark: SparkSession, i: Inputs, params: Params, root: str) -> RawTable:
     raw = RawTable(spark, f"{root}/raw")
     raw.seed(_prior_raw(i, params))
-    if interrupted:
-        load_landing(spark, i.landed_lines, i.loaded_files, raw, params.as_of, commit_by="org",
-                     stop_after_groups=2)
-        load_landing(spark, i.landed_lines, i.loaded_files, raw, params.as_of, commit_by="org")
-        return raw
-    load_landing(spark, i.landed_lines, i.loaded_files, raw, params.as_of)
+    load_landing(i.landed_lines, i.loaded_files, raw, params.as_of)
     return raw
 
 
@@ -350,10 +344,36 @@ def load_landing_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _loaded_raw(spark, i, Params(), new_run_dir(spark, "load")).current()
 
 
-def resume_interrupted_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A load that stopped after its first two commit groups, then rerun to the end."""
+def resume_interrupted_load(spark: SparkSession, tables_dir: str, parts: int = 4, stopped_after: int = 2) -> DataFrame:
+    """A load in ``parts`` commits by object key that stopped after some of them, then run again to the end."""
     i = Inputs.from_folder(spark, tables_dir)
-    return _loaded_raw(spark, i, Params(), new_run_dir(spark, "load"), interrupted=True).current()
+    root = new_run_dir(spark, "load")
+    raw = RawTable(spark, f"{root}/raw")
+    raw.seed(_prior_raw(i, Params()))
+    for stop in (stopped_after, None):
+        part = F.ntile(parts).over(Window.orderBy("file_key")).cast("string")
+        objects = pending_objects(i.landed_lines, i.loaded_files, raw).select(
+            "file_key", "event_count", ts_literal(Params().as_of).alias("loaded_at"), part.alias("step"))
+        load_in_steps(spark, i.landed_lines, objects, raw, root, stop_after=stop)
+    return raw.current()
+
+
+def _objects_by_load(i: Inputs, as_of: dt.datetime) -> DataFrame:
+    """Every landed object with its load time and its load's date; those never loaded come last, at ``as_of``."""
+    recorded = i.loaded_files.select("file_key", "loaded_at")
+    return landing.landed_objects(i.landed_lines).join(recorded, "file_key", "left").select(
+        "file_key", "event_count", F.coalesce("loaded_at", ts_literal(as_of)).alias("loaded_at"),
+        F.coalesce(F.to_date("loaded_at").cast("string"), F.lit("pending")).alias("step"))
+
+
+def compact_raw_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the raw log load by load, compact it, and read its stored rows as they lie."""
+    i = Inputs.from_folder(spark, tables_dir)
+    root = new_run_dir(spark, "compact")
+    raw = RawTable(spark, f"{root}/raw")
+    load_in_steps(spark, i.landed_lines, _objects_by_load(i, Params().as_of), raw, root)
+    raw.compact()
+    return flatten_payload(raw.log.rows().where(F.col("kind") == "event"))
 
 
 def build_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -380,40 +400,48 @@ def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = Inputs.from_folder(spark, tables_dir)
     params = Params()
     root = new_run_dir(spark, "refresh")
-    store = TableStore(spark, f"{root}/tables")
     raw = RawTable(spark, f"{root}/raw")
     raw.seed(_prior_raw(i, params))
-    state = merge_window(spark, store, Incremental(), raw.current(), params)
-    load_landing(spark, i.landed_lines, i.loaded_files, raw, params.as_of)
-    _, built = incremental_build(spark, store, raw.current(), i.suppressed_users, state, params)
+    logs = ModelLogs(spark, f"{root}/model")
+    logs.merge(raw.current(), BASE_BATCH, params)
+    load_landing(i.landed_lines, i.loaded_files, raw, params.as_of)
+    built = incremental_build(spark, TableStore(spark, f"{root}/tables"), raw, i.suppressed_users, logs, params)
     return built.row_counts(spark, MODEL_TABLES)
 
 
-def daily_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _backfill(spark: SparkSession, tables_dir: str, margin: dt.timedelta | None) -> DataFrame:
+    """Replay every load in date order; each run merges the raw rows loaded
+    since the newest merged load time less ``margin``, or only its own."""
     i = Inputs.from_folder(spark, tables_dir)
     params = Params()
     root = new_run_dir(spark, "backfill")
-    store = TableStore(spark, f"{root}/tables")
     raw = RawTable(spark, f"{root}/raw")
-    empty = i.loaded_files.limit(0)
-    state = Incremental()
-
-    def revisit(state: Incremental) -> Incremental:
-        if state.enriched is None:
-            window = raw.current()
-        else:
-            window = raw.changed_since(window_cutoff(state.enriched.read(spark), params.incremental_backfill_days))
-        return merge_window(spark, store, state, window, params)
-
-    # One run per load date: a short, date-bounded list.
-    dates = [r["d"] for r in i.loaded_files.select(F.to_date("loaded_at").alias("d"))
-             .where(F.col("d").isNotNull()).distinct().orderBy("d").collect()]
-    for day in dates:
-        todays = i.loaded_files.where(F.to_date("loaded_at") == F.lit(day))
-        load_landing(spark, i.landed_lines, empty, raw, params.as_of, only=todays, audit=False)
-        state = revisit(state)
-    load_landing(spark, i.landed_lines, i.loaded_files, raw, params.as_of, audit=False)
-    return revisit(state).enriched.read(spark)
+    logs = ModelLogs(spark, f"{root}/model")
+    loads: list[tuple[str, dt.datetime]] = []
+
+    def merge(label: str, newest: dt.datetime) -> None:
+        since = label
+        if margin is not None and loads:
+            cutoff = loads[-1][1] - margin
+            since = next(earlier for earlier, last in [*loads, (label, newest)] if last >= cutoff)
+        recent = raw.log.rows(since=since).where(F.col("kind") == "event")
+        if since != label:
+            recent = recent.where(F.col("loaded_at") >= F.lit(cutoff))
+        loads.append((label, newest))
+        logs.merge(raw.log.resolve(recent), label, params)
+
+    load_in_steps(spark, i.landed_lines, _objects_by_load(i, params.as_of), raw, root, after_step=merge)
+    return logs.enriched.current()
+
+
+def daily_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the loads; each run also revisits the days of the backfill margin."""
+    return _backfill(spark, tables_dir, dt.timedelta(days=Params().incremental_backfill_days))
+
+
+def daily_backfill_small(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the loads; each run merges only what it loaded."""
+    return _backfill(spark, tables_dir, None)
 
 
 # Scoring rules for the rescoring run: push events weigh 2 instead of 3, and
@@ -471,7 +499,7 @@ def stream_load_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream-load")
     raw = stream_raw_table(spark, f"{root}/raw")
     raw.seed(_prior_raw(i, params))
-    lines = file_stream(spark, tables_dir, LANDED_LINES, glob="landed_lines.parquet")
+    lines = file_stream(spark, f"{tables_dir}/landed_lines.parquet", LANDED_LINES)
     stream_load(spark, lines, i.loaded_files, raw, f"{root}/checkpoint")
     return raw.current()
 
@@ -481,7 +509,7 @@ def stream_ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = Inputs.from_folder(spark, tables_dir)
     root = new_run_dir(spark, "stream-ingest")
     zone = LandingZone(spark, f"{root}/landing")
-    polls = file_stream(spark, tables_dir, FEED_EVENTS, glob="feed_events.parquet")
+    polls = file_stream(spark, f"{tables_dir}/feed_events.parquet", FEED_EVENTS)
     stream_ingest(spark, polls, i.landed_lines, zone, f"{root}/checkpoint")
     return landing.parsed_event_lines(zone.lines(), prefix="").select(
         "file_key", "line_no", F.col("fields")["id"].alias("event_id"))
@@ -500,7 +528,7 @@ def stream_enrich_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = Inputs.from_folder(spark, tables_dir)
     root = new_run_dir(spark, "stream-enrich")
     raw = _loaded_raw(spark, i, Params(), root)
-    changes = file_stream(spark, raw.log.root, raw.log.rows().schema, files_per_batch=2)
+    changes = file_stream(spark, raw.log.root, raw.log.rows().schema, files_per_batch=2, partitioned=True)
     log = enriched_log(spark, f"{root}/enriched-log")
     stream_enrich(spark, changes, log, f"{root}/checkpoint")
     return current_enriched(log)

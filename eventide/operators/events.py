@@ -193,11 +193,3 @@ def enrich_events(stg: DataFrame, rules: Mapping[str, Rule] = DEFAULT_RULES,
         action_weight(et, rules).alias("action_weight"),
     )
 
-
-def rescore(enriched: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
-    """Recompute flag and weight of enriched events under other rules."""
-    et = F.col("event_type")
-    return enriched.withColumns({
-        "is_meaningful_action": is_meaningful(et, rules),
-        "action_weight": action_weight(et, rules),
-    })

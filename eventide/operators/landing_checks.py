@@ -11,7 +11,7 @@ from eventide.functions.ids import id_number
 from eventide.functions.json import canonical_json, event_fields, is_json, is_object, parse_items
 from eventide.functions.text import is_ndjson_key, org_of_key, strip_line
 from eventide.operators.events import CREATED_AT_FORMAT
-from eventide.sources.landing import landed_objects, new_objects, parsed_event_lines
+from eventide.sources.landing import landed_objects, parsed_event_lines
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -176,23 +176,3 @@ def landing_lag_quantiles(lines: DataFrame, prefix: str = DEFAULT_PREFIX, accura
                 F.col("q")[1].cast("bigint").alias("p90"),
                 F.col("q")[2].cast("bigint").alias("p99"))
     )
-
-
-def load_audit(lines: DataFrame, loaded_files: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Per object a load takes (landed ``.ndjson`` objects not in the
-    checkpoint): the event lines it contributed (repeats and replaced events
-    included), with the run's object and event totals on every row (scalar
-    subqueries, no window over the whole run)."""
-    objects = new_objects(lines, loaded_files, prefix).select("file_key")
-    per_obj = (
-        parsed_event_lines(lines.join(objects, "file_key", "left_semi"), prefix)
-        .groupBy("file_key").agg(F.count(F.lit(1)).cast("bigint").alias("events_loaded"))
-    )
-    per_obj = objects.join(per_obj, "file_key", "left").select(
-        "file_key", F.coalesce("events_loaded", F.lit(0).cast("bigint")).alias("events_loaded"))
-    totals = per_obj.agg(F.count(F.lit(1)).cast("bigint").alias("f"), F.sum("events_loaded").cast("bigint").alias("e"))
-    return per_obj.select(
-        "file_key", "events_loaded",
-        totals.select("f").scalar().alias("run_files"),
-        totals.select("e").scalar().alias("run_events"),
-    )

@@ -19,7 +19,8 @@ from eventide.config import Params
 from eventide.operators import audiences as aud
 from eventide.operators import marts, quality
 from eventide.operators.events import enrich_events, stage_events
-from eventide.plans.storage import StagedTable, TableStore
+from eventide.plans.loader import RawTable
+from eventide.plans.storage import ChangeLog, StagedTable, TableStore, new_version
 from eventide.sources.suppression import load_suppression_list
 
 MODEL_TABLES = [
@@ -28,6 +29,8 @@ MODEL_TABLES = [
 ]
 MART_TABLES = MODEL_TABLES[2:]
 
+RAW_ROWS = "event_id string, payload string, ingested_file string, loaded_at timestamp"
+
 ROW_COUNT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("row_count", T.LongType()),
@@ -89,7 +92,8 @@ def build_marts(spark: SparkSession, store: TableStore, raw: DataFrame, stg: Dat
 
 def full_build(spark: SparkSession, store: TableStore, raw: DataFrame, suppressed_users: DataFrame,
                params: Params = Params(), block_on_errors: bool = False) -> Build:
-    """Rebuild every model table in full from a raw table."""
+    """Rebuild every model table in full from a raw table, which is written once for all its readers."""
+    raw = store.publish("raw_events", raw).read(spark)
     stg = store.publish("stg_raw_events", stage_events(raw)).read(spark)
     enriched = store.publish("int_events_enriched", enrich_events(stg, params.rules)).read(spark)
     return build_marts(spark, store, raw, stg, enriched, suppressed_users, params, block_on_errors)
@@ -128,42 +132,33 @@ def incremental_window(raw: DataFrame, target: DataFrame | None, backfill_days:
     return raw.where(F.col("loaded_at") >= window_cutoff(target, backfill_days))
 
 
-@dataclass
-class Incremental:
-    """The staging and enriched tables an incremental model keeps between runs."""
-
-    stg: StagedTable | None = None
-    enriched: StagedTable | None = None
-
-
-def merge_window(spark: SparkSession, store: TableStore, state: Incremental, window: DataFrame,
-                 params: Params) -> Incremental:
-    """Clean and enrich the revisited raw rows and merge them by event id
-    into staging and enriched; both new versions are published together.
+class ModelLogs:
+    """The staging and enriched tables of an incremental model, as change logs.
 
-    The revisited rows (recent loads only) are cached for the two merges.
+    A run appends only the events that it revisits; the latest row of each
+    event id is the table.
     """
-    window = window.cache()
-    delta_stg = stage_events(window)
-    prior_stg = state.stg.read(spark) if state.stg else None
-    prior_enriched = state.enriched.read(spark) if state.enriched else None
-    stg_t = store.stage("stg_raw_events", delta_stg if prior_stg is None else merge_by_key(prior_stg, delta_stg))
-    delta_enriched = enrich_events(delta_stg, params.rules)
-    enr_t = store.stage("int_events_enriched", delta_enriched if prior_enriched is None
-                        else merge_by_key(prior_enriched, delta_enriched))
-    store.commit([stg_t, enr_t])
-    window.unpersist()
-    return Incremental(stg_t, enr_t)
-
-
-def incremental_build(spark: SparkSession, store: TableStore, raw: DataFrame, suppressed_users: DataFrame,
-                      state: Incremental, params: Params = Params(),
-                      block_on_errors: bool = False) -> tuple[Incremental, Build]:
-    """Merge recently loaded raw rows into staging and enriched, then
-    rebuild marts and audiences from the merged table."""
-    prior = state.enriched.read(spark) if state.enriched else None
-    state = merge_window(spark, store, state, incremental_window(raw, prior, params.incremental_backfill_days),
-                         params)
-    built = build_marts(spark, store, raw, state.stg.read(spark), state.enriched.read(spark),
-                        suppressed_users, params, block_on_errors)
-    return state, built
+
+    def __init__(self, spark: SparkSession, root: str):
+        empty = spark.createDataFrame([], RAW_ROWS)
+        stg = stage_events(empty)
+        self.stg = ChangeLog(spark, f"{root}/stg_raw_events", "event_id", ["loaded_at"], stg.schema)
+        self.enriched = ChangeLog(spark, f"{root}/int_events_enriched", "event_id", ["loaded_at"], enrich_events(stg).schema)
+
+    def merge(self, window: DataFrame, label: str, params: Params) -> None:
+        """Clean and score the revisited raw rows, one an event id, and merge them into both tables."""
+        self.stg.append(stage_events(window, drop_null_ids=False), label)
+        staged = self.stg.rows(since=label).drop("batch")
+        self.enriched.append(enrich_events(staged, params.rules, drop_null_ids=False), label)
+
+
+def incremental_build(spark: SparkSession, store: TableStore, raw: RawTable, suppressed_users: DataFrame,
+                      logs: ModelLogs, params: Params = Params(), block_on_errors: bool = False) -> Build:
+    """Merge recently loaded raw rows into staging and enriched, then rebuild
+    marts and audiences from the merged tables."""
+    cutoff = window_cutoff(logs.enriched.rows(), params.incremental_backfill_days)
+    logs.merge(raw.changed_since(cutoff), new_version(), params)
+    tables = {name: store.publish(name, table).read(spark) for name, table in (
+        ("stg_raw_events", logs.stg.current()), ("int_events_enriched", logs.enriched.current()))}
+    return build_marts(spark, store, raw.current(), tables["stg_raw_events"], tables["int_events_enriched"],
+                       suppressed_users, params, block_on_errors)

@@ -1,25 +1,22 @@
 """The daily loader: landed NDJSON objects into the raw event table.
 
 The raw table is a :class:`~eventide.plans.storage.ChangeLog` keyed by
-``event_id``. Each commit appends, in one write, the events of a group of
-objects together with one marker row per object; the markers are the
-loader's checkpoint, so an object's events and its checkpoint entry become
-visible together. Objects are committed in key order, one group per
-organisation-day of keys; a run that stops part-way leaves the earlier
-groups committed, and the next run skips them because it reads the
-checkpoint before listing objects.
+``event_id``. A commit is one batch of that log. It holds the events of its
+objects and one row for each object with its event count. These rows are the
+loader's checkpoint and its audit, so events, checkpoint and audit become
+visible together or not at all. The next run reads the checkpoint before it
+lists objects, and so takes up where an interrupted run stopped.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.config import DEFAULT_PREFIX
 from eventide.operators.events import flatten_payload, ts_literal
 from eventide.plans.storage import ChangeLog, new_version
 from eventide.sources.landing import new_objects, parsed_event_lines
@@ -31,12 +28,7 @@ RAW_LOG_SCHEMA = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
     T.StructField("line_no", T.IntegerType()),
     T.StructField("kind", T.StringType()),
-])
-
-AUDIT_SCHEMA = T.StructType([
-    T.StructField("file_key", T.StringType()),
     T.StructField("events_loaded", T.LongType()),
-    T.StructField("run", T.StringType()),
 ])
 
 BASE_BATCH = "0" * 20
@@ -50,7 +42,6 @@ class RawTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = ChangeLog(spark, f"{self.root}/log", "event_id", list(order), RAW_LOG_SCHEMA)
-        self.audit_root = f"{self.root}/audit"
 
     def current(self) -> DataFrame:
         """One raw row per event id: the last write wins."""
@@ -80,101 +71,80 @@ class RawTable:
         """Start the table from an existing raw table (one row per event id)."""
         rows = raw.select(
             "event_id", "payload", "ingested_file", "loaded_at",
-            F.lit(0).cast("int").alias("line_no"), F.lit("event").alias("kind"))
+            F.lit(0).cast("int").alias("line_no"), F.lit("event").alias("kind"), F.lit(None).cast("bigint").alias("events_loaded"))
         self.log.append(rows, BASE_BATCH)
 
-    def audit(self) -> DataFrame:
-        return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_root)
-
+    def audit(self, batch: str) -> DataFrame:
+        """What one commit loaded: its objects and their events, with the totals."""
+        objects = self.log.rows(since=batch).where((F.col("batch") == batch) & (F.col("kind") == "object"))
+        totals = objects.agg(F.count("*").alias("files"), F.sum("events_loaded").alias("events"))
+        return objects.select(
+            F.col("ingested_file").alias("file_key"), "events_loaded",
+            totals.select("files").scalar().alias("run_files"), totals.select("events").scalar().alias("run_events"))
 
-@dataclass
-class LoadReport:
-    run: str
-    groups_committed: int
-    groups_total: int
+    def compact(self) -> None:
+        """Rewrite the log as one batch: each event's last write, and the loaded objects."""
+        self.log.compact(keep=F.col("kind") == "object")
 
 
-# Commit groups: the key prefix that objects of one commit share.
-_GROUP_PATTERNS = {"org": r"^(.*?/org=[^/]*/)", "day": r"^(.*?/day=[^/]*/)"}
+def pending_objects(lines: DataFrame, base_loaded: DataFrame, raw: RawTable) -> DataFrame:
+    """``file_key, event_count`` of the landed ``.ndjson`` objects that neither
+    ``base_loaded`` (the checkpoint the table started from) nor the table lists."""
+    seen = base_loaded.select("file_key").unionByName(raw.loaded_objects().select("file_key"))
+    return new_objects(lines, seen)
 
 
-def _group_of(key, commit_by: str):
-    """The commit group of an object: its key up to the org or day segment."""
-    return F.regexp_extract(key, _GROUP_PATTERNS[commit_by], 1)
+def log_rows(lines: DataFrame, objects: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Raw log rows of ``objects`` (``file_key, event_count, loaded_at``): one
+    for each event, and one for each object with the number of its events.
 
+    A line that is not a JSON object fails the write, naming the object and
+    line, and so does an event without id. ``carry`` names further columns of
+    ``objects`` to keep.
+    """
+    own = ("loaded_at", *carry)
+    events = parsed_event_lines(lines.join(objects.select("file_key", *own), "file_key"), "", carry=own)
+    event_id = F.col("fields")["id"]
+    no_id = F.raise_error(F.concat(F.lit("event without id in object "), F.col("file_key"), F.lit(" line "),
+                                   F.col("line_no").cast("string"))).cast("string")
+    none = F.lit(None).cast("string")
+    return events.select(
+        F.when(event_id.isNull(), no_id).otherwise(event_id).alias("event_id"),
+        F.col("event").alias("payload"), F.col("file_key").alias("ingested_file"), "loaded_at", "line_no",
+        F.lit("event").alias("kind"), F.lit(None).cast("bigint").alias("events_loaded"), *carry,
+    ).unionByName(objects.select(
+        none.alias("event_id"), none.alias("payload"), F.col("file_key").alias("ingested_file"), "loaded_at",
+        F.lit(0).alias("line_no"), F.lit("object").alias("kind"),
+        F.col("event_count").cast("bigint").alias("events_loaded"), *carry))
+
+
+def load_landing(lines: DataFrame, base_loaded: DataFrame, raw: RawTable, as_of: dt.datetime) -> str:
+    """Load every pending object in one commit and return the commit's label.
+
+    Events get ``loaded_at = as_of``.
+    """
+    objects = pending_objects(lines, base_loaded, raw).withColumn("loaded_at", ts_literal(as_of))
+    batch = new_version()
+    raw.log.append(log_rows(lines, objects), batch)
+    return batch
 
-def load_landing(spark: SparkSession, lines: DataFrame, base_loaded: DataFrame, raw: RawTable,
-                 as_of: dt.datetime, prefix: str = DEFAULT_PREFIX,
-                 stop_after_groups: int | None = None, only: DataFrame | None = None,
-                 commit_by: str | None = None, audit: bool = True,
-                 batch_label: str | None = None) -> LoadReport:
-    """Load every landed ``.ndjson`` object under ``prefix`` that neither
-    ``base_loaded`` (the checkpoint this table started from) nor the table's
-    own markers list. Events get ``loaded_at = as_of``.
 
-    ``only`` (``file_key, loaded_at``) restricts the run to those objects
-    and gives each its recorded load time, as a replay of past loads does.
-    A line that is not a JSON object fails the commit of its group, naming
-    the object; an event without id fails it too.
+def load_in_steps(spark: SparkSession, lines: DataFrame, objects: DataFrame, raw: RawTable, work: str,
+                  after_step: Callable[[str, dt.datetime], None] | None = None, stop_after: int | None = None) -> None:
+    """Load ``objects`` (``file_key, event_count, loaded_at, step``) step by
+    step, one commit each, in the order of the ``step`` text.
 
-    By default the run commits once. ``commit_by`` ('org' or 'day') commits
-    the objects in key order, one group per organisation or organisation-day
-    prefix, so that a failure keeps the groups already committed;
-    ``stop_after_groups`` ends such a run early, as an interrupted run
-    would. With ``audit``, the events each object contributed are recorded
-    next to the table.
+    The lines are parsed and split by step once, under ``work``; each step then
+    reads only its own part. ``after_step`` is called with the commit's label
+    and the step's newest load time. ``stop_after`` ends the run early, as an
+    interruption would; running the pending objects again finishes it.
     """
-    run = new_version()
-    if only is not None:
-        # A replay names its objects: read only their lines.
-        lines = lines.join(only.select("file_key"), "file_key", "left_semi")
-    seen = base_loaded.select("file_key").unionByName(raw.loaded_objects().select("file_key"))
-    todo = new_objects(lines, seen, prefix).select("file_key")
-    if only is not None:
-        todo = todo.join(only.select("file_key", F.col("loaded_at").alias("recorded_at")), "file_key", "inner")
-    else:
-        todo = todo.withColumn("recorded_at", F.lit(None).cast("timestamp"))
-    todo = todo.withColumn("loaded_at", F.coalesce(F.col("recorded_at"), ts_literal(as_of)))
-    if commit_by is None:
-        todo = todo.withColumn("grp", F.lit(""))
-        groups = [""]
-    else:
-        todo = todo.withColumn("grp", _group_of(F.col("file_key"), commit_by)).cache()
-        # One entry per organisation (or organisation-day) of new objects: a short list of key prefixes.
-        groups = [r["grp"] for r in todo.select("grp").distinct().orderBy("grp").collect()]
-    committed = 0
-    for grp in groups:
-        if stop_after_groups is not None and committed >= stop_after_groups:
-            break
-        objects = todo.where(F.col("grp") == grp).select("file_key", "loaded_at")
-        group_lines = lines.join(objects, "file_key", "inner")
-        events = parsed_event_lines(group_lines, prefix, carry=("loaded_at",))
-        event_id = F.col("fields")["id"]
-        rows = events.select(
-            F.when(event_id.isNull(), F.raise_error(F.concat(
-                F.lit("event without id in object "), F.col("file_key"), F.lit(" line "),
-                F.col("line_no").cast("string"))).cast("string")).otherwise(event_id).alias("event_id"),
-            F.col("event").alias("payload"), F.col("file_key").alias("ingested_file"),
-            "loaded_at", "line_no", F.lit("event").alias("kind"),
-        )
-        markers = objects.select(
-            F.lit(None).cast("string").alias("event_id"), F.lit(None).cast("string").alias("payload"),
-            F.col("file_key").alias("ingested_file"), F.col("loaded_at"),
-            F.lit(0).cast("int").alias("line_no"), F.lit("object").alias("kind"))
-        batch = batch_label or new_version()
-        raw.log.append(rows.unionByName(markers), batch)
-        if not audit:
-            committed += 1
-            continue
-        audit_rows = (
-            raw.log.rows().where(F.col("batch") == batch)
-            .join(objects.select(F.col("file_key").alias("ingested_file")), "ingested_file", "left_semi")
-            .groupBy(F.col("ingested_file").alias("file_key"))
-            .agg(F.count_if(F.col("kind") == "event").cast("bigint").alias("events_loaded"))
-            .withColumn("run", F.lit(run))
-        )
-        audit_rows.write.mode("append").parquet(f"{raw.audit_root}/batch={new_version()}")
-        committed += 1
-    if commit_by is not None:
-        todo.unpersist()
-    return LoadReport(run, committed, len(groups))
+    split = f"{work}/steps-{new_version()}"
+    log_rows(lines, objects, ("step",)).hint("rebalance", "step").write.partitionBy("step").parquet(split)
+    # One row a step: a load date, or one of a few parts of a run.
+    steps = objects.groupBy("step").agg(F.max("loaded_at").alias("newest")).orderBy("step").collect()
+    for step in steps[:stop_after]:
+        label = new_version()
+        raw.log.append(spark.read.schema(RAW_LOG_SCHEMA).parquet(f"{split}/step={step.step}"), label)
+        if after_step:
+            after_step(label, step.newest)

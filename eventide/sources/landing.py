@@ -64,7 +64,7 @@ def scan_ndjson(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     return parsed_event_lines(lines, prefix).select("file_key", "line_no", "event")
 
 
-def landed_objects(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def landed_objects(lines: DataFrame, prefix: str = "") -> DataFrame:
     """Distinct ``.ndjson`` object keys under ``prefix`` with their landing time
     (the largest for the key) and non-blank line count."""
     return (
@@ -78,14 +78,14 @@ def landed_objects(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     )
 
 
-def new_objects(lines: DataFrame, loaded_files: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def new_objects(lines: DataFrame, loaded_files: DataFrame, prefix: str = "") -> DataFrame:
     """Landed ``.ndjson`` objects absent from the loader's checkpoint
     (exact, case-sensitive key match): ``file_key, landed_at, event_count``."""
     loaded = loaded_files.select("file_key").where(F.col("file_key").isNotNull())
     return landed_objects(lines, prefix).join(loaded, "file_key", "left_anti")
 
 
-def load_new_files(lines: DataFrame, loaded_files: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def load_new_files(lines: DataFrame, loaded_files: DataFrame, prefix: str = "") -> DataFrame:
     """The objects a restarted load takes: ``file_key, event_count``."""
     return new_objects(lines, loaded_files, prefix).select(
         "file_key", F.col("event_count").cast("bigint").alias("event_count"))

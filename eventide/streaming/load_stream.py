@@ -1,9 +1,9 @@
 """The loader as a restartable stream of landed lines.
 
-Each micro-batch holds the lines of newly arrived objects. Objects already
-in the checkpoint (the given ``loaded_files`` or the table's own markers)
-are skipped; the rest are parsed and appended, with their markers, to the
-raw change log. Rows of streamed objects rank by key and line, so the
+Each micro-batch holds newly arrived lines. Lines of objects in the given
+``loaded_files`` are skipped; the rest are parsed and appended, with their
+objects' markers, to the raw change log. An object whose lines arrive in two
+batches is loaded from both. Rows of streamed objects rank by key and line, so the
 result is the same as applying the objects in key order whatever batches
 they arrived in; a replayed batch appends identical rows, which change
 nothing but ``loaded_at``.
@@ -15,21 +15,22 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.config import DEFAULT_PREFIX
-from eventide.plans.loader import RawTable, load_landing
+from eventide.operators.events import ts_literal
+from eventide.plans.loader import RawTable, log_rows
+from eventide.sources.landing import new_objects
 from eventide.streaming.common import run_available
 
 STREAM_BATCH = "0" * 19 + "1"
 
 
 def stream_load(spark: SparkSession, lines_stream: DataFrame, base_loaded: DataFrame, raw: RawTable,
-                checkpoint: str, prefix: str = DEFAULT_PREFIX) -> None:
+                checkpoint: str) -> None:
     """Run the streaming loader over every available object, then stop."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
-        load_landing(spark, batch, base_loaded, raw, now, prefix,
-                     batch_label=STREAM_BATCH)
+        objects = new_objects(batch, base_loaded).withColumn("loaded_at", ts_literal(now))
+        raw.log.append(log_rows(batch, objects), STREAM_BATCH)
 
     run_available(lines_stream, apply, checkpoint)
 

@@ -7,11 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide import jobs
+from eventide.config import Params
 from eventide.operators.feed import poll_plan
 from eventide.plans.ingest import LandingZone, ingest_polls
+from eventide.plans.loader import RawTable, load_landing, log_rows, pending_objects
 from eventide.session import new_run_dir
 from eventide.sources.landing import read_ndjson_objects, write_ndjson_objects
 from eventide.sources.tables import Inputs, LANDED_LINES
+from eventide.streaming.common import file_stream
+from eventide.streaming.load_stream import stream_load, stream_raw_table
 from tests.conftest import tables_dir
 
 SMALL = "sf0.001"
@@ -42,6 +46,76 @@ def test_stream_load_equals_upsert_but_load_time(spark):
     assert rows(got, drop=("loaded_at",)) == rows(want, drop=("loaded_at",))
 
 
+def test_streams_read_folders_of_parts(spark, upserted, scratch):
+    d = tables_dir(SMALL)
+    for name in ("landed_lines", "feed_events", "loaded_files", "suppressed_users"):
+        spark.read.parquet(f"{d}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    loaded = jobs.stream_load_landing(spark, scratch).drop("loaded_at")
+    assert rows(loaded) == rows(jobs.upsert_raw_events(spark, d).drop("loaded_at"))
+    assert rows(jobs.load_landing_to_raw(spark, scratch)) == upserted
+    assert rows(jobs.stream_ingest_feed(spark, scratch)) == rows(jobs.ingest_feed_to_landing(spark, d))
+
+
+def test_stream_load_restarts_after_a_failed_batch(spark, upserted, scratch):
+    """A batch that fails half-way leaves nothing behind, and the restart finishes the table."""
+    i = Inputs.from_folder(spark, tables_dir(SMALL))
+    source = f"{scratch}/lines"
+    i.landed_lines.where("hash(file_key) % 2 = 0").write.parquet(source)
+    raw = stream_raw_table(spark, f"{scratch}/raw")
+    nothing = i.loaded_files.limit(0)
+    run = lambda: stream_load(spark, file_stream(spark, source, LANDED_LINES), nothing, raw, f"{scratch}/checkpoint")
+    run()
+    first = raw.current().count()
+    i.landed_lines.where("hash(file_key) % 2 <> 0").write.mode("append").parquet(source)
+    append, raw.log.append = raw.log.append, None
+    with pytest.raises(Exception):
+        run()
+    raw.log.append = append
+    assert raw.current().count() == first
+    run()
+    assert {r[0] for r in rows(raw.current())} == {r[0] for r in upserted}
+
+
+def test_half_written_batch_is_not_read(spark, upserted, scratch):
+    i = Inputs.from_folder(spark, tables_dir(SMALL))
+    raw = RawTable(spark, f"{scratch}/raw")
+    partial = f"{raw.log.root}/batch=1.half"
+    objects = pending_objects(i.landed_lines, i.loaded_files.limit(0), raw).withColumn("loaded_at", F.current_timestamp())
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    log_rows(i.landed_lines, objects).write.parquet(partial)
+    spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert raw.current().count() == 0
+    load_landing(i.landed_lines, i.loaded_files.limit(0), raw, Params().as_of)
+    assert {r.event_id for r in raw.current().collect()} == {r[0] for r in upserted}
+
+
+@pytest.mark.parametrize("stopped_after", [0, 1, 3])
+def test_resumed_load_for_several_stops(spark, upserted, stopped_after):
+    assert rows(jobs.resume_interrupted_load(spark, tables_dir(SMALL), stopped_after=stopped_after)) == upserted
+
+
+def test_audit_is_part_of_the_load(spark):
+    d = tables_dir(SMALL)
+    audit = jobs.load_audit(spark, d).collect()
+    assert {(r.file_key, r.events_loaded) for r in audit} == {tuple(r) for r in jobs.load_new_files(spark, d).collect()}
+    assert all((r.run_files, r.run_events) == (len(audit), sum(x.events_loaded for x in audit)) for r in audit)
+
+
+def test_compaction_keeps_the_table_and_the_checkpoint(spark, upserted, scratch):
+    assert rows(jobs.compact_raw_log(spark, tables_dir(SMALL))) == upserted
+    i = Inputs.from_folder(spark, tables_dir(SMALL))
+    raw = RawTable(spark, f"{scratch}/raw")
+    nothing = i.loaded_files.limit(0)
+    load_landing(i.landed_lines.where("hash(file_key) % 2 = 0"), nothing, raw, Params().as_of)
+    load_landing(i.landed_lines.where("hash(file_key) % 3 = 0"), nothing, raw, Params().as_of)
+    before, objects = rows(raw.current()), rows(raw.loaded_objects())
+    raw.compact()
+    assert (rows(raw.current()), rows(raw.loaded_objects()), len(raw.log.batches())) == (before, objects, 1)
+    load_landing(i.landed_lines, nothing, raw, Params().as_of)
+    assert len(raw.log.batches()) == 2
+    assert {r.event_id for r in raw.current().collect()} == {r[0] for r in upserted}
+
+
 def test_incremental_refresh_equals_full_build(spark):
     d = tables_dir(SMALL)
     assert rows(jobs.incremental_refresh(spark, d)) == rows(jobs.build_models(spark, d))
@@ -95,9 +169,10 @@ def test_ndjson_round_trip_keeps_lines(spark):
     assert [(r.file_key, r.line_no, r.line) for r in back] == [(k, n, line) for k, n, line, _ in rows_in]
 
 
-def test_daily_backfill_equals_full_build(spark):
+@pytest.mark.parametrize("job", [jobs.daily_backfill, jobs.daily_backfill_small])
+def test_daily_backfill_equals_full_build(spark, job):
     d = tables_dir(SMALL)
-    assert rows(jobs.daily_backfill(spark, d)) == rows(jobs.int_events_enriched(spark, d))
+    assert rows(job(spark, d)) == rows(jobs.int_events_enriched(spark, d))
 
 
 def test_approx_daily_active_users_within_five_percent(spark):
