@@ -19,13 +19,9 @@ def id_number(c: Column) -> Column:
 def strict_bigint(c: Column, what: str) -> Column:
     """Whole-number text (surrounding spaces allowed) as bigint.
 
-    NULL stays NULL; any other text raises an error that names ``what``.
+    NULL stays NULL; any other text, or a number too large, raises an error that names ``what``.
     """
     trimmed = F.trim(c)
-    return (
-        F.when(c.isNull(), F.lit(None).cast("bigint"))
-        .when(trimmed.rlike(_WHOLE_NUMBER), trimmed.try_cast("bigint"))
-        .otherwise(
-            F.raise_error(F.concat(F.lit(f"not a whole number in {what}: "), c)).cast("bigint")
-        )
-    )
+    number = F.when(trimmed.rlike(_WHOLE_NUMBER), trimmed.try_cast("bigint"))
+    error = F.raise_error(F.concat(F.lit(f"not a whole number of 64 bits in {what}: "), c)).cast("bigint")
+    return F.when(c.isNotNull(), F.coalesce(number, error))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.config import DEFAULT_WEIGHTS, Params, rules_from_weights
+from eventide.functions.ids import id_number
 from eventide.operators import audiences as aud
 from eventide.operators import activity, landing_checks, propensity, quality
 from eventide.operators import audience_history as audience_history_op
@@ -192,7 +193,11 @@ def check_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quality_report(_model(spark, tables_dir, materialize=True).checked_tables())
+    """Build the models and read back the report written before they were published."""
+    i = Inputs.from_folder(spark, tables_dir)
+    store = TableStore(spark, f"{new_run_dir(spark, 'checks')}/tables")
+    full_build(spark, store, EventModel.from_inputs(i).raw, i.suppressed_users)
+    return store.read("quality_report")
 
 
 # -- landing zone diagnostics --------------------------------------------------------
@@ -202,7 +207,9 @@ def validate_landed_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing_checks.quarantine_bad_lines(Inputs.from_folder(spark, tables_dir).landed_lines)
+    """Write the bad lines to a table of their own, and read it back."""
+    bad = landing_checks.quarantine_bad_lines(Inputs.from_folder(spark, tables_dir).landed_lines)
+    return TableStore(spark, new_run_dir(spark, "quarantine")).publish("quarantined_lines", bad).read(spark)
 
 
 def redelivered_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -461,8 +468,22 @@ def rescore_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- feed and ingest -----------------------------------------------------------------------
 
 def ingest_new_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Select the feed events past the stored cursor and store the next one; the first cursor comes from the landing zone."""
     i = Inputs.from_folder(spark, tables_dir)
-    return feed_ops.ingest_new_events(i.feed_events, feed_ops.landed_cursor(i.landed_lines))
+    return select_new_events(i, TableStore(spark, new_run_dir(spark, "cursor")))
+
+
+def select_new_events(i: Inputs, store: TableStore) -> DataFrame:
+    """Feed events past the cursor that ``store`` keeps. Without new events the cursor stays."""
+    if store.has("ingest_cursor"):
+        cursor = store.read("ingest_cursor").select(id_number(F.col("cursor"))).scalar()
+    else:
+        cursor = feed_ops.landed_cursor(i.landed_lines)
+    new = store.publish("new_events", feed_ops.ingest_new_events(i.feed_events, cursor)).read(i.spark)
+    newest = new.where("is_newest").select(F.col("event_id").alias("cursor"))
+    if not newest.isEmpty():
+        store.publish("ingest_cursor", newest)
+    return new
 
 
 def feed_poll_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

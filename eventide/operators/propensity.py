@@ -3,10 +3,10 @@
 Per-user features are aggregated from the engagement fact as of a cut-off
 date: events, meaningful actions and score over the trailing 7 and N days,
 days since the last event and days since the first. A logistic regression
-(Spark ML, trained in parallel over the partitions) learns, from the
-features one window ago, whether the user then qualified for the audience
-over the following window; it then scores every user's features as of
-today. Suppressed users are not scored, since they are never targeted.
+(Spark ML, trained in parallel over the partitions) learns from the users
+who were outside the audience one window ago which of them entered it over
+the following window; it then scores the users outside the audience today.
+Suppressed users are not scored, since they are never targeted.
 """
 
 from __future__ import annotations
@@ -58,36 +58,30 @@ def qualifies(fact: DataFrame, start: dt.date, end: dt.date, params: Params) ->
 
 def high_intent_propensity(fact: DataFrame, dim_users: DataFrame, suppression: DataFrame,
                            params: Params) -> DataFrame:
-    """``user_id, user_login``, the current-window features, whether the
-    user is in the audience now, and ``propensity`` to be in it over the
-    next window."""
-    n = params.audience_window_days
-    today = params.as_of.date()
-    now = today + dt.timedelta(days=1)
-    train_cut = now - dt.timedelta(days=n + 1)
-    train = user_features(fact, train_cut, n).join(
-        qualifies(fact, train_cut, now, params).withColumn("label", F.lit(1.0)), "user_id", "left"
-    ).fillna({"label": 0.0})
+    """``user_id, user_login``, the features of the current window and the
+    ``propensity`` to enter the audience over the next one, for every
+    unsuppressed user who is not in the audience."""
+    n = dt.timedelta(days=params.audience_window_days)
+    now = params.as_of.date() + dt.timedelta(days=1)
+    then = now - n
+
+    def outside(cutoff: dt.date) -> DataFrame:
+        members = qualifies(fact, cutoff - n - dt.timedelta(days=1), cutoff, params)
+        return user_features(fact, cutoff, n.days).join(members, "user_id", "left_anti")
+
+    train = outside(then).join(
+        qualifies(fact, then, now, params).withColumn("label", F.lit(1.0)), "user_id", "left").fillna({"label": 0.0})
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features").fit(assemble.transform(train))
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
     model = lr.fit(scaler.transform(assemble.transform(train)))
-
-    current = user_features(fact, now, n)
-    in_audience = qualifies(fact, today - dt.timedelta(days=n), now + dt.timedelta(days=36500), params)
-    scored = model.transform(scaler.transform(assemble.transform(current)))
-    out = (
-        scored.select("user_id", *FEATURES, vector_to_array("probability")[1].alias("propensity"))
-        .join(in_audience.withColumn("in_high_intent", F.lit(True)), "user_id", "left")
-        .join(dim_users.select("user_id", "user_login"), "user_id", "inner")
-    )
-    out = suppress_users(out, suppression)
-    return out.select(
+    scored = model.transform(scaler.transform(assemble.transform(outside(now)))).join(
+        dim_users.select("user_id", "user_login"), "user_id")
+    return suppress_users(scored, suppression).select(
         "user_id", "user_login",
         F.col("events_nd").cast("bigint").alias("events_last_n_days"),
         F.col("meaningful_nd").cast("bigint").alias("meaningful_last_n_days"),
         F.col("score_nd").cast("bigint").alias("score_last_n_days"),
         F.col("days_since_last").cast("int").alias("days_since_last_event"),
-        F.coalesce("in_high_intent", F.lit(False)).alias("in_high_intent"),
-        F.col("propensity").cast("double").alias("propensity"),
+        vector_to_array("probability")[1].alias("propensity"),
     )

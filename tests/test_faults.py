@@ -95,9 +95,10 @@ def test_missing_actor_repo_type(spark):
 def test_suppression_list_typing(spark):
     raw = spark.createDataFrame([(" 12 ", "A", None), (None, "b", "x"), ("12", "a", "y")], SUPPRESSED_USERS)
     assert [r.user_id for r in load_suppression_list(raw).collect()] == [12, None, 12]
-    bad = spark.createDataFrame([("12a", "A", None)], SUPPRESSED_USERS)
-    with pytest.raises(Exception, match="not a whole number"):
-        load_suppression_list(bad).collect()
+    for text in ("12a", "99999999999999999999"):
+        bad = spark.createDataFrame([(text, "A", None)], SUPPRESSED_USERS)
+        with pytest.raises(Exception, match="not a whole number"):
+            load_suppression_list(bad).collect()
 
 
 def test_checks_catch_planted_faults(spark):

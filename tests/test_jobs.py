@@ -1,6 +1,7 @@
 """Laws of the writing and streaming jobs, and tolerance checks of the
 approximate and sampled views."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -9,8 +10,11 @@ from pyspark.sql import functions as F
 from eventide import jobs
 from eventide.config import Params
 from eventide.operators.feed import poll_plan
+from eventide.operators import propensity
 from eventide.plans.ingest import LandingZone, ingest_polls
 from eventide.plans.loader import RawTable, load_landing, log_rows, pending_objects
+from eventide.plans.model import EventModel
+from eventide.plans.storage import TableStore
 from eventide.session import new_run_dir
 from eventide.sources.landing import read_ndjson_objects, write_ndjson_objects
 from eventide.sources.tables import Inputs, LANDED_LINES
@@ -116,6 +120,40 @@ def test_compaction_keeps_the_table_and_the_checkpoint(spark, upserted, scratch)
     assert {r.event_id for r in raw.current().collect()} == {r[0] for r in upserted}
 
 
+def test_ingest_cursor_moves_and_stays(spark, scratch):
+    i = Inputs.from_folder(spark, tables_dir(SMALL))
+    store = TableStore(spark, scratch)
+    first = jobs.select_new_events(i, store).collect()
+    largest = max((r.event_id for r in first), key=int)
+    assert store.read("ingest_cursor").first().cursor == largest
+    assert jobs.select_new_events(i, store).count() == 0
+    assert store.read("ingest_cursor").first().cursor == largest
+
+
+def test_propensity_scores_entry(spark):
+    d = tables_dir("sf0.01")
+    scored = jobs.high_intent_propensity(spark, d)
+    ids = {r.user_id for r in scored.collect()}
+    members = {r.user_id for r in jobs.aud_high_intent_users(spark, d).collect()}
+    suppressed = {r.user_id for r in jobs.load_suppression(spark, d).collect()}
+    assert ids and not ids & (members | suppressed)
+
+
+def test_propensity_ranks_later_entrants_higher(spark):
+    """Scores as of an earlier date against who entered the audience afterwards."""
+    d = tables_dir("sf0.1")
+    m = EventModel.from_inputs(Inputs.from_folder(spark, d)).marts_only()
+    earlier = m.params.with_(as_of="2026-10-02T06:00:00Z")
+    past = m.fact.where(F.col("event_date") <= earlier.as_of.date())
+    later = propensity.qualifies(m.fact, earlier.as_of.date() + dt.timedelta(days=1), dt.date(2026, 11, 1), m.params)
+    scored = propensity.high_intent_propensity(past, m.dim_users, m.suppression, earlier).join(
+        later.withColumn("entered", F.lit(True)), "user_id", "left").select("propensity", "entered").toPandas()
+    ranks, entered = scored.propensity.rank(), scored.entered.notna()
+    pairs = entered.sum() * (~entered).sum()
+    auc = (ranks[entered].sum() - entered.sum() * (entered.sum() + 1) / 2) / pairs
+    assert auc > 0.6
+
+
 def test_incremental_refresh_equals_full_build(spark):
     d = tables_dir(SMALL)
     assert rows(jobs.incremental_refresh(spark, d)) == rows(jobs.build_models(spark, d))
