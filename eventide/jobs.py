@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from eventide.config import DEFAULT_WEIGHTS, Params, rules_from_weights
 from eventide.functions.ids import id_number
 from eventide.operators import audiences as aud
-from eventide.operators import activity, landing_checks, propensity, quality
+from eventide.operators import activity, landing_checks, propensity, quality, targeting
 from eventide.operators import audience_history as audience_history_op
 from eventide.operators import reports
 from eventide.operators.events import enrich_events, flatten_payload, stage_events, ts_literal
@@ -295,6 +295,7 @@ def approx_top_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_events_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
     return activity.sample_events_by_type(_model(spark, tables_dir).enriched)
 
 
@@ -330,6 +331,19 @@ def audience_history(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                 HISTORY_FIRST_RUN, HISTORY_LAST_RUN)
 
 
+RECOMMEND_CUTOFF = dt.datetime(2026, 10, 12, tzinfo=dt.timezone.utc)
+
+
+def entry_repo_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _marts_model(spark, tables_dir)
+    return targeting.entry_repo_conversion(m.enriched, m.suppression, m.params)
+
+
+def recommend_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _marts_model(spark, tables_dir)
+    return targeting.recommend_repos(m.enriched, m.suppression, RECOMMEND_CUTOFF)
+
+
 # -- loader and model builds (these write under the shared folder) --------------------
 
 def _prior_raw(i: Inputs, params: Params) -> DataFrame:

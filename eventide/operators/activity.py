@@ -13,12 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.operators.audiences import checked_broadcast
 
 ORG_FIELD = T.StructType([T.StructField("org", T.StructType([T.StructField("login", T.StringType())]))])
 
 # Per-stratum thresholds are broadcast while there are at most this many strata.
-STRATA_BROADCAST_ROWS = 100_000
 
 
 def daily_active_users(enriched: DataFrame) -> DataFrame:
@@ -56,13 +54,13 @@ def _coverage_counts(user_days: DataFrame, days: int) -> DataFrame:
 
 
 def rolling_active_users(enriched: DataFrame) -> DataFrame:
-    """For every calendar date from the first to the last event date:
+    """For every calendar date from the first to the last with a known user:
     distinct users over the trailing 7 and 30 days."""
     user_days = (
         enriched.where(F.col("user_id").isNotNull() & F.col("event_date").isNotNull())
         .select("user_id", F.col("event_date").alias("d")).distinct()
     )
-    bounds = enriched.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi"))
+    bounds = user_days.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
     calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("activity_date"))
     # The calendar holds one row per date of the data's span, so the running
     # sum below runs over a small, date-bounded table.
@@ -208,7 +206,7 @@ def user_engagement_profile(dim_users: DataFrame, fact: DataFrame, window_activi
     out = (
         users.join(all_time, "user_id", "left").join(window, "user_id", "left")
         .join(hi, "user_id", "left").join(ne, "user_id", "left")
-        .join(checked_broadcast(sup, 100_000), "user_id", "left")
+        .join(sup, "user_id", "left")
     )
     zero = F.lit(0).cast("bigint")
     return out.select(
@@ -287,18 +285,17 @@ def sample_events_by_type(enriched: DataFrame, fraction: float = 0.01, seed: int
         (F.shiftright(h, 48) + 32768).alias("_b1"),
         F.shiftright(h, 32).bitwiseAND(0xFFFF).alias("_b2"),
     )
-    targets = hashed.groupBy("_t").agg(
+    # The small columns are stored once; every count below reads them, not the events.
+    marks = hashed.select("_t", "_b1", "_b2").checkpoint()
+    targets = marks.groupBy("_t").agg(
         F.round(F.count(F.lit(1)) * F.lit(float(fraction))).cast("bigint").alias("_k"))
-    hist1 = hashed.groupBy("_t", "_b1").agg(F.count(F.lit(1)).alias("n")).join(targets, "_t", "inner")
-    cut1 = checked_broadcast(
-        _crossing(hist1, "_k", "_b1").join(targets, "_t", "inner")
-        .withColumn("_rest", F.col("_k") - F.col("below_b1")),
-        STRATA_BROADCAST_ROWS)
-    inside = hashed.join(cut1, "_t", "inner").where(F.col("_b1") == F.col("cut_b1"))
+    hist1 = marks.groupBy("_t", "_b1").agg(F.count(F.lit(1)).alias("n")).join(targets, "_t", "inner")
+    cut1 = _crossing(hist1, "_k", "_b1").join(targets, "_t", "inner").withColumn(
+        "_rest", F.col("_k") - F.col("below_b1"))
+    inside = marks.join(cut1, "_t", "inner").where(F.col("_b1") == F.col("cut_b1"))
     hist2 = inside.groupBy("_t", "_b2").agg(F.count(F.lit(1)).alias("n"), F.first("_rest").alias("_rest"))
     cut2 = _crossing(hist2, "_rest", "_b2")
-    cuts = checked_broadcast(cut1.select("_t", "cut_b1").join(cut2.select("_t", "cut_b2"), "_t", "left"),
-                             STRATA_BROADCAST_ROWS)
+    cuts = cut1.select("_t", "cut_b1").join(cut2.select("_t", "cut_b2"), "_t", "left")
     keep = (F.col("_b1") < F.col("cut_b1")) | (
         (F.col("_b1") == F.col("cut_b1")) & F.coalesce(F.col("_b2") < F.col("cut_b2"), F.lit(False)))
     return hashed.join(cuts, "_t", "inner").where(keep).select(*enriched.columns)

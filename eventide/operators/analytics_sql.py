@@ -259,7 +259,7 @@ FROM enriched WHERE event_date IS NOT NULL GROUP BY event_date
 ROLLING_ACTIVE_USERS_SQL = EVENT_MODEL_CTES + """
 , days AS (
   SELECT CAST(d AS DATE) AS activity_date
-  FROM (SELECT min(event_date) AS lo, max(event_date) AS hi FROM enriched),
+  FROM (SELECT min(event_date) AS lo, max(event_date) AS hi FROM enriched WHERE user_id IS NOT NULL),
        generate_series(lo, hi, INTERVAL 1 DAY) g(d)
 ), ud AS (
   SELECT DISTINCT user_id, event_date FROM enriched WHERE user_id IS NOT NULL AND event_date IS NOT NULL
@@ -406,3 +406,23 @@ SELECT r.run_date,
        (SELECT count(*) FROM ne WHERE ne.run_date = r.run_date)::BIGINT AS newly_engaged_users
 FROM runs r
 """
+
+ENTRY_REPO_CONVERSION_SQL = EVENT_MODEL_CTES + """
+, e AS (
+  SELECT * FROM enriched
+  WHERE user_id IS NOT NULL AND repo_id IS NOT NULL AND event_ts IS NOT NULL
+    AND user_id NOT IN (SELECT TRY_CAST(trim(user_id) AS BIGINT) FROM suppressed_users WHERE user_id IS NOT NULL)
+), first AS (
+  SELECT user_id, arg_min(repo_id, (event_ts, event_id::HUGEINT)) AS repo_id, min(event_ts) AS at
+  FROM e GROUP BY user_id
+  HAVING min(event_ts) <= TIMESTAMP '2026-11-02 06:00:00' - INTERVAL 720 HOUR
+), outcome AS (
+  SELECT f.user_id, any_value(f.repo_id) AS repo_id,
+         sum(e.action_weight) >= 10 OR count(*) FILTER (e.is_meaningful_action) >= 5 AS converts
+  FROM first f JOIN e ON e.user_id = f.user_id AND e.event_ts < f.at + INTERVAL 720 HOUR
+  GROUP BY f.user_id
+)
+SELECT repo_id, count(*) AS new_users, count(*) FILTER (converts) AS converted_users,
+       count(*) FILTER (converts) / count(*) AS conversion_rate
+FROM outcome GROUP BY repo_id
+"""

@@ -10,29 +10,12 @@ from pyspark.sql import functions as F
 from eventide.config import Params
 from eventide.operators.events import ts_literal
 
-# The suppression list is hand-kept; it is broadcast only while it stays
-# under this many rows (checked with a bounded count), else joined normally.
-SUPPRESSION_BROADCAST_ROWS = 100_000
-
 WINDOW_MEASURES = ["events_last_n_days", "meaningful_actions_last_n_days", "score_last_n_days"]
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap
-    whatever the table's size; above the bound the plain DataFrame is
-    returned and the planner chooses the join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def suppression_ids(suppression: DataFrame) -> DataFrame:
     """Distinct non-NULL listed user ids (logins and reasons play no part)."""
-    ids = suppression.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    return checked_broadcast(ids, SUPPRESSION_BROADCAST_ROWS)
+    return suppression.select("user_id").where(F.col("user_id").isNotNull()).distinct()
 
 
 def suppress_users(users: DataFrame, suppression: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def validate_landed_objects(lines: DataFrame) -> DataFrame:
     ignore it (not ``.ndjson``) or reject it (a bad line)."""
     c = classify_lines(lines)
     # Collapse identical lines of an object first; repeats are the extra copies.
-    per_text = c.groupBy("file_key", "text", "kind").agg(
+    per_text = c.groupBy("file_key", F.sha2("text", 256).alias("digest"), "kind").agg(
         F.count(F.lit(1)).alias("n"),
         F.first(F.col("fields")["id"], ignorenulls=True).alias("event_id"),
     )
@@ -80,7 +80,7 @@ def redelivered_events(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFr
     copies differ in text are compared in canonical JSON form.
     """
     ev = parsed_event_lines(lines, prefix).select(
-        F.col("fields")["id"].alias("event_id"), "file_key", "event")
+        F.col("fields")["id"].alias("event_id"), "file_key", "event", F.sha2("event", 256).alias("digest"))
     per_id = (
         ev.where(F.col("event_id").isNotNull())
         .groupBy("event_id").agg(
@@ -88,7 +88,7 @@ def redelivered_events(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFr
             F.count_distinct("file_key").cast("bigint").alias("objects"),
             F.min("file_key").alias("first_file_key"),
             F.max("file_key").alias("last_file_key"),
-            (F.min("event") != F.max("event")).alias("text_differs"),
+            (F.min("digest") != F.max("digest")).alias("text_differs"),
         )
         .where(F.col("copies") >= 2)
     )

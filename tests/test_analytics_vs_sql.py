@@ -37,6 +37,7 @@ CASES = [
     ("suppression_impact", q.SUPPRESSION_IMPACT_SQL),
     ("audience_changes", q.AUDIENCE_CHANGES_SQL),
     ("audience_history", q.AUDIENCE_HISTORY_SQL),
+    ("entry_repo_conversion", q.ENTRY_REPO_CONVERSION_SQL),
 ]
 
 

@@ -154,6 +154,26 @@ def test_propensity_ranks_later_entrants_higher(spark):
     assert auc > 0.6
 
 
+def test_recommendations_reach_the_popular_baseline(spark):
+    d = tables_dir("sf0.1")
+    got = jobs.recommend_repos(spark, d).toPandas()
+    m = EventModel.from_inputs(Inputs.from_folder(spark, d)).marts_only()
+    events = m.enriched.where("user_id is not null and repo_id is not null").join(
+        m.suppression.select("user_id").where("user_id is not null"), "user_id", "left_anti").select(
+        "user_id", "repo_id", (F.col("event_ts") < F.lit("2026-10-12").cast("timestamp")).alias("past")).distinct().toPandas()
+    past = events[events.past].groupby("user_id").repo_id.agg(set)
+    later = set(zip(events[~events.past].user_id, events[~events.past].repo_id))
+    popular = events[events.past].groupby("repo_id").size().reset_index(name="n").sort_values(["n", "repo_id"], ascending=[False, True]).repo_id
+    baseline = hits = 0
+    for user, known in past.items():
+        baseline += sum((user, r) in later for r in [r for r in popular if r not in known][:5])
+    for user, mine in got.sort_values("rank").groupby("user_id"):
+        assert list(mine["rank"]) == list(range(1, len(mine) + 1)) and len(mine) == min(5, len(popular) - len(past[user]))
+        assert len(set(mine.repo_id)) == len(mine) and not set(mine.repo_id) & past[user]
+        hits += sum((user, r) in later for r in mine.repo_id)
+    assert set(got.user_id) == set(past.index) and hits >= baseline
+
+
 def test_incremental_refresh_equals_full_build(spark):
     d = tables_dir(SMALL)
     assert rows(jobs.incremental_refresh(spark, d)) == rows(jobs.build_models(spark, d))
