@@ -10,6 +10,7 @@ from co-occurrence over the whole corpus and become spans too.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -127,6 +128,24 @@ class Marked(dict):
         return value
 
 
+def _marked_terms(text: str | None, marked: Marked) -> set[str]:
+    """The distinct terms of a text, as written, whose bit is set."""
+    return {t for t in {*TERM.findall(text or "")} if marked[t.lower()]}
+
+
+def _count_documents(bits):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """(term, docs): in how many texts each term with a set bit occurs, added up a batch at a time."""
+        marked = Marked(bits.value)
+        for batch in batches:
+            counts: Counter[str] = Counter()
+            for text in batch.column(1):
+                counts.update({t.lower() for t in _marked_terms(text.as_py(), marked)})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["term", "docs"])
+    return run
+
+
 def _places(bits):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """(id, term, places) for every term of a text whose bit is set."""
@@ -134,7 +153,7 @@ def _places(bits):
         for batch in batches:
             ids, terms, places = [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                hits = {t for t in {*TERM.findall(text or "")} if marked[t.lower()]}
+                hits = _marked_terms(text, marked)
                 found: dict[str, list[int]] = {}
                 for m in TERM.finditer(text) if hits else ():
                     if m[0] in hits:
@@ -157,22 +176,22 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     entity, it lies near it in at least ``contexts`` different contexts and at
     least the share ``disclosure`` of the documents with the term hold the
     entity near it. Copies of a passage are one context. Null texts have no
-    spans. Rows with the same id are one document for the shares, and keep their
-    own pattern spans.
+    spans. Repeated rows count as often as they occur.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     found = materialise(texts.mapInArrow(
         _find, f"id {id_type}, spans array<{SPAN}>, near array<struct<entity:long,term:string,context:long>>"), "pii")
     near = found.select("id", F.explode("near").alias("n")).select("id", "n.*")
-    close = materialise(near.groupBy("entity", "term", "context").agg(F.count_distinct("id").alias("docs"))
+    close = materialise(near.groupBy("entity", "term", "context").agg(F.count("*").alias("docs"))
                         .groupBy("entity", "term").agg(F.sum("docs").alias("together"), F.count("*").alias("contexts"))
                         .where(F.col("contexts") >= contexts).groupBy("term").agg(F.max("together").alias("together")), "pii")
-    bits = docs.sparkSession.sparkContext.broadcast(term_map(close))
-    used = materialise(texts.mapInArrow(_places(bits), f"id {id_type}, term string, places array<int>").join(close, "term"), "pii")
-    revealing = used.groupBy("term").agg(F.count_distinct("id").alias("docs"), F.first("together").alias("with_entity")).where(
-        F.col("with_entity") >= disclosure * F.col("docs")).select("term")
-    spans = used.join(revealing, "term").select("id", F.explode("places").alias("start"), F.length("term").alias("n")).groupBy("id").agg(
+    share = lambda terms: docs.sparkSession.sparkContext.broadcast(term_map(terms))
+    counted = texts.mapInArrow(_count_documents(share(close)), "term string, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
+    revealing = materialise(counted.join(close, "term").where(
+        F.col("together") >= disclosure * F.col("docs")).select("term"), "pii")
+    used = texts.mapInArrow(_places(share(revealing)), f"id {id_type}, term string, places array<int>").join(revealing, "term")
+    spans = used.select("id", F.explode("places").alias("start"), F.length("term").alias("n")).groupBy("id").agg(
         F.array_sort(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", (F.col("start") + F.col("n")).alias("end")))).alias("terms"))
     return found.select("id", "spans").join(spans, "id", "left").select(
         "id", F.concat("spans", F.coalesce("terms", F.array().cast(f"array<{SPAN}>"))).alias("spans"))

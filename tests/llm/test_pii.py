@@ -44,7 +44,7 @@ def test_revealing_terms_and_redaction(spark):
     rows = [(i, f"{filler()} call gardener Zebulon at zeb@home.example or {filler()}") for i in range(5)]
     rows += [(i, f"{filler()} call gardener {filler()}") for i in range(10, 30)]
     rows += [(i, "copied passage mentions Quixote with quix@home.example here") for i in range(40, 50)]
-    rows += [(60, None), (61, ""), (62, "é zebulon ZEBULON" + " long" * 9000), (62, "é zebulon ZEBULON" + " long" * 9000)]
+    rows += [(60, None), (61, ""), (62, "é zebulon ZEBULON" + " long" * 9000), (61, "")]
     docs = with_clashes(documents(spark, rows))
     spans = pii.personal_spans(docs)
     got = {r.id: [tuple(s) for s in r.spans] for r in spans.collect()}
