@@ -525,6 +525,31 @@ def ingest_feed_to_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_key", "line_no", F.col("fields")["id"].alias("event_id"))
 
 
+def feed_to_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From API polls to fresh audiences: ingest, load and model, one after the other."""
+    return run_feed_to_audiences(Inputs.from_folder(spark, tables_dir), new_run_dir(spark, "daily"))
+
+
+def run_feed_to_audiences(i: Inputs, root: str, params: Params = Params()) -> DataFrame:
+    """Land the new events of the polls as NDJSON files, load those files into
+    the raw table, rebuild the models, and return both audiences.
+
+    All tables stay under ``root``; a later run there takes only what is new.
+    """
+    spark = i.spark
+    zone, raw = LandingZone(spark, f"{root}/landing"), RawTable(spark, f"{root}/raw")
+    if not raw.log.batches():
+        raw.seed(_prior_raw(i, params))
+    landed = i.landed_lines.unionByName(zone.lines())
+    ingest_polls(i.feed_events, landed, zone)
+    load_landing(i.landed_lines.unionByName(zone.lines()), i.loaded_files, raw, params.as_of)
+    built = full_build(spark, TableStore(spark, f"{root}/tables"), raw.current(), i.suppressed_users, params).tables
+    users = built["dim_users"].select("user_id", "user_login", "first_event_ts", "last_event_ts")
+    members = built["aud_high_intent_users"].select(F.lit("high_intent").alias("audience"), F.col("user_id").alias("id")).unionByName(
+        built["aud_newly_engaged_users"].select(F.lit("newly_engaged").alias("audience"), F.col("user_id").alias("id")))
+    return members.join(users, F.col("id").eqNullSafe(F.col("user_id"))).select("audience", *users.columns)
+
+
 # -- streaming jobs (run with availableNow, then read their tables back) --------------------
 
 def stream_load_landing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,12 +8,16 @@ the NDJSON files themselves, read by :func:`read_ndjson_objects`.
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.config import DEFAULT_PREFIX
 from eventide.functions.json import event_fields, is_object, parse_items
 from eventide.functions.text import (
+    NDJSON_SUFFIX,
     is_ndjson_key,
     strip_line,
     under_prefix,
@@ -95,88 +99,54 @@ def load_new_files(lines: DataFrame, loaded_files: DataFrame, prefix: str = "")
 # NDJSON files on storage
 # ---------------------------------------------------------------------------
 
-_KEY_PARTS = ("source", "org", "year", "month", "day", "hour")
-
-
-def write_ndjson_objects(lines: DataFrame, root: str, run: str) -> str:
-    """Write landed lines as NDJSON objects under ``root``.
+def write_ndjson_objects(lines: DataFrame, root: str) -> None:
+    """Write landed lines (``file_key, line_no, line``) as NDJSON text files,
+    each at ``<root>/<file_key>`` with its lines in ``line_no`` order.
 
-    ``lines`` has ``file_key, line_no, line``. Each key becomes the folder
-    ``<root>/run=<run>/source=../org=../year=../month=../day=../hour=../object=<name>``
-    holding one text file whose lines are in ``line_no`` order. Writing the
-    same object again in a later run adds a newer copy; readers take the
-    newest run's copy of each key, so a retry replaces the object without
-    deleting anything.
+    Spark writes the files under a hidden folder; each is then renamed to its
+    key, so an object appears whole or not at all. A key that is already there
+    holds the same lines from an earlier attempt, and stays.
     """
-    parts = F.split(F.col("file_key"), "/")
-    named = lines.select(
-        *[F.regexp_extract(parts[i], r"^[^=]*=(.*)$", 1).alias(name) for i, name in enumerate(_KEY_PARTS)],
-        F.element_at(parts, -1).alias("object"),
-        "file_key", "line_no", "line",
-    )
-    out = f"{root.rstrip('/')}/run={run}"
-    # Sorting by the folder columns first, then the line number, satisfies
+    spark = lines.sparkSession
+    attempt = f"{root.rstrip('/')}/_written/{uuid.uuid4().hex}"
+    # Sorting by the folder column first, then the line number, satisfies
     # the writer's own ordering, so it keeps the lines in this order.
     (
-        named.repartition("file_key")
-        .sortWithinPartitions(*_KEY_PARTS, "object", "line_no")
-        .select(*_KEY_PARTS, "object", "line")
-        .write.mode("append")
-        .partitionBy(*_KEY_PARTS, "object")
-        .text(out)
+        lines.repartition("file_key").sortWithinPartitions("file_key", "line_no")
+        .select("file_key", "line").write.partitionBy("file_key").text(attempt)
     )
-    return out
-
-
-def read_ndjson_objects(spark: SparkSession, root: str, latest_copy: bool = True) -> DataFrame:
-    """Read NDJSON objects written by :func:`write_ndjson_objects` as lines.
-
-    Each object file is read whole (an object holds at most a few hundred
-    events, the API's page limit) and split into lines, so line numbers come
-    from the file itself without a shuffle. Returns
-    ``file_key, line_no, line, landed_at`` where ``landed_at`` is the file's
-    modification time. With ``latest_copy``, a key written in several runs
-    keeps only its newest run's copy.
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(attempt).getFileSystem(spark._jsc.hadoopConfiguration())
+    # One rename an object: an ingest run lands at most one object a poll.
+    for written in fs.globStatus(path(f"{attempt}/file_key=*/part-*")):
+        source = written.getPath()
+        target = path(f"{root.rstrip('/')}/{unquote(source.getParent().getName().split('=', 1)[1])}")
+        if not fs.exists(target):
+            fs.mkdirs(target.getParent())
+            if not fs.rename(source, target):
+                raise OSError(f"cannot move {source} to {target}")
+
+
+def read_ndjson_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Every ``.ndjson`` file under ``root`` as landed lines.
+
+    Each file is read whole (an object holds at most a few hundred events, the
+    API's page limit) and split into lines, so line numbers come from the file
+    itself without a shuffle. Returns ``file_key, line_no, line, landed_at``:
+    the path below ``root`` and the file's modification time.
     """
-    raw = (
-        spark.read.text(root, wholetext=True)
-        .select(
-            "value",
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-        )
-    )
-    return objects_to_lines(raw, latest_copy)
-
-
-def objects_to_lines(raw: DataFrame, latest_copy: bool = True) -> DataFrame:
-    """Turn whole-object rows (``value, path, landed_at``) into landed lines."""
-    def seg(name: str) -> Column:
-        return F.regexp_extract(F.col("path"), rf"/{name}=([^/]*)/", 1)
-
-    objs = raw.select(
-        "value", "landed_at",
-        seg("run").alias("run"),
-        F.concat(
-            *[F.concat(F.lit(f"{name}="), seg(name), F.lit("/")) for name in _KEY_PARTS],
-            seg("object"),
-        ).alias("file_key"),
-    )
-    if latest_copy:
-        objs = (
-            objs.groupBy("file_key")
-            .agg(F.max_by(F.struct("value", "landed_at"), F.col("run")).alias("o"))
-            .select("file_key", "o.value", "o.landed_at")
-        )
-    body = F.col("value")
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.mkdirs(path)
+    below = len(fs.makeQualified(path).toUri().getPath()) + 2
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", f"*{NDJSON_SUFFIX}").text(root, wholetext=True)
+    name = F.url_decode(F.regexp_replace(F.regexp_replace("_metadata.file_path", r"\+", "%2B"), r"^[a-zA-Z0-9+.-]+:(//[^/]*)?(?=/)", ""))
     # A final newline ends the last line; it does not start an empty one.
-    body = F.when(body.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(body)
-    return objs.select(
-        "file_key", "landed_at",
+    body = F.regexp_replace("value", r"\n\z", "")
+    return files.select(
+        F.substring(name, below, 2**31 - 1).alias("file_key"), F.col("_metadata.file_modification_time").alias("landed_at"),
         F.posexplode(F.split(body, "\n")).alias("pos", "line"),
-    ).select(
-        "file_key", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "landed_at",
-    )
+    ).select("file_key", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "landed_at")
 
 
 def loaded_lines(lines: DataFrame, loaded_files: DataFrame) -> DataFrame:
@@ -184,9 +154,3 @@ def loaded_lines(lines: DataFrame, loaded_files: DataFrame) -> DataFrame:
     landing zone as the previous loads saw it."""
     keys = loaded_files.select("file_key").where(F.col("file_key").isNotNull())
     return lines.join(keys, "file_key", "left_semi")
-
-
-def pending_lines(lines: DataFrame, loaded_files: DataFrame) -> DataFrame:
-    """Only the lines of objects not yet in the loader's checkpoint."""
-    keys = loaded_files.select("file_key").where(F.col("file_key").isNotNull())
-    return lines.join(keys, "file_key", "left_anti")

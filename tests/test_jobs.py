@@ -215,14 +215,28 @@ def test_second_ingest_lands_nothing(spark):
     assert poll_plan(i.feed_events, combined).count() == 0
 
 
+def test_feed_events_reach_the_audiences(spark, scratch):
+    """Events known only from the feed are landed as files, loaded from them and modelled, once."""
+    d = tables_dir("sf0.01")
+    i = Inputs.from_folder(spark, d)
+    first = rows(jobs.run_feed_to_audiences(i, scratch))
+    raw = RawTable(spark, f"{scratch}/raw")
+    events = raw.current().count()
+    fresh = {r.event_id for r in jobs.ingest_feed_to_landing(spark, d).collect()}
+    assert fresh and fresh <= {r.event_id for r in raw.current().collect()}
+    assert rows(jobs.run_feed_to_audiences(i, scratch)) == first
+    assert raw.current().count() == events
+
+
 def test_ndjson_round_trip_keeps_lines(spark):
     # Made-up object: a CR line end, a blank line and two tiny events.
     key = "source=github/org=a/year=2024/month=03/day=01/hour=00/events-latest-2-oldest-1.ndjson"
     rows_in = [(key, 1, '{"id":"2"}\r', None), (key, 2, "  ", None), (key, 3, '{"id":"1"}', None)]
     lines = spark.createDataFrame(rows_in, LANDED_LINES)
     root = new_run_dir(spark, "ndjson-test")
-    write_ndjson_objects(lines, root, "r1")
-    write_ndjson_objects(lines, root, "r2")
+    write_ndjson_objects(lines, root)
+    write_ndjson_objects(lines, root)
+    assert spark.read.text(f"{root}/{key}", wholetext=True).first().value == '{"id":"2"}\r\n  \n{"id":"1"}\n'
     back = read_ndjson_objects(spark, root).orderBy("line_no").collect()
     assert [(r.file_key, r.line_no, r.line) for r in back] == [(k, n, line) for k, n, line, _ in rows_in]
 
