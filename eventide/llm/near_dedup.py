@@ -23,7 +23,7 @@ from eventide.llm.shared import components, materialise, possibly_in
 
 SHINGLE = 5
 ENTRIES = 12
-#: How many centres the members of one large bucket are compared with over all entries.
+#: How many ways there are to choose a bucket's centre, in turn over the entries.
 CENTRES = 3
 SEEDS = np.arange(1, ENTRIES + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
 POSITION = np.array([3, 5, 7, 11, 13], dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
@@ -124,8 +124,10 @@ def candidates(texts: DataFrame, least: float) -> DataFrame:
 
     A bucket holds the texts that agree in one entry, or in two neighbouring
     ones, which parts families that share a passage. Each member meets the
-    bucket's centre, the member with the smallest hash, so pairs grow with the
-    members and not their square. Different entries choose different centres.
+    bucket's centre, so pairs grow with the members and not their square. For
+    two of three entries the centre is the member whose buckets are the fullest:
+    in a family of edited copies that is the text that they were made from,
+    which they resemble more than each other. The third chooses by hash.
     Pairs go whose sizes alone rule the similarity out, or that agree in one
     entry only, which has a chance of 1 in 10,000 at a similarity of 0.8.
     """
@@ -134,14 +136,19 @@ def candidates(texts: DataFrame, least: float) -> DataFrame:
     keyed = texts.select("id", "n", "entries", entry).select("id", "n", F.explode(F.array(
         F.struct(F.xxhash64("at", "entry").alias("key"), (F.col("at") % CENTRES).alias("by")),
         F.struct(F.xxhash64("at", "entry", following).alias("key"), (F.col("at") % CENTRES).alias("by")))).alias("k"))
-    rows = keyed.select("id", "n", "k.key", F.xxhash64("id", "k.by").alias("rank"))
-    centres = rows.groupBy("key").agg(F.min(F.struct("rank", "id", "n")).alias("c"), F.count("*").alias("held")).where("held > 1")
+    rows = keyed.select("id", "n", "k.key", "k.by")
+    shared = rows.groupBy("key").agg(F.count("*").alias("held")).where("held > 1")
+    rows = materialise(rows.join(shared, "key"), "near_dedup")
+    fullness = rows.groupBy("id").agg(F.sum("held").alias("fullness"))
+    order = F.struct(F.when(F.col("by") > 0, -F.col("fullness")).otherwise(0).alias("first"),
+                     F.xxhash64("id", "by").alias("rank"), "id", "n")
+    centres = rows.join(fullness, "id").groupBy("key").agg(F.min(order).alias("c"))
     pairs = rows.join(centres.select("key", F.col("c.id").alias("to"), F.col("c.n").alias("to_n")), "key").where(
         (F.col("id") != F.col("to")) & (F.least("n", "to_n") >= least * F.greatest("n", "to_n")))
     found = pairs.select(F.least("id", "to").alias("a"), F.greatest("id", "to").alias("b")).distinct()
     side = lambda name: texts.select(F.col("id").alias(name), F.col("entries").alias(f"of_{name}"))
     agree = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
-    return found.join(side("a"), "a").join(side("b"), "b").where((agree > 1)).select("a", "b")
+    return found.join(side("a"), "a").join(side("b"), "b").where(agree > 1).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8) -> DataFrame:

@@ -73,6 +73,20 @@ def test_large_groups_and_kept_documents(spark):
     assert nd.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_copies_that_resemble_only_their_source(spark):
+    source = prose(300, 4)
+    rows = [(700, " ".join(source))]
+    for i in range(150):
+        copy = list(source)
+        for at in random.Random(i).sample(range(10, 290, 10), 6):
+            copy[at] = f"changed{i}"
+        rows.append((i, " ".join(copy)))
+    sets = [nd.shingles(t) for _, t in rows[:3]]
+    assert nd.similarity(sets[0], sets[1], 0.8) >= 0.8 > nd.similarity(sets[1], sets[2], 0.8)
+    classes = nd.near_duplicates(documents(spark, rows)).collect()
+    assert {r.class_id for r in classes} == {0}
+
+
 def test_alignment_respects_order():
     a = nd.shingles(" ".join(prose(400, 1)))
     assert nd.similarity(a, a, 0.8) == 1.0
