@@ -12,7 +12,6 @@ double precision, and connected vectors form components.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
