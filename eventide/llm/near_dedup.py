@@ -6,6 +6,11 @@ the two smallest and keeps them in text order, so that texts agree in an entry
 only if they share these shingles in the same order: the sketch follows edit
 similarity and not just the set of shingles. Texts that agree in an entry are
 candidates, and a banded alignment of their shingles decides.
+
+That happens in two steps. First each text meets one centre of each of its
+buckets, which gathers most classes at little cost. Texts that still share
+buckets with other classes then meet all of those that have one of their rarest
+shingles, until no two classes are left that a link could join.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.shared import components, materialise, possibly_in
+from eventide.llm.shared import components, hash_fraction, materialise, possibly_in
 
 SHINGLE = 5
 ENTRIES = 12
@@ -28,6 +33,12 @@ CENTRES = 3
 SEEDS = np.arange(1, ENTRIES + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
 POSITION = np.array([3, 5, 7, 11, 13], dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
 KEPT_WORDS = 500_000
+#: Texts whose shingles are counted to tell rare ones, and the most shingles that count as frequent.
+SAMPLE = 10_000
+FREQUENT = 1_000_000
+#: Centres of a bucket in the first round of the second step, and how many times more each later round has.
+FIRST_CENTRES = 16
+MORE_CENTRES = 8
 
 
 class WordHashes(dict):
@@ -119,36 +130,152 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(entries, pa.list_(pa.int64()))], names=["id", "n", "exact", "entries"])
 
 
-def candidates(texts: DataFrame, least: float) -> DataFrame:
-    """(a, b) pairs worth aligning from sketches (id, n, entries) of different texts.
+def buckets(texts: DataFrame) -> DataFrame:
+    """(key, id, n, by, held) from sketches (id, n, entries): the buckets of two or more texts.
 
     A bucket holds the texts that agree in one entry, or in two neighbouring
-    ones, which parts families that share a passage. Each member meets the
-    bucket's centre, so pairs grow with the members and not their square. For
-    two of three entries the centre is the member whose buckets are the fullest:
-    in a family of edited copies that is the text that they were made from,
-    which they resemble more than each other. The third chooses by hash.
-    Pairs go whose sizes alone rule the similarity out, or that agree in one
-    entry only, which has a chance of 1 in 10,000 at a similarity of 0.8.
+    ones, which parts families that share a passage.
     """
     entry = F.posexplode("entries").alias("at", "entry")
     following = F.col("entries")[F.pmod(F.col("at") + 1, F.lit(ENTRIES))]
     keyed = texts.select("id", "n", "entries", entry).select("id", "n", F.explode(F.array(
         F.struct(F.xxhash64("at", "entry").alias("key"), (F.col("at") % CENTRES).alias("by")),
         F.struct(F.xxhash64("at", "entry", following).alias("key"), (F.col("at") % CENTRES).alias("by")))).alias("k"))
-    rows = keyed.select("id", "n", "k.key", "k.by")
+    return shared_keys(keyed.select("id", "n", "k.key", "k.by"))
+
+
+def shared_keys(rows: DataFrame) -> DataFrame:
+    """The rows whose ``key`` others have too, with its number of rows ``held``."""
     shared = rows.groupBy("key").agg(F.count("*").alias("held")).where("held > 1")
-    rows = materialise(rows.join(shared, "key"), "near_dedup")
+    return materialise(rows.join(shared, "key"), "near_dedup")
+
+
+def centre_pairs(rows: DataFrame, least: float) -> DataFrame:
+    """(a, b): each text of a bucket with the bucket's centre, so pairs grow with the members and not their square.
+
+    For two of three entries the centre is the member whose buckets are the
+    fullest: in a family of edited copies that is the text that they were made
+    from, which they resemble more than each other. The third chooses by hash.
+    """
     fullness = rows.groupBy("id").agg(F.sum("held").alias("fullness"))
     order = F.struct(F.when(F.col("by") > 0, -F.col("fullness")).otherwise(0).alias("first"),
                      F.xxhash64("id", "by").alias("rank"), "id", "n")
     centres = rows.join(fullness, "id").groupBy("key").agg(F.min(order).alias("c"))
     pairs = rows.join(centres.select("key", F.col("c.id").alias("to"), F.col("c.n").alias("to_n")), "key").where(
         (F.col("id") != F.col("to")) & (F.least("n", "to_n") >= least * F.greatest("n", "to_n")))
-    found = pairs.select(F.least("id", "to").alias("a"), F.greatest("id", "to").alias("b")).distinct()
-    side = lambda name: texts.select(F.col("id").alias(name), F.col("entries").alias(f"of_{name}"))
+    return pairs.select(F.least("id", "to").alias("a"), F.greatest("id", "to").alias("b")).distinct()
+
+
+def worth_aligning(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs whose sketches agree in two entries or more.
+
+    At a similarity of 0.8, fewer agree with a chance of 1 in 10,000.
+    """
+    side = lambda name: sketches.select(F.col("id").alias(name), F.col("entries").alias(f"of_{name}"))
     agree = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
-    return found.join(side("a"), "a").join(side("b"), "b").where(agree > 1).select("a", "b")
+    return materialise(pairs.join(side("a"), "a").join(side("b"), "b").where(agree > 1).select("a", "b"), "near_dedup")
+
+
+def similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) whose aligned shingles reach ``least``; ``texts`` has one row an id."""
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = [similarity(shingles(a.as_py()), shingles(b.as_py()), least) >= least
+                      for a, b in zip(batch.column(2), batch.column(3))]
+            yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
+
+    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+            .select("a", "b", "text_a", "text_b"))
+    return both.mapInArrow(align, "a long, b long")
+
+
+def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, text) of the given ids, one row each."""
+    near = possibly_in(texts, "id", ids).where("_marked").select("id", "text")
+    return materialise(near.join(ids, "id", "left_semi").dropDuplicates(["id"]), "near_dedup")
+
+
+def with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows in buckets of more than one class, with their ``class``."""
+    placed = rows.join(classes.withColumnRenamed("component", "class"), "id", "left").withColumn(
+        "class", F.coalesce("class", "id"))
+    mixed = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    return placed.join(mixed.select("key"), "key")
+
+
+def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles of a sample in ascending order, and their counts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                found, n = np.unique(np.concatenate([shingles(t.as_py()) for t in batch.column(0)]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["shingle", "n"])
+
+    sample = texts.where(hash_fraction(F.col("id")) * texts.count() < SAMPLE).select("text")
+    counted = materialise(sample.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")), "near_dedup")
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    rows = counted.where((F.col("n") > 1) & (F.col("n") * FREQUENT > total)).toArrow()
+    found = rows["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(found)
+    return found[order], rows["n"].to_numpy()[order]
+
+
+def rarest_shingles(texts: DataFrame, least: float) -> DataFrame:
+    """(id, n, key, at): the shingles of each text that come first when all are ordered from rare to frequent.
+
+    Two texts with a similarity of ``least`` share one of these, whatever the
+    order is, as the other shingles alone are too few for it.
+    """
+    known = texts.sparkSession.sparkContext.broadcast(frequent_shingles(texts))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, counts = known.value
+        for batch in batches:
+            ids, sizes, keys = [], [], []
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found = shingles(text.as_py())
+                often = np.zeros(len(found), np.int64)
+                if len(frequent):
+                    at = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
+                    often = np.where(frequent[at] == found, counts[at], 0)
+                needed = int(np.ceil(least * len(found) - 1e-6))
+                ids.append(doc)
+                sizes.append(len(found))
+                keys.append(found[np.lexsort((found, often))[:len(found) - needed + 1]].view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                names=["id", "n", "keys"])
+
+    return texts.mapInArrow(pick, "id long, n long, keys array<long>").select("id", "n", F.posexplode("keys").alias("at", "key"))
+
+
+def join_classes(texts: DataFrame, sketches: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """``classes`` (id, component) after all links between different classes of ``texts``.
+
+    Texts meet in the buckets of their rarest shingles. In each round some
+    members of a bucket are its centres and meet all members of other classes,
+    unless the place of the shared shingle rules the similarity out. Then they
+    leave. A bucket is done when one class is left in it or all have been
+    centres; small ones are after one round.
+    """
+    rows = shared_keys(rarest_shingles(texts, least))
+    largest = rows.agg(F.max("held")).first()[0] or 0
+    met, centres = 0, FIRST_CENTRES
+    turn = hash_fraction(F.col("key"), F.col("id")) * F.col("held")
+    while met < largest:
+        rows = materialise(with_class(rows.drop("class").where(turn >= met), classes), "near_dedup")
+        to = rows.where(turn < centres).select("key", *[F.col(c).alias(f"to_{c}") for c in ("id", "n", "at", "class")])
+        rest = F.least(F.col("n") - F.col("at"), F.col("to_n") - F.col("to_at"))
+        pairs = rows.join(to, "key").where((F.col("class") != F.col("to_class"))
+                                           & (F.least("n", "to_n") >= least * F.greatest("n", "to_n"))
+                                           & (rest * (1 + least) >= least * (F.col("n") + F.col("to_n")) - 1e-6))
+        found = pairs.select(F.least("id", "to_id").alias("a"), F.greatest("id", "to_id").alias("b")).distinct()
+        links = materialise(similar(worth_aligning(found, sketches), texts, least), "near_dedup")
+        if not links.isEmpty():
+            classes = components(links.union(classes.select("id", "component")))
+        met, centres = centres, centres * MORE_CENTRES
+    return classes
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8) -> DataFrame:
@@ -166,24 +293,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     worded = sketched.where("n > 0")
     first = materialise(worded.groupBy("exact").agg(
         F.min(F.struct("id", "n", "entries")).alias("r"), F.count("*").alias("copies")).select("exact", "copies", "r.*"), "near_dedup")
-    pairs = materialise(candidates(first.dropDuplicates(["id"]), least), "near_dedup")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    near = possibly_in(texts, "id", needed).where("_marked").select("id", "text")
-    held = materialise(near.join(needed, "id", "left_semi").dropDuplicates(["id"]), "near_dedup")
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = [similarity(shingles(a.as_py()), shingles(b.as_py()), least) >= least
-                      for a, b in zip(batch.column(2), batch.column(3))]
-            yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
-
-    both = (pairs.join(held.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(held.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b"))
-    links = both.mapInArrow(align, "a long, b long")
+    sketches = first.dropDuplicates(["id"]).select("id", "n", "entries")
+    rows = buckets(sketches)
+    pairs = worth_aligning(centre_pairs(rows, least), sketches)
+    near = texts_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     copies = worded.join(first.where("copies > 1").select("exact", F.col("id").alias("first")), "exact").select(
         F.col("first").alias("a"), F.col("id").alias("b"))
-    classes = components(links.union(copies))
+    classes = components(similar(pairs, near, least).union(copies))
+    open_ids = materialise(with_class(rows, classes).groupBy("id").count().where("count > 1").select("id"), "near_dedup")
+    classes = join_classes(texts_of(texts, open_ids), sketches, classes, least)
     ids = sketched.select("id").distinct()
     class_id = F.coalesce("component", "id")
     return ids.join(classes, "id", "left").select("id", class_id.alias("class_id"), (class_id == F.col("id")).alias("kept"))

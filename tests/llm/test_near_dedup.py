@@ -87,6 +87,28 @@ def test_copies_that_resemble_only_their_source(spark):
     assert {r.class_id for r in classes} == {0}
 
 
+def test_successive_versions_are_one_class(spark):
+    draw, words, rows = random.Random(11), prose(300, 5), []
+    for i in range(400):
+        rows.append((i, " ".join(words)))
+        for at in draw.sample(range(300), 4):
+            words[at] = f"v{i}at{at}"
+    sets = [nd.shingles(t) for _, t in rows]
+    assert min(nd.similarity(a, b, 0.8) for a, b in zip(sets, sets[1:])) >= 0.8
+    assert {r.class_id for r in nd.near_duplicates(documents(spark, rows)).collect()} == {0}
+
+
+def test_near_copies_among_letters_of_one_template(spark):
+    template, rows = prose(240, 6), []
+    for i in range(150):
+        letter = template[:120] + prose(60, 1000 + i) + template[120:]
+        rows += [" ".join(letter), " ".join(edited(letter, 0.015, i))]
+    rows = list(enumerate(rows))
+    got = {r.id: r.class_id for r in nd.near_duplicates(documents(spark, rows)).collect()}
+    assert got == expected_classes(rows)
+    assert len(set(got.values())) == 150
+
+
 def test_alignment_respects_order():
     a = nd.shingles(" ".join(prose(400, 1)))
     assert nd.similarity(a, a, 0.8) == 1.0
