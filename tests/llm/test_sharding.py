@@ -23,6 +23,20 @@ def test_even_counts_gapless_slots_and_few_cuts(spark):
     assert sum(len(g) == 1 for g in group.values()) >= 80
 
 
+def test_groups_that_fit_are_whole_and_larger_ones_fill_shards(spark):
+    sizes = {1: 5300, 2: 900, 3: 700, 4: 400} | {g: 3 for g in range(10, 210)}
+    links = [g for g, size in sizes.items() for _ in range(size)]
+    links += [None] * (16_000 - len(links))
+    docs = spark.createDataFrame(list(enumerate(links)), "id long, link long")
+    rows = sharding.balanced_shards(docs, shards=16).collect()
+    check(rows, 16_000, 16)
+    held = defaultdict(set)
+    for r in rows:
+        held[links[r.id]].add(r.shard)
+    assert len(held[1]) == 6
+    assert all(len(held[g]) == 1 for g in sizes if g != 1)
+
+
 def test_small_repeated_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, 5), (1, 5), (2, None), (3, 7)], "id long, link long")
     check(sharding.balanced_shards(docs, shards=3).collect(), 4, 3)
