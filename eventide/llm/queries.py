@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import bpe, chat_format, embedding_dedup, line_dedup, lm_scoring, mixing, near_dedup, pii, quality_rules, sharding
+from eventide.llm import (
+    bpe, centroid_clusters, chat_format, embedding_dedup, line_dedup, lm_scoring, mixing, near_dedup, pii, quality_rules, sharding,
+)
 from eventide.llm.shared import materialise, words
 from eventide.session import prepare
 
@@ -86,6 +88,20 @@ def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return embedding_dedup.near_vectors(table(spark, sf_dir, "embeddings")).withColumnRenamed("id", "vec_id")
 
 
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding of 64 components with its cluster, distances and a digest of the centroid."""
+    embeddings = table(spark, sf_dir, "embeddings")
+    vectors = centroid_clusters.integer_vectors(embeddings, "vec_id", F.col("embedding"), 64)
+    found, centroids = centroid_clusters.cluster(vectors)
+    digests = spark.createDataFrame([(i, ",".join(map(str, c))) for i, c in enumerate(centroids.tolist())], "cluster int, components string")
+    sums = found.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("sum")).join(digests, "cluster")
+    total = sums.agg(F.sum("sum").cast("long")).scalar()
+    facts = sums.select("cluster", F.col("sum").cast("long").alias("cluster_inertia"), total.alias("inertia"),
+                        F.sha2("components", 256).alias("centroid_sha256"))
+    return found.withColumnRenamed("id", "vec_id").join(F.broadcast(facts), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts of personal data in every document, its spans, and a digest of the pattern spans."""
     found = pii.personal_spans(table(spark, sf_dir, "documents"))
