@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import (
-    bpe, centroid_clusters, chat_format, embedding_dedup, line_dedup, lm_scoring, mixing, near_dedup, pii, quality_rules, sharding,
+    bpe, centroid_clusters, chat_format, collocations, embedding_dedup, line_dedup, lm_scoring, mixing, near_dedup, pii,
+    quality_rules, sharding,
 )
 from eventide.llm.shared import materialise, words
 from eventide.session import prepare
@@ -88,6 +89,11 @@ def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return embedding_dedup.near_vectors(table(spark, sf_dir, "embeddings")).withColumnRenamed("id", "vec_id")
 
 
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, sf_dir, "documents"))
+
+
 def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every embedding of 64 components with its cluster, distances and a digest of the centroid."""
     embeddings = table(spark, sf_dir, "embeddings")
