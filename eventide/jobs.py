@@ -374,7 +374,7 @@ def resume_interrupted_load(spark: SparkSession, tables_dir: str, parts: int = 4
     for stop in (stopped_after, None):
         part = F.ntile(parts).over(Window.orderBy("file_key")).cast("string")
         objects = pending_objects(i.landed_lines, i.loaded_files, raw).select(
-            "file_key", "event_count", ts_literal(Params().as_of).alias("loaded_at"), part.alias("step"))
+            "file_key", "event_count", "landed_at", ts_literal(Params().as_of).alias("loaded_at"), part.alias("step"))
         load_in_steps(spark, i.landed_lines, objects, raw, root, stop_after=stop)
     return raw.current()
 
@@ -383,7 +383,7 @@ def _objects_by_load(i: Inputs, as_of: dt.datetime) -> DataFrame:
     """Every landed object with its load time and its load's date; those never loaded come last, at ``as_of``."""
     recorded = i.loaded_files.select("file_key", "loaded_at")
     return landing.landed_objects(i.landed_lines).join(recorded, "file_key", "left").select(
-        "file_key", "event_count", F.coalesce("loaded_at", ts_literal(as_of)).alias("loaded_at"),
+        "file_key", "event_count", "landed_at", F.coalesce("loaded_at", ts_literal(as_of)).alias("loaded_at"),
         F.coalesce(F.to_date("loaded_at").cast("string"), F.lit("pending")).alias("step"))
 
 

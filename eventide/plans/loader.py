@@ -29,6 +29,7 @@ RAW_LOG_SCHEMA = T.StructType([
     T.StructField("line_no", T.IntegerType()),
     T.StructField("kind", T.StringType()),
     T.StructField("events_loaded", T.LongType()),
+    T.StructField("landed_at", T.TimestampType()),
 ])
 
 BASE_BATCH = "0" * 20
@@ -71,7 +72,8 @@ class RawTable:
         """Start the table from an existing raw table (one row per event id)."""
         rows = raw.select(
             "event_id", "payload", "ingested_file", "loaded_at",
-            F.lit(0).cast("int").alias("line_no"), F.lit("event").alias("kind"), F.lit(None).cast("bigint").alias("events_loaded"))
+            F.lit(0).cast("int").alias("line_no"), F.lit("event").alias("kind"), F.lit(None).cast("bigint").alias("events_loaded"),
+            F.lit(None).cast("timestamp").alias("landed_at"))
         self.log.append(rows, BASE_BATCH)
 
     def audit(self, batch: str) -> DataFrame:
@@ -95,8 +97,8 @@ def pending_objects(lines: DataFrame, base_loaded: DataFrame, raw: RawTable) ->
 
 
 def log_rows(lines: DataFrame, objects: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Raw log rows of ``objects`` (``file_key, event_count, loaded_at``): one
-    for each event, and one for each object with the number of its events.
+    """Raw log rows of ``objects`` (``file_key, event_count, landed_at, loaded_at``):
+    one for each event, and one for each object with the number of its events.
 
     A line that is not a JSON object fails the write, naming the object and
     line, and so does an event without id. ``carry`` names further columns of
@@ -111,11 +113,12 @@ def log_rows(lines: DataFrame, objects: DataFrame, carry: tuple[str, ...] = ())
     return events.select(
         F.when(event_id.isNull(), no_id).otherwise(event_id).alias("event_id"),
         F.col("event").alias("payload"), F.col("file_key").alias("ingested_file"), "loaded_at", "line_no",
-        F.lit("event").alias("kind"), F.lit(None).cast("bigint").alias("events_loaded"), *carry,
+        F.lit("event").alias("kind"), F.lit(None).cast("bigint").alias("events_loaded"),
+        F.lit(None).cast("timestamp").alias("landed_at"), *carry,
     ).unionByName(objects.select(
         none.alias("event_id"), none.alias("payload"), F.col("file_key").alias("ingested_file"), "loaded_at",
         F.lit(0).alias("line_no"), F.lit("object").alias("kind"),
-        F.col("event_count").cast("bigint").alias("events_loaded"), *carry))
+        F.col("event_count").cast("bigint").alias("events_loaded"), "landed_at", *carry))
 
 
 def load_landing(lines: DataFrame, base_loaded: DataFrame, raw: RawTable, as_of: dt.datetime) -> str:
@@ -131,7 +134,7 @@ def load_landing(lines: DataFrame, base_loaded: DataFrame, raw: RawTable, as_of:
 
 def load_in_steps(spark: SparkSession, lines: DataFrame, objects: DataFrame, raw: RawTable, work: str,
                   after_step: Callable[[str, dt.datetime], None] | None = None, stop_after: int | None = None) -> None:
-    """Load ``objects`` (``file_key, event_count, loaded_at, step``) step by
+    """Load ``objects`` (``file_key, event_count, landed_at, loaded_at, step``) step by
     step, one commit each, in the order of the ``step`` text.
 
     The lines are parsed and split by step once, under ``work``; each step then

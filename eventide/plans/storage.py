@@ -26,9 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Ends the folder name of a batch that holds the whole table up to its label.
-COMPACTED = "-whole"
-
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("version", T.StringType()),
@@ -138,14 +135,15 @@ def _label(folder: str) -> str:
 class ChangeLog:
     """A keyed table kept as appended batches under ``root/batch=<label>.<write>``.
 
-    ``order`` names the columns that rank rows of one key inside a batch;
-    later batches win over earlier ones. Labels must sort in write order.
+    ``key`` is a column or a list of columns. ``order`` names the columns that
+    rank rows of one key inside a batch; later batches win over earlier ones.
+    Labels must sort in write order.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, order: list[str], schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, key: str | list[str], order: list[str], schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.key = key
+        self.key = [key] if isinstance(key, str) else key
         self.order = order
         self.schema = schema
 
@@ -157,44 +155,55 @@ class ChangeLog:
     def batches(self) -> list[str]:
         """The folders of the committed batches, without those that a compaction replaced."""
         folders = complete_folders(self.spark, f"{self.root}/batch=*")
-        compacted = [f for f in folders if f.endswith(COMPACTED)]
-        if not compacted:
+        lists = complete_folders(self.spark, f"{self.root}/_replaced/*")
+        if not lists:
             return folders
-        newest = max(compacted)
-        return [newest] + [f for f in folders if _label(f) > _label(newest)]
+        replaced = {row.value for row in self.spark.read.text(lists).collect()}
+        return [f for f in folders if f.rsplit("/", 1)[1] not in replaced]
 
     def rows(self, since: str = "") -> DataFrame:
-        """Every logged row with its ``batch`` label, from the label ``since`` on."""
-        schema = T.StructType(self.schema.fields + [T.StructField("batch", T.StringType())])
+        """Every logged row with its ``batch`` label, from the label ``since`` on.
+
+        A compacted batch keeps the label under which each of its rows was written.
+        """
+        stored = T.StructType([*self.schema.fields, T.StructField("written_in", T.StringType()), T.StructField("batch", T.StringType())])
         folders = [f for f in self.batches() if _label(f) >= since]
         if not folders:
-            return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders)
-        return rows.withColumn("batch", F.substring_index("batch", ".", 1))
+            return self.spark.createDataFrame([], stored).drop("written_in")
+        rows = self.spark.read.schema(stored).option("basePath", self.root).parquet(*folders)
+        rows = rows.withColumn("batch", F.coalesce("written_in", F.substring_index("batch", ".", 1))).drop("written_in")
+        return rows.where(F.col("batch") >= since) if since else rows
 
     def compact(self, keep=None) -> None:
         """Replace all batches by one with the latest row per key.
 
-        ``keep`` is a condition for keyless rows to carry over. Readers switch
-        when the new batch is complete; the old folders stay, unread.
+        ``keep`` is a condition for keyless rows to carry over. The replaced
+        batches are listed by name once the new one is complete. Readers then
+        switch to it, and batches written meanwhile or later stay. Until then
+        the new rows repeat old ones, which changes nothing. The old folders stay, unread.
         """
-        label = max(map(_label, self.batches()))
-        rows = self.current()
+        replaced = self.batches()
+        rows = self.rows()
+        whole = self.resolve(rows, "batch")
         if keep is not None:
-            rows = rows.unionByName(self.rows().where(keep).drop("batch"))
-        rows.select(*self.schema.fieldNames()).write.parquet(f"{self.root}/batch={label}.{uuid.uuid4().hex}{COMPACTED}")
+            whole = whole.unionByName(rows.where(keep))
+        label = max(map(_label, replaced))
+        whole.select(*self.schema.fieldNames(), F.col("batch").alias("written_in")).write.parquet(
+            f"{self.root}/batch={label}.{uuid.uuid4().hex}")
+        names = [(folder.rsplit("/", 1)[1],) for folder in replaced]
+        self.spark.createDataFrame(names, "value string").coalesce(1).write.text(f"{self.root}/_replaced/{uuid.uuid4().hex}")
 
     def current(self) -> DataFrame:
         """The latest row per key (NULL keys are not part of the table)."""
         return self.resolve(self.rows())
 
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        """The latest of the given logged rows per key."""
-        values = [c for c in self.schema.fieldNames() if c != self.key]
+    def resolve(self, rows: DataFrame, *carry: str) -> DataFrame:
+        """The latest of the given logged rows per key; ``carry`` names further columns to keep."""
+        values = [c for c in self.schema.fieldNames() if c not in self.key] + list(carry)
         rank = F.struct(F.col("batch"), *[F.col(c) for c in self.order])
         return (
-            rows.where(F.col(self.key).isNotNull())
-            .groupBy(self.key)
+            rows.dropna(subset=self.key)
+            .groupBy(*self.key)
             .agg(F.max_by(F.struct(*values), rank).alias("_v"))
-            .select(self.key, *[F.col(f"_v.{c}").alias(c) for c in values])
+            .select(*self.key, *[F.col(f"_v.{c}").alias(c) for c in values])
         )

@@ -104,8 +104,8 @@ def write_ndjson_objects(lines: DataFrame, root: str) -> None:
     each at ``<root>/<file_key>`` with its lines in ``line_no`` order.
 
     Spark writes the files under a hidden folder; each is then renamed to its
-    key, so an object appears whole or not at all. A key that is already there
-    holds the same lines from an earlier attempt, and stays.
+    key, so an object appears whole or not at all. An object of the same key is
+    replaced.
     """
     spark = lines.sparkSession
     attempt = f"{root.rstrip('/')}/_written/{uuid.uuid4().hex}"
@@ -115,16 +115,18 @@ def write_ndjson_objects(lines: DataFrame, root: str) -> None:
         lines.repartition("file_key").sortWithinPartitions("file_key", "line_no")
         .select("file_key", "line").write.partitionBy("file_key").text(attempt)
     )
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    fs = path(attempt).getFileSystem(spark._jsc.hadoopConfiguration())
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    path = hadoop.Path
+    fs = path(attempt).getFileSystem(conf)
+    files = hadoop.FileContext.getFileContext(fs.makeQualified(path(attempt)).toUri(), conf)
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
     # One rename an object: an ingest run lands at most one object a poll.
     for written in fs.globStatus(path(f"{attempt}/file_key=*/part-*")):
         source = written.getPath()
         target = path(f"{root.rstrip('/')}/{unquote(source.getParent().getName().split('=', 1)[1])}")
-        if not fs.exists(target):
-            fs.mkdirs(target.getParent())
-            if not fs.rename(source, target):
-                raise OSError(f"cannot move {source} to {target}")
+        fs.mkdirs(target.getParent())
+        files.rename(fs.makeQualified(source), fs.makeQualified(target), overwrite)
 
 
 def read_ndjson_objects(spark: SparkSession, root: str) -> DataFrame:

@@ -120,6 +120,24 @@ def test_compaction_keeps_the_table_and_the_checkpoint(spark, upserted, scratch)
     assert {r.event_id for r in raw.current().collect()} == {r[0] for r in upserted}
 
 
+def test_stream_reads_an_object_once_also_after_compaction(spark, scratch):
+    key = "source=github/org=a/year=2026/month=01/day=01/hour=0{0}/events-latest-{0}-oldest-{0}.ndjson"
+
+    def land(number, text, hour):
+        row = (key.format(number), 1, f'{{"id": "{text}"}}', dt.datetime(2026, 1, 1, hour))
+        spark.createDataFrame([row], LANDED_LINES).write.mode("append").parquet(f"{scratch}/lines")
+        stream_load(spark, file_stream(spark, f"{scratch}/lines", LANDED_LINES), nothing, raw, f"{scratch}/progress")
+        return sorted(r.event_id for r in raw.current().collect())
+
+    nothing = spark.createDataFrame([], "file_key string, loaded_at timestamp")
+    raw = stream_raw_table(spark, f"{scratch}/raw")
+    assert land(1, "1", 1) == ["1"]
+    assert land(2, "2", 2) == ["1", "2"]
+    raw.compact()
+    assert land(3, "3", 3) == ["1", "2", "3"]
+    assert land(1, "rewritten", 4) == ["1", "2", "3"]
+
+
 def test_ingest_cursor_moves_and_stays(spark, scratch):
     i = Inputs.from_folder(spark, tables_dir(SMALL))
     store = TableStore(spark, scratch)
@@ -234,7 +252,7 @@ def test_ndjson_round_trip_keeps_lines(spark):
     rows_in = [(key, 1, '{"id":"2"}\r', None), (key, 2, "  ", None), (key, 3, '{"id":"1"}', None)]
     lines = spark.createDataFrame(rows_in, LANDED_LINES)
     root = new_run_dir(spark, "ndjson-test")
-    write_ndjson_objects(lines, root)
+    write_ndjson_objects(lines.withColumn("line", F.lit("from an earlier attempt")), root)
     write_ndjson_objects(lines, root)
     assert spark.read.text(f"{root}/{key}", wholetext=True).first().value == '{"id":"2"}\r\n  \n{"id":"1"}\n'
     back = read_ndjson_objects(spark, root).orderBy("line_no").collect()

@@ -28,3 +28,18 @@ def test_change_log_latest_wins_and_replay_is_harmless(spark):
     log.append(spark.createDataFrame([("b", 6, 0), (None, 9, 0)], SCHEMA), "0002")
     log.append(first, "0001")
     assert sorted(tuple(r) for r in log.current().collect()) == [("a", 2, 1), ("b", 6, 0)]
+
+
+def test_compaction_loses_no_batch_written_later(spark):
+    """Streams give all batches one label, and a slow load may commit an old label after the compaction."""
+    log = ChangeLog(spark, new_run_dir(spark, "log-test"), "k", ["o"], SCHEMA)
+    log.append(spark.createDataFrame([("a", 1, 0), ("b", 1, 0)], SCHEMA), "0001")
+    log.append(spark.createDataFrame([("a", 3, 0), ("c", 3, 0)], SCHEMA), "0003")
+    log.compact()
+    assert len(log.batches()) == 1
+    log.append(spark.createDataFrame([("d", 3, 0), ("c", 4, 1)], SCHEMA), "0003")
+    log.append(spark.createDataFrame([("a", 2, 0), ("b", 2, 0)], SCHEMA), "0002")
+    want = [("a", 3, 0), ("b", 2, 0), ("c", 4, 1), ("d", 3, 0)]
+    assert sorted(tuple(r) for r in log.current().collect()) == want
+    log.compact()
+    assert sorted(tuple(r) for r in log.rows().drop("batch").collect()) == want
