@@ -41,6 +41,14 @@ def org_of_key(key: Column) -> Column:
     return F.nullif(F.regexp_extract(key, r"(?:^|/)org=([^/]*)/", 1), F.lit(""))
 
 
+def hour_of_key(key: Column) -> Column:
+    """The UTC hour that the ``year=/month=/day=/hour=`` segments of an object key name, NULL without them."""
+    parts = r"(?:^|/)year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/hour=([0-9]{2})/"
+    text = F.concat(F.regexp_extract(key, parts, 1), *[
+        F.concat(F.lit(sep), F.regexp_extract(key, parts, i)) for i, sep in ((2, "-"), (3, "-"), (4, " "))], F.lit("Z"))
+    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HHX"))
+
+
 def object_key(org: Column, landed: Column, latest_id: Column, oldest_id: Column) -> Column:
     """Landing key of one object: source, organisation, UTC hour and id range."""
     return F.concat(

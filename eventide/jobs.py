@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from eventide.config import DEFAULT_WEIGHTS, Params, rules_from_weights
 from eventide.functions.ids import id_number
 from eventide.operators import audiences as aud
-from eventide.operators import activity, landing_checks, propensity, quality, targeting
+from eventide.operators import activity, landing_checks, periods, propensity, quality, targeting, totals
 from eventide.operators import audience_history as audience_history_op
 from eventide.operators import reports
 from eventide.operators.events import enrich_events, flatten_payload, stage_events, ts_literal
@@ -32,9 +32,11 @@ from eventide.plans.build import (
     incremental_build,
 )
 from eventide.operators import feed as feed_ops
+from eventide.plans.erasure import erase_opted_out_users as erase_users
 from eventide.plans.ingest import LandingZone, ingest_polls, land_new_events
 from eventide.plans.loader import BASE_BATCH, RawTable, load_in_steps, load_landing, pending_objects
 from eventide.plans.model import EventModel
+from eventide.plans.replay import replay_window
 from eventide.plans.storage import TableStore
 from eventide.session import new_run_dir, shared_dir
 from eventide.sources import landing
@@ -52,6 +54,7 @@ from eventide.streaming.model_stream import (
     stream_user_totals,
     user_totals_log,
 )
+from eventide.streaming.session_stream import current_sessions, sessions_log, stream_user_sessions
 
 
 def _model(spark: SparkSession, tables_dir: str, params: Params = Params(),
@@ -279,6 +282,21 @@ def repo_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.repo_name_history(_model(spark, tables_dir).enriched)
 
 
+def repo_name_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return periods.repo_name_periods(_model(spark, tables_dir).enriched)
+
+
+def engagement_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return totals.engagement_totals(_model(spark, tables_dir).enriched)
+
+
+def campaign_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the daily user summaries, then answer every period from them alone."""
+    store = TableStore(spark, f"{new_run_dir(spark, 'reach')}/tables")
+    return totals.campaign_reach(store.publish(
+        "daily_user_sketches", totals.daily_user_sketches(_model(spark, tables_dir).enriched)).read(spark))
+
+
 def user_engagement_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _marts_model(spark, tables_dir)
     return activity.user_engagement_profile(m.dim_users, m.fact, m.window_activity,
@@ -455,6 +473,33 @@ def _backfill(spark: SparkSession, tables_dir: str, margin: dt.timedelta | None)
     return logs.enriched.current()
 
 
+REPLAY_FROM = dt.datetime(2026, 9, 14, tzinfo=dt.timezone.utc)
+REPLAY_TO = dt.datetime(2026, 9, 21, tzinfo=dt.timezone.utc)
+REPLAY_AT = dt.datetime(2026, 11, 3, 6, 0, 0, tzinfo=dt.timezone.utc)
+
+
+def replay_landing_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load a week of landed objects again, rebuild the models, and read the staging table."""
+    i = Inputs.from_folder(spark, tables_dir)
+    params = Params()
+    root = new_run_dir(spark, "replay")
+    raw = RawTable(spark, f"{root}/raw")
+    raw.seed(EventModel.from_inputs(i, params).raw)
+    logs = ModelLogs(spark, f"{root}/model")
+    logs.merge(raw.current(), BASE_BATCH, params)
+    built = replay_window(spark, TableStore(spark, f"{root}/tables"), i.landed_lines, raw, logs, i.suppressed_users,
+                          REPLAY_FROM, REPLAY_TO, REPLAY_AT, params)
+    return built.tables["stg_raw_events"]
+
+
+def erase_opted_out_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase the users who opted out everywhere, and read the landing zone that remains."""
+    i = Inputs.from_folder(spark, tables_dir)
+    store = TableStore(spark, f"{new_run_dir(spark, 'erase')}/tables")
+    landed = erase_users(spark, store, i.landed_lines, i.loaded_files, i.suppressed_users)
+    return landed.select("file_key", "line_no", "line")
+
+
 def daily_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the loads; each run also revisits the days of the backfill margin."""
     return _backfill(spark, tables_dir, dt.timedelta(days=Params().incremental_backfill_days))
@@ -604,6 +649,16 @@ def stream_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log.current()
 
 
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs.from_folder(spark, tables_dir)
+    root = new_run_dir(spark, "stream-sessions")
+    path = _published_enriched(spark, i, root)
+    source = file_stream(spark, path, spark.read.parquet(path).schema, files_per_batch=1)
+    log = sessions_log(spark, f"{root}/sessions")
+    stream_user_sessions(source, log, f"{root}/checkpoint")
+    return current_sessions(log)
+
+
 def hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = Inputs.from_folder(spark, tables_dir)
     root = new_run_dir(spark, "stream-hourly")

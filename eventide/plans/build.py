@@ -158,6 +158,12 @@ def incremental_build(spark: SparkSession, store: TableStore, raw: RawTable, sup
     marts and audiences from the merged tables."""
     cutoff = window_cutoff(logs.enriched.rows(), params.incremental_backfill_days)
     logs.merge(raw.changed_since(cutoff), new_version(), params)
+    return publish_merged(spark, store, raw, suppressed_users, logs, params, block_on_errors)
+
+
+def publish_merged(spark: SparkSession, store: TableStore, raw: RawTable, suppressed_users: DataFrame,
+                   logs: ModelLogs, params: Params = Params(), block_on_errors: bool = False) -> Build:
+    """Publish the merged staging and enriched tables, and the marts and audiences rebuilt from them."""
     tables = {name: store.publish(name, table).read(spark) for name, table in (
         ("stg_raw_events", logs.stg.current()), ("int_events_enriched", logs.enriched.current()))}
     return build_marts(spark, store, raw.current(), tables["stg_raw_events"], tables["int_events_enriched"],

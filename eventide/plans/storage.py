@@ -18,6 +18,7 @@ that a plan still reads deletes its input. So nothing here is overwritten:
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import uuid
 from dataclasses import dataclass
@@ -30,7 +31,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("version", T.StringType()),
     T.StructField("path", T.StringType()),
-    T.StructField("columns", T.StringType()),
+    T.StructField("schema", T.StringType()),
     T.StructField("published_at", T.TimestampType()),
 ])
 
@@ -62,10 +63,15 @@ class StagedTable:
     name: str
     version: str
     path: str
-    columns: tuple[str, ...]
+    schema: T.StructType
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).select(*self.columns)
+        return _read(spark, self.path, self.schema)
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored table with its columns in order; an empty partitioned one has no file to take them from."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 class TableStore:
@@ -84,12 +90,12 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return StagedTable(name, version, path, tuple(df.columns))
+        return StagedTable(name, version, path, df.schema)
 
     def commit(self, staged: list[StagedTable]) -> None:
         """Publish staged versions together: one manifest append."""
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [(t.name, t.version, t.path, ",".join(t.columns), now) for t in staged]
+        rows = [(t.name, t.version, t.path, t.schema.json(), now) for t in staged]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.manifest_path)
 
@@ -118,7 +124,7 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """The newest published version of ``name``, columns in published order."""
         latest = self._latest(name)
-        return self.spark.read.parquet(latest["path"]).select(*latest["columns"].split(","))
+        return _read(self.spark, latest["path"], T.StructType.fromJson(json.loads(latest["schema"])))
 
     def register(self, name: str, view: str | None = None) -> DataFrame:
         """Make the newest version of ``name`` queryable from SQL as a temporary view."""
