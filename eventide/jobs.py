@@ -33,6 +33,7 @@ from eventide.plans.build import (
 )
 from eventide.operators import feed as feed_ops
 from eventide.plans.erasure import erase_opted_out_users as erase_users
+from eventide.plans.fact_upkeep import FactUpkeep, event_writes
 from eventide.plans.ingest import LandingZone, ingest_polls, land_new_events
 from eventide.plans.loader import BASE_BATCH, RawTable, load_in_steps, load_landing, pending_objects
 from eventide.plans.model import EventModel
@@ -510,6 +511,18 @@ def daily_backfill_small(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _backfill(spark, tables_dir, None)
 
 
+def fact_changes_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catch up with all recorded loads at once, then apply the new one, and read the fact's changes by load."""
+    i = Inputs.from_folder(spark, tables_dir)
+    root = new_run_dir(spark, "upkeep")
+    event_writes(i.landed_lines, i.loaded_files).write.parquet(f"{root}/writes")
+    writes = spark.read.parquet(f"{root}/writes")
+    newest = i.loaded_files.select(F.count_distinct(F.to_date("loaded_at")) + 1).scalar()
+    upkeep = FactUpkeep(spark, f"{root}/model")
+    recorded = upkeep.apply(writes.where(F.col("run_no") < newest))
+    return recorded.unionByName(upkeep.apply(writes.where(F.col("run_no") == newest)))
+
+
 # Scoring rules for the rescoring run: push events weigh 2 instead of 3, and
 # pull-request reviews become meaningful with weight 4.
 RESCORE_WEIGHTS = {**DEFAULT_WEIGHTS, "PUSHEVENT": 2, "PULLREQUESTREVIEWEVENT": 4}

@@ -146,13 +146,15 @@ def flatten_payload(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_events(raw: DataFrame, extra: dict | None = None, drop_null_ids: bool = True) -> DataFrame:
+def stage_events(raw: DataFrame, extra: dict | None = None, drop_null_ids: bool = True,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
     """``stg_raw_events``: typed, normalised fields re-read from ``payload``.
 
     Rows with a NULL ``event_id`` are dropped. Logins and repository names
     lose surrounding spaces (U+0020 only) and are lower-cased; types lose
     spaces and are upper-cased. A non-numeric actor or repository id fails.
-    ``extra`` adds columns computed from the parsed event struct ``f``.
+    ``extra`` adds columns computed from the parsed event struct ``f``, and
+    ``carry`` names further input columns to keep.
     Pass ``drop_null_ids=False`` when the ids are known to be present (the
     upsert fails on a NULL id): the filter would otherwise be pushed below
     the upsert and parse every line once more.
@@ -160,7 +162,7 @@ def stage_events(raw: DataFrame, extra: dict | None = None, drop_null_ids: bool
     if drop_null_ids:
         raw = raw.where(F.col("event_id").isNotNull())
     parsed = raw.select(
-        "event_id", "payload", "ingested_file", "loaded_at",
+        "event_id", "payload", "ingested_file", "loaded_at", *carry,
         F.from_json("payload", EVENT_FIELDS).alias("f"),
     )
     cols = [
@@ -171,7 +173,7 @@ def stage_events(raw: DataFrame, extra: dict | None = None, drop_null_ids: bool
         strict_bigint(F.col("f.repo.id"), "repo.id").alias("repo_id"),
         F.lower(F.trim(F.col("f.repo.name"))).alias("repo_source"),
         F.upper(F.trim(F.col("f.type"))).alias("event_type"),
-        "payload", "ingested_file", "loaded_at",
+        "payload", "ingested_file", "loaded_at", *carry,
     ]
     for name, fn in (extra or {}).items():
         cols.append(fn(F.col("f")).alias(name))
@@ -179,7 +181,7 @@ def stage_events(raw: DataFrame, extra: dict | None = None, drop_null_ids: bool
 
 
 def enrich_events(stg: DataFrame, rules: Mapping[str, Rule] = DEFAULT_RULES,
-                  drop_null_ids: bool = True) -> DataFrame:
+                  drop_null_ids: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """``int_events_enriched``: the UTC date, meaningful flag and weight added."""
     et = F.col("event_type")
     if drop_null_ids:
@@ -190,6 +192,6 @@ def enrich_events(stg: DataFrame, rules: Mapping[str, Rule] = DEFAULT_RULES,
         "user_id", "user_login", "repo_id", "repo_source", "event_type",
         "payload", "loaded_at",
         is_meaningful(et, rules).alias("is_meaningful_action"),
-        action_weight(et, rules).alias("action_weight"),
+        action_weight(et, rules).alias("action_weight"), *carry,
     )
 

@@ -167,6 +167,10 @@ class ChangeLog:
         replaced = {row.value for row in self.spark.read.text(lists).collect()}
         return [f for f in folders if f.rsplit("/", 1)[1] not in replaced]
 
+    def labels(self) -> list[str]:
+        """The labels of the committed batches."""
+        return [_label(folder) for folder in self.batches()]
+
     def rows(self, since: str = "") -> DataFrame:
         """Every logged row with its ``batch`` label, from the label ``since`` on.
 

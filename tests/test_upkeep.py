@@ -10,7 +10,9 @@ from eventide import jobs
 from eventide.config import Params
 from eventide.operators import upkeep_sql as q
 from eventide.plans.erasure import erase_opted_out_users, opted_out_users, without_users
+from eventide.plans.fact_upkeep import FactUpkeep, event_writes
 from eventide.plans.loader import RawTable, load_landing
+from eventide.plans.model import EventModel
 from eventide.plans.storage import TableStore
 from eventide.sources.tables import Inputs, LANDED_LINES, SUPPRESSED_USERS
 from tests.compare import assert_same, duck
@@ -32,6 +34,61 @@ def test_matches_expected_sql(spark, folder, name, sql):
     assert_same(getattr(jobs, name)(spark, d), duck(d), sql, json_columns=("payload", "line"))
 
 
+def state(upkeep):
+    tables = {name: upkeep.dimension(name) for name in upkeep.dimensions} | {"fact": upkeep.fact()}
+    return {name: sorted(map(tuple, table.collect()), key=repr) for name, table in tables.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_fact_changes_add_up_to_the_fact(spark, folder):
+    d = tables_dir(folder)
+    changes = sorted(jobs.fact_changes_by_load(spark, d).collect(), key=lambda r: r.run_no)
+    fact, keys = {}, set()
+    for r in changes:
+        key, measures = tuple(r[1:5]), tuple(r[6:9])
+        assert (r.run_no, key) not in keys and r.change == ("added" if key not in fact else "changed" if measures[0] else "removed")
+        assert fact.get(key) != measures
+        keys.add((r.run_no, key))
+        fact[key] = measures
+        if r.change == "removed":
+            assert measures == (None, None, None)
+            del fact[key]
+    assert fact == {tuple(r[:4]): tuple(r[4:7]) for r in jobs.fct_user_repo_engagement(spark, d).collect()}
+
+
+def test_loads_one_by_one_equal_full_builds(spark, scratch):
+    """An event moves to another user and loses its type; another one is written twice (rows made up for the test)."""
+    def event(i, user, kind, day, login="u", repo=1):
+        return (f'{{"id": "{i}", "actor": {{"id": {user}, "login": "{login}"}}, "type": {kind}, '
+                f'"repo": {{"id": {repo}, "name": "r{repo}"}}, "created_at": "2026-01-0{day}T00:00:00Z"}}')
+
+    push = '"PushEvent"'
+    loads = [[event(1, 7, push, 1, "b"), event(2, 7, push, 2, "a"), event(3, 8, push, 2)], [event(2, 8, push, 2), event(3, 8, push, 2)],
+             [], [event(1, "null", push, 1), event(3, 8, "null", 2, repo=2)], [event(4, 7, push, 3), event(2, 7, push, 2, "a")]]
+    lines = [(f"k{n}.ndjson", i, line, None) for n, load in enumerate(loads) for i, line in enumerate(load)]
+    lines = spark.createDataFrame(lines, LANDED_LINES)
+    loaded = spark.createDataFrame([(f"k{n}.ndjson", dt.datetime(2026, 2, n + 1)) for n in range(4)], "file_key string, loaded_at timestamp")
+    event_writes(lines, loaded).write.parquet(f"{scratch}/writes")
+    writes = spark.read.parquet(f"{scratch}/writes")
+    single, changes = FactUpkeep(spark, f"{scratch}/single"), []
+    for n in range(1, 6):
+        changes += single.apply(writes.where(F.col("run_no") == n)).collect()
+        if n != 3:
+            so_far = lines.where(F.substring("file_key", 2, 1).cast("int") < n)
+            built = EventModel(so_far, loaded, None, prefix="")
+            want = {name: getattr(built, name) for name in single.dimensions} | {"fact": built.fact.drop("transformed_at")}
+            assert state(single) == {name: sorted(map(tuple, table.collect()), key=repr) for name, table in want.items()}
+    together = FactUpkeep(spark, f"{scratch}/together")
+    append, together.parts.append = together.parts.append, None
+    with pytest.raises(TypeError):
+        together.apply(writes)
+    assert not any(state(together).values())  # a run that stopped half-way counts for nothing
+    together.parts.append = append
+    assert sorted(together.apply(writes).collect()) == sorted(changes) and state(together) == state(single)
+    assert {r.run_no for r in changes} == {1, 2, 4, 5} and {r.change for r in changes} == {"added", "changed", "removed"}
+    assert together.apply(writes.where("run_no = 5")).count() == 0
+
+
 def test_reach_is_within_five_percent(spark):
     d = tables_dir("sf0.01")
     exact = {}
