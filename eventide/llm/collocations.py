@@ -24,10 +24,10 @@ from eventide.llm.shared import materialise
 
 LONGEST = 4
 #: Bits of a map of frequent words or pairs. They bound what a task holds; in a fuller map more phrases pass on to the count.
-MAP_BITS = 1 << 27
+MAP_BITS = 1 << 26
 #: Bytes of text that a task counts at a time.
-BLOCK_BYTES = 4 << 20
-COUNTS = "lang string, phrase string, n_words int, place long, f long"
+BLOCK_BYTES = 1 << 20
+COUNTS = "lang string, phrase string, f long"
 WIDE = "decimal(38,0)"
 
 #: Small letters for A-Z, a space for each tab, and a line end for each mark that ends a piece.
@@ -62,9 +62,20 @@ def marked(bits: np.ndarray | None, places: np.ndarray) -> np.ndarray:
     return (bits[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(words.cast(pa.binary()).to_numpy(zero_copy_only=False), categorize=False)
+
+
+def places(hashes: np.ndarray, following: np.ndarray | None = None) -> np.ndarray:
+    """The place in the map of each word, or of the pair that it forms with the following one."""
+    if following is not None:
+        hashes = mixed(hashes * np.uint64(3) + following)
+    return (hashes % np.uint64(MAP_BITS)).astype(np.int64)
+
+
 def count_phrases(data: bytes, lengths: tuple[int, int], word_map: np.ndarray | None,
-                  pair_map: np.ndarray | None) -> Iterator[tuple[pa.Array, int, np.ndarray, np.ndarray]]:
-    """(phrases, number of words, places in the map, counts) for each of the lengths.
+                  pair_map: np.ndarray | None) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
+    """(number of words, phrases, counts) for each of the lengths.
 
     Phrases are told apart by the numbers of their words; hashes only serve the maps.
     """
@@ -72,13 +83,11 @@ def count_phrases(data: bytes, lengths: tuple[int, int], word_map: np.ndarray |
     tokens = pa.array(data.replace(b"\n", b" \n ").split(b" "), pa.binary()).dictionary_encode()
     words = tokens.dictionary
     spelled = words.to_numpy(zero_copy_only=False)
-    hashes = pd.util.hash_array(spelled, categorize=False)
-    word_places = (hashes % np.uint64(MAP_BITS)).astype(np.int64)
-    usable = marked(word_map, word_places) & (spelled != b"\n") & (spelled != b"")
+    hashes = word_hashes(words)
+    usable = marked(word_map, places(hashes)) & (spelled != b"\n") & (spelled != b"")
     ids = tokens.indices.to_numpy().astype(np.int64)
     ids = ids[spelled[ids] != b""]
-    pair_places = (mixed(hashes[ids[:-1]] * np.uint64(3) + hashes[ids[1:]]) % np.uint64(MAP_BITS)).astype(np.int64)
-    joined = usable[ids[:-1]] & usable[ids[1:]] & marked(pair_map, pair_places)
+    joined = usable[ids[:-1]] & usable[ids[1:]] & marked(pair_map, places(hashes[ids[:-1]], hashes[ids[1:]]))
     joined = np.append(joined, np.zeros(LONGEST, bool))
 
     start = np.flatnonzero(usable[ids])
@@ -92,8 +101,7 @@ def count_phrases(data: bytes, lengths: tuple[int, int], word_map: np.ndarray |
         if n >= lengths[0]:
             first = start[first]
             parts = [words.take(pa.array(ids[first + i])) for i in range(n)]
-            places = word_places[ids[first]] if n == 1 else pair_places[first]
-            yield pc.binary_join_element_wise(*parts, b" ").cast(pa.string()), n, places, counts
+            yield n, pc.binary_join_element_wise(*parts, b" ").cast(pa.string()), counts
 
 
 def counted(texts: DataFrame, lengths: tuple[int, int], maps: list[np.ndarray], least: int) -> DataFrame:
@@ -102,25 +110,28 @@ def counted(texts: DataFrame, lengths: tuple[int, int], maps: list[np.ndarray],
 
     def run(batches):
         for lang, data in blocks(batches):
-            for phrases, n, places, counts in count_phrases(data, lengths, word_map, pair_map):
+            for n, phrases, counts in count_phrases(data, lengths, word_map, pair_map):
                 if n == 1:
-                    phrases = pa.concat_arrays([phrases, pa.nulls(1, pa.string())])
-                    places, counts = np.append(places, 0), np.append(counts, counts.sum())
-                size = len(phrases)
+                    phrases, counts = pa.concat_arrays([phrases, pa.nulls(1, pa.string())]), np.append(counts, counts.sum())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * size, pa.string()), phrases, pa.array(np.full(size, n, np.int32)),
-                     pa.array(places), pa.array(counts)], names=["lang", "phrase", "n_words", "place", "f"])
+                    [pa.array([lang] * len(phrases), pa.string()), phrases, pa.array(counts)], names=["lang", "phrase", "f"])
 
-    counts = texts.mapInArrow(run, COUNTS).groupBy("lang", "phrase", "n_words").agg(
-        F.max("place").alias("place"), F.sum("f").alias("f"))
+    counts = texts.mapInArrow(run, COUNTS).groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
     return materialise(counts.where((F.col("f") >= least) | F.col("phrase").isNull()), "collocations")
 
 
 def map_of(phrases: DataFrame) -> np.ndarray:
-    """The map of frequent phrases: ``MAP_BITS`` bits, whatever their number."""
-    at = F.col("place") + 1
-    parts = phrases.where("phrase is not null").groupBy(F.bitmap_bucket_number(at).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    """The map of frequent words or pairs: ``MAP_BITS`` bits, whatever their number."""
+    def run(batches):
+        for batch in batches:
+            parts = pc.split_pattern(batch.column(0), " ")
+            hashes = word_hashes(parts.flatten()).reshape(batch.num_rows, -1)
+            at = places(*hashes.T) if batch.num_rows else np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(at + 1)], names=["at"])
+
+    found = phrases.where("phrase is not null").select("phrase").mapInArrow(run, "at long")
+    parts = found.groupBy(F.bitmap_bucket_number("at").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
     bits = np.zeros((MAP_BITS // 32768, 4096), np.uint8)
     for row in parts.collect():
         bits[row.part - 1] = np.frombuffer(row.bits, np.uint8)
@@ -139,7 +150,7 @@ def frequent_phrases(docs: DataFrame, lang: str, text: str, least: int) -> DataF
     maps.append(map_of(pairs))
     for more in (pairs, counted(texts, (3, LONGEST), maps, least)):
         found = found.unionByName(more)
-    return found.drop("place")
+    return found.withColumn("n_words", F.size(F.split("phrase", " ")))
 
 
 def score_cuts(phrases: DataFrame) -> DataFrame:

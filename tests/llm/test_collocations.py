@@ -70,9 +70,9 @@ def test_full_maps_change_no_count(rows):
     """Maps in which every place is taken rule nothing out."""
     data = "\n".join(r[1] or "" for r in rows).encode().translate(collocations.PLAIN)
     full = np.full(collocations.MAP_BITS // 8, 255, np.uint8)
-    plain, mapped = ([(p.to_pylist(), n, c.tolist()) for p, n, _, c in collocations.count_phrases(data, (1, 4), *maps)]
+    plain, mapped = ([(n, p.to_pylist(), c.tolist()) for n, p, c in collocations.count_phrases(data, (1, 4), *maps)]
                      for maps in ((None, None), (full, full)))
-    assert plain == mapped and [n for _, n, _ in plain] == [1, 2, 3, 4]
+    assert plain == mapped and [n for n, _, _ in plain] == [1, 2, 3, 4]
 
 
 def test_scores_stay_exact_beyond_64_bits(spark):
