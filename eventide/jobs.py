@@ -600,7 +600,7 @@ def run_feed_to_audiences(i: Inputs, root: str, params: Params = Params()) -> Da
         raw.seed(_prior_raw(i, params))
     landed = i.landed_lines.unionByName(zone.lines())
     ingest_polls(i.feed_events, landed, zone)
-    load_landing(i.landed_lines.unionByName(zone.lines()), i.loaded_files, raw, params.as_of)
+    load_landing(i.landed_lines.unionByName(zone.new_lines(raw.loaded_objects())), i.loaded_files, raw, params.as_of)
     built = full_build(spark, TableStore(spark, f"{root}/tables"), raw.current(), i.suppressed_users, params).tables
     users = built["dim_users"].select("user_id", "user_login", "first_event_ts", "last_event_ts")
     members = built["aud_high_intent_users"].select(F.lit("high_intent").alias("audience"), F.col("user_id").alias("id")).unionByName(
@@ -628,7 +628,7 @@ def stream_ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream-ingest")
     zone = LandingZone(spark, f"{root}/landing")
     polls = file_stream(spark, f"{tables_dir}/feed_events.parquet", FEED_EVENTS)
-    stream_ingest(spark, polls, i.landed_lines, zone, f"{root}/checkpoint")
+    stream_ingest(polls, i.landed_lines, zone, f"{root}/checkpoint")
     return landing.parsed_event_lines(zone.lines(), prefix="").select(
         "file_key", "line_no", F.col("fields")["id"].alias("event_id"))
 

@@ -8,6 +8,8 @@ the NDJSON files themselves, read by :func:`read_ndjson_objects`.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 import uuid
 from urllib.parse import unquote
 
@@ -129,28 +131,59 @@ def write_ndjson_objects(lines: DataFrame, root: str) -> None:
         files.rename(fs.makeQualified(source), fs.makeQualified(target), overwrite)
 
 
-def read_ndjson_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``.ndjson`` file under ``root`` as landed lines.
+def _key_below(spark: SparkSession, root: str) -> Column:
+    """The key of a file below ``root``, from the file's metadata."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.mkdirs(path)
+    below = len(fs.makeQualified(path).toUri().getPath()) + 2
+    name = F.url_decode(F.regexp_replace(F.regexp_replace("_metadata.file_path", r"\+", "%2B"), r"^[a-zA-Z0-9+.-]+:(//[^/]*)?(?=/)", ""))
+    return F.substring(name, below, 2**31 - 1).alias("file_key")
+
+
+def _literal(path: str) -> str:
+    """A path for a reader that takes patterns, with its special characters escaped."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
+def read_ndjson_objects(spark: SparkSession, root: str, keys: list[str] | None = None) -> DataFrame:
+    """The ``.ndjson`` files under ``root`` as landed lines: all, or only those with the given keys.
 
     Each file is read whole (an object holds at most a few hundred events, the
     API's page limit) and split into lines, so line numbers come from the file
     itself without a shuffle. Returns ``file_key, line_no, line, landed_at``:
     the path below ``root`` and the file's modification time.
     """
-    path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    fs.mkdirs(path)
-    below = len(fs.makeQualified(path).toUri().getPath()) + 2
-    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", f"*{NDJSON_SUFFIX}").text(root, wholetext=True)
-    name = F.url_decode(F.regexp_replace(F.regexp_replace("_metadata.file_path", r"\+", "%2B"), r"^[a-zA-Z0-9+.-]+:(//[^/]*)?(?=/)", ""))
+    key = _key_below(spark, root)
+    paths = [root] if keys is None else [_literal(f"{root}/{k}") for k in keys]
+    if not paths:
+        return spark.createDataFrame([], "file_key string, line_no int, line string, landed_at timestamp")
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", f"*{NDJSON_SUFFIX}").text(paths, wholetext=True)
     # A final newline ends the last line; it does not start an empty one.
     body = F.regexp_replace("value", r"\n\z", "")
     return files.select(
-        F.substring(name, below, 2**31 - 1).alias("file_key"), F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.posexplode(F.split(body, "\n")).alias("pos", "line"),
+        key, F.col("_metadata.file_modification_time").alias("landed_at"), F.posexplode(F.split(body, "\n")).alias("pos", "line"),
     ).select("file_key", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "landed_at")
 
 
+def list_ndjson_objects(spark: SparkSession, root: str, since: dt.date | None = None) -> DataFrame:
+    """``file_key, landed_at`` of the ``.ndjson`` files under ``root``, without opening any.
+
+    With ``since``, only the folders of that day and later ones are listed.
+    """
+    key = _key_below(spark, root)
+    folders = [root]
+    if since is not None:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/source=*/org=*/year=*/month=*/day=*")
+        found = [f.getPath().toString() for f in path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []]
+        day = lambda folder: "-".join(part.split("=", 1)[1] for part in folder.split("/")[-3:])
+        folders = [_literal(f) for f in found if day(f) >= since.isoformat()]
+    if not folders:
+        return spark.createDataFrame([], "file_key string, landed_at timestamp")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", f"*{NDJSON_SUFFIX}")
+    return files.load(folders).select(key, F.col("modificationTime").alias("landed_at"))
+
+
 def loaded_lines(lines: DataFrame, loaded_files: DataFrame) -> DataFrame:
     """Only the lines of objects listed in the loader's checkpoint: the
     landing zone as the previous loads saw it."""

@@ -5,6 +5,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventide import jobs
@@ -17,8 +18,9 @@ from eventide.plans.model import EventModel
 from eventide.plans.storage import TableStore
 from eventide.session import new_run_dir
 from eventide.sources.landing import read_ndjson_objects, write_ndjson_objects
-from eventide.sources.tables import Inputs, LANDED_LINES
+from eventide.sources.tables import FEED_EVENTS, Inputs, LANDED_LINES
 from eventide.streaming.common import file_stream
+from eventide.streaming.ingest_stream import stream_ingest
 from eventide.streaming.load_stream import stream_load, stream_raw_table
 from tests.conftest import tables_dir
 
@@ -138,6 +140,42 @@ def test_stream_reads_an_object_once_also_after_compaction(spark, scratch):
     assert land(1, "rewritten", 4) == ["1", "2", "3"]
 
 
+def test_a_load_opens_only_new_files(spark, scratch):
+    zone = LandingZone(spark, scratch)
+    key = "source=github/org=a [b]/year=2026/month=01/day={0:02}/hour=00/events-latest-{0}-oldest-{0}.ndjson"
+    landed = spark.createDataFrame([(key.format(n), 1, f'{{"id": "{n}"}}', None) for n in (8, 9, 10, 11)], LANDED_LINES)
+    write_ndjson_objects(landed, zone.objects_root)
+    loaded = spark.createDataFrame([(key.format(9),)], "file_key string")
+    assert {r.file_key for r in zone.new_lines(loaded).collect()} == {key.format(n) for n in (8, 10, 11)}
+    recent = zone.new_lines(loaded, since=dt.date(2026, 1, 9))
+    assert sorted(r.line for r in recent.collect()) == ['{"id": "10"}', '{"id": "11"}'] and len(recent.inputFiles()) == 2
+    assert zone.new_lines(landed.select("file_key")).count() == 0
+    assert zone.new_lines(loaded, since=dt.date(2027, 1, 1)).count() == 0
+
+
+def test_stream_ingest_lands_the_same_however_often_it_stops(spark, scratch):
+    """The polls arrive in five parts, each in a run of its own; one batch fails after its objects were written."""
+    i = Inputs.from_folder(spark, tables_dir(SMALL))
+    zone, source = LandingZone(spark, f"{scratch}/zone"), f"{scratch}/polls"
+    parts = i.feed_events.select("poll_id", "polled_at").distinct().withColumn(
+        "part", F.ntile(5).over(Window.orderBy("polled_at", "poll_id"))).drop("polled_at").cache()
+    run = lambda: stream_ingest(file_stream(spark, source, FEED_EVENTS), i.landed_lines, zone, f"{scratch}/progress")
+    for n in range(1, 6):
+        i.feed_events.join(parts.where(F.col("part") == n), "poll_id").drop("part").coalesce(1).write.mode("append").parquet(source)
+        if n == 3:
+            with pytest.MonkeyPatch.context() as patch:
+                def stop(*args):
+                    write_ndjson_objects(*args)
+                    raise OSError("stopped")
+                patch.setattr("eventide.streaming.ingest_stream.write_ndjson_objects", stop)
+                with pytest.raises(Exception):
+                    run()
+        run()
+    want = LandingZone(spark, f"{scratch}/at-once")
+    ingest_polls(i.feed_events, i.landed_lines, want)
+    assert rows(zone.lines(), drop=("landed_at",)) == rows(want.lines(), drop=("landed_at",))
+
+
 def test_ingest_cursor_moves_and_stays(spark, scratch):
     i = Inputs.from_folder(spark, tables_dir(SMALL))
     store = TableStore(spark, scratch)
