@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
 from eventide.config import DEFAULT_WEIGHTS, Params, rules_from_weights
 from eventide.functions.ids import id_number
+from eventide.functions.places import numbered
 from eventide.operators import audiences as aud
 from eventide.operators import activity, landing_checks, periods, propensity, quality, targeting, totals
 from eventide.operators import audience_history as audience_history_op
@@ -391,8 +392,9 @@ def resume_interrupted_load(spark: SparkSession, tables_dir: str, parts: int = 4
     raw = RawTable(spark, f"{root}/raw")
     raw.seed(_prior_raw(i, Params()))
     for stop in (stopped_after, None):
-        part = F.ntile(parts).over(Window.orderBy("file_key")).cast("string")
-        objects = pending_objects(i.landed_lines, i.loaded_files, raw).select(
+        pending = numbered(pending_objects(i.landed_lines, i.loaded_files, raw), "place", "file_key")
+        part = F.floor((F.col("place") - 1) * parts / pending.agg(F.count("*")).scalar()).cast("string")
+        objects = pending.select(
             "file_key", "event_count", "landed_at", ts_literal(Params().as_of).alias("loaded_at"), part.alias("step"))
         load_in_steps(spark, i.landed_lines, objects, raw, root, stop_after=stop)
     return raw.current()

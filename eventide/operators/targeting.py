@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.config import Params
+from eventide.functions.places import numbered
 from eventide.operators.audiences import suppress_users
 from eventide.operators.events import ts_literal
 
@@ -42,9 +43,9 @@ def recommend_repos(enriched: DataFrame, suppression: DataFrame, cutoff: dt.date
 
     Learns from events before ``cutoff``. A repository scores by the share of
     its owner in the user's events times its share of the owner's users. Each
-    user meets only the first repositories of their owners' and of the overall
-    popularity lists, as many as they know already plus ``k``, so candidates
-    grow with the events and not with users times repositories.
+    user meets only the first repositories of each of their owners' and of the
+    overall popularity list, as many as they know of that list plus ``k``, so
+    candidates grow with the events and not with users times repositories.
     """
     learned = suppress_users(enriched.where(
         F.col("user_id").isNotNull() & F.col("repo_id").isNotNull() & (F.col("event_ts") < ts_literal(cutoff))), suppression)
@@ -53,19 +54,20 @@ def recommend_repos(enriched: DataFrame, suppression: DataFrame, cutoff: dt.date
     repos = pairs.groupBy("repo_id").agg(F.count("*").alias("users"), F.max("owner").alias("owner")).withColumn(
         "owner", F.coalesce("owner", F.lit("")))
     popular = F.desc("users"), "repo_id"
-    overall = repos.select("repo_id", F.lit(None).cast("string").alias("of"), "users",
-                           F.row_number().over(Window.orderBy(*popular)).alias("place"))
+    overall = numbered(repos.select("repo_id", F.lit(None).cast("string").alias("of"), "users"), "place", *popular)
     by_owner = repos.select("repo_id", F.col("owner").alias("of"), "users",
                             F.row_number().over(Window.partitionBy("owner").orderBy(*popular)).alias("place"))
-    lists = overall.unionByName(by_owner).withColumn(
-        "share", F.col("users") / F.sum("users").over(Window.partitionBy("of"))).withColumn("of", F.coalesce("of", F.lit("*")))
+    all_users = repos.agg(F.sum("users")).scalar()
+    lists = overall.withColumn("share", F.col("users") / all_users).unionByName(by_owner.withColumn(
+        "share", F.col("users") / F.sum("users").over(Window.partitionBy("of")))).withColumn("of", F.coalesce("of", F.lit("*")))
     known = pairs.groupBy("user_id").agg(F.count("*").alias("known"), F.sum("n").alias("all_n"))
-    owners = pairs.groupBy("user_id", F.coalesce("owner", F.lit("")).alias("of")).agg(F.sum("n").alias("n"))
+    owners = pairs.groupBy("user_id", F.coalesce("owner", F.lit("")).alias("of")).agg(
+        F.sum("n").alias("n"), F.count("*").alias("known_of"))
     # The overall list weighs as one more event.
     tastes = owners.join(known, "user_id").unionByName(known.select(
-        "user_id", F.lit("*").alias("of"), F.lit(1).cast("bigint").alias("n"), "known", "all_n"))
+        "user_id", F.lit("*").alias("of"), F.lit(1).cast("bigint").alias("n"), F.col("known").alias("known_of"), "known", "all_n"))
     offers = tastes.select("user_id", "of", (F.col("n") / (F.col("all_n") + 1)).alias("weight"),
-                           F.explode(F.sequence(F.lit(1), (F.col("known") + k).cast("int"))).alias("place"))
+                           F.explode(F.sequence(F.lit(1), F.col("known_of") + k)).alias("place"))
     scored = offers.join(lists, ["of", "place"]).groupBy("user_id", "repo_id").agg(
         F.sum(F.col("weight") * F.col("share")).alias("score"), F.max("users").alias("users"))
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), F.desc("users"), "repo_id")
