@@ -97,41 +97,46 @@ class TrieEncoder:
     def _adjacent(self, left: str, right: str) -> bool:
         return self._joins_before(left, right) == NEVER
 
-    def _last(self, path: str, states: list, end: str) -> tuple:
-        """(last token, state before it) of the path, given the states of its prefixes."""
+    def _last(self, path: list[str], states: list, end: str) -> tuple:
+        """(last token, state before it) of the letters in ``path``, given the states of its prefixes."""
         shorter = states[len(path) - 1]
         if shorter is not None:  # most often the last token grows
             token = shorter[0] + path[-1] + end
             if token in self.tokens and (shorter[1] is None or self.adjacent(shorter[1][0], token)):
                 return token, shorter[1]
-        for size in range(1, min(self.longest, len(path)) + 1):
-            token = path[-size:] + end
+        tail = "".join(path[-self.longest:])
+        for size in range(1, len(tail) + 1):
+            token = tail[-size:] + end
             if token in self.tokens:
                 before = states[len(path) - size]
                 if before is None or self.adjacent(before[0], token):
                     return token, before
-        raise ValueError(f"no encoding for {path!r}")
+        raise ValueError(f"no encoding for {tail!r}")
 
     def add_words(self, words: set[str]) -> None:
-        """Encode distinct words: build their trie, then walk it depth-first."""
+        """Encode distinct words: build their trie, then walk it depth-first.
+
+        The walk keeps one list of letters and one of states, cut back to where
+        each branch leaves them, so its cost grows with the letters alone.
+        """
         root: dict = {}
         for word in words:
             node = root
             for letter in "".join(map(self.letters.__getitem__, word.encode())):
                 node = node.setdefault(letter, {})
             node[""] = word
-        stack = [(root, "", [None])]
+        path, states = [], [None]
+        stack = [(letter, below, 0) for letter, below in root.items()]
         while stack:
-            node, path, states = stack.pop()
-            for letter, below in node.items():
-                if not letter:
-                    self.words[below] = self._spell(self._last(path, states, WORD_END))
-                    continue
-                longer = path + letter
-                inner = len(below) > 1 or "" not in below
-                known = states[:len(longer)]
-                known.append(self._last(longer, known, "") if inner else None)
-                stack.append((below, longer, known))
+            letter, node, depth = stack.pop()
+            del path[depth:], states[depth + 1:]
+            if not letter:
+                self.words[node] = self._spell(self._last(path, states, WORD_END))
+                continue
+            path.append(letter)
+            inner = len(node) > 1 or "" not in node
+            states.append(self._last(path, states, "") if inner else None)
+            stack += [(following, below, depth + 1) for following, below in node.items()]
 
     def _spell(self, state: tuple | None) -> tuple[str, str]:
         """(ids, token strings) of a word, each joined by spaces."""

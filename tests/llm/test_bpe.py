@@ -37,3 +37,9 @@ def test_random_words(library):
     encoder = bpe.load_encoder(os.fspath(word_vocabulary()))
     for (ids, _), want in zip(encoder.encode(words), library.encode_batch(words, add_special_tokens=False)):
         assert ids == " ".join(map(str, want.ids))
+
+
+def test_a_very_long_word(library):
+    word = "".join(random.Random(6).choices("abcdefghijklmnopqrstuvwxyz", k=200_000))
+    (ids, _), = bpe.load_encoder(os.fspath(word_vocabulary())).encode([word])
+    assert ids == " ".join(map(str, library.encode(word, add_special_tokens=False).ids))
