@@ -238,6 +238,11 @@ def landing_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_checks.landing_lag_quantiles(Inputs.from_folder(spark, tables_dir).landed_lines)
 
 
+def trace_landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs.from_folder(spark, tables_dir)
+    return landing_checks.trace_landed_lines(i.landed_lines, i.loaded_files, Params().as_of)
+
+
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the loader and read back what it recorded with the load."""
     i = Inputs.from_folder(spark, tables_dir)

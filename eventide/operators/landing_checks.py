@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.config import DEFAULT_PREFIX
-from eventide.functions.ids import id_number
+from eventide.functions.ids import id_number, strict_bigint
 from eventide.functions.json import canonical_json, event_fields, is_json, is_object, parse_items
-from eventide.functions.text import is_ndjson_key, org_of_key, strip_line
-from eventide.operators.events import CREATED_AT_FORMAT
+from eventide.functions.text import is_ndjson_key, org_of_key, strip_line, under_prefix
+from eventide.operators.events import CREATED_AT_FORMAT, ts_literal
 from eventide.sources.landing import landed_objects, parsed_event_lines
 
 
@@ -176,3 +177,33 @@ def landing_lag_quantiles(lines: DataFrame, prefix: str = DEFAULT_PREFIX, accura
                 F.col("q")[1].cast("bigint").alias("p90"),
                 F.col("q")[2].cast("bigint").alias("p99"))
     )
+
+
+def trace_landed_lines(lines: DataFrame, loaded_files: DataFrame, as_of: dt.datetime,
+                       prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """``file_key, fate, lines``: where the lines of each landed object end up.
+
+    A line is 'ignored' (its object is not read), 'blank', 'unusable' (not a JSON
+    object with an id), 'superseded' (a later write has the same event id), kept
+    out of the engagement fact by a missing value ('no_time', 'no_user',
+    'no_repo', 'no_type'), or 'in_fact'. The first that applies counts.
+    """
+    recorded = loaded_files.where("file_key is not null").select("file_key", "loaded_at")
+    f = F.col("fields")
+    read = under_prefix(F.col("file_key"), prefix) & is_ndjson_key(F.col("file_key"))
+    usable = read & (F.col("kind") == "object") & f["id"].isNotNull()
+    written = F.struct(F.col("loaded_at").isNull(), F.coalesce("loaded_at", ts_literal(as_of)), "file_key", "line_no")
+    # Lines without a usable id need no order, and are spread by their place.
+    group = F.when(usable, f["id"]).otherwise(F.concat_ws(" ", "file_key", "line_no"))
+    rows = classify_lines(lines).join(recorded, "file_key", "left").select(
+        "file_key", "kind", "fields", read.alias("read"), usable.alias("usable"), written.alias("written"), group.alias("event"))
+    last = F.max("written").over(Window.partitionBy("usable", "event"))
+    fate = (
+        F.when(~F.col("read"), "ignored").when(F.col("kind") == "blank", "blank").when(~F.col("usable"), "unusable")
+        .when(F.col("written") < F.col("last"), "superseded")
+        .when(F.to_timestamp(f["created_at"], CREATED_AT_FORMAT).isNull(), "no_time")
+        .when(strict_bigint(f["actor"]["id"], "actor.id").isNull(), "no_user")
+        .when(strict_bigint(f["repo"]["id"], "repo.id").isNull(), "no_repo")
+        .when(f["type"].isNull(), "no_type").otherwise("in_fact")
+    )
+    return rows.withColumn("last", last).groupBy("file_key", fate.alias("fate")).agg(F.count("*").alias("lines"))

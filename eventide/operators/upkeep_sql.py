@@ -1,5 +1,5 @@
 """Expected-result SQL (DuckDB dialect) for erasure, replay, sessions, name
-periods and engagement totals; the tests compare the Spark jobs with it."""
+periods, engagement totals and the fate of landed lines; the tests compare the Spark jobs with it."""
 
 from eventide.operators.model_sql import EVENT_MODEL_CTES
 
@@ -70,3 +70,27 @@ SELECT grouping(event_date) = 1 AS all_dates, grouping(org) = 1 AS all_orgs, gro
        count(DISTINCT user_id)::BIGINT AS active_users
 FROM events GROUP BY CUBE (event_date, org, event_type)
 """
+
+# What became of each landed line: superseded ones are those that left no raw row.
+TRACE_LANDED_LINES_SQL = EVENT_MODEL_CTES + f"""
+, landed AS (
+  SELECT file_key, trim(line, {_WS}) AS text,
+         starts_with(file_key, 'source=github/') AND ends_with(file_key, '.ndjson') AS is_read
+  FROM landed_lines
+), fates AS (
+  SELECT file_key, CASE WHEN NOT is_read THEN 'ignored' WHEN text = '' THEN 'blank'
+         WHEN json_extract_string(text, '$.id') IS NULL THEN 'unusable' ELSE 'usable' END AS fate
+  FROM landed
+), kept AS (
+  SELECT ingested_file AS file_key, CASE WHEN event_ts IS NULL THEN 'no_time' WHEN user_id IS NULL THEN 'no_user'
+         WHEN repo_id IS NULL THEN 'no_repo' WHEN event_type IS NULL THEN 'no_type' ELSE 'in_fact' END AS fate
+  FROM stg
+), counted AS (
+  SELECT file_key, fate, count(*) AS lines FROM fates WHERE fate <> 'usable' GROUP BY ALL
+  UNION ALL SELECT file_key, fate, count(*) FROM kept GROUP BY ALL
+  UNION ALL SELECT f.file_key, 'superseded', count(*) - coalesce(any_value(k.lines), 0)
+  FROM fates f LEFT JOIN (SELECT file_key, count(*) AS lines FROM kept GROUP BY ALL) k USING (file_key)
+  WHERE f.fate = 'usable' GROUP BY ALL
+)
+SELECT file_key, fate, lines::BIGINT AS lines FROM counted WHERE lines > 0
+"""

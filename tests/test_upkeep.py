@@ -24,6 +24,7 @@ CASES = [
     ("user_sessions", q.USER_SESSIONS_SQL),
     ("repo_name_periods", q.REPO_NAME_PERIODS_SQL),
     ("engagement_totals", q.ENGAGEMENT_TOTALS_SQL),
+    ("trace_landed_lines", q.TRACE_LANDED_LINES_SQL),
 ]
 
 
