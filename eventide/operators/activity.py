@@ -16,8 +16,6 @@ from pyspark.sql import types as T
 
 ORG_FIELD = T.StructType([T.StructField("org", T.StructType([T.StructField("login", T.StringType())]))])
 
-# Per-stratum thresholds are broadcast while there are at most this many strata.
-
 
 def daily_active_users(enriched: DataFrame) -> DataFrame:
     """Per date: events (NULL users included), distinct users, and distinct

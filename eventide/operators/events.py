@@ -103,9 +103,9 @@ def raw_events(lines: DataFrame, loaded_files: DataFrame, as_of: dt.datetime,
 def latest_write(rows: DataFrame, key: str, order: str, values: list[str]) -> DataFrame:
     """Keep, per ``key``, the ``values`` of the row with the largest ``order``.
 
-    A hash aggregate with ``max_by``: partial aggregation runs before the
-    shuffle, so repeated copies of an id collapse map-side, and no sort is
-    needed. A NULL key raises an error.
+    Partial aggregation runs before the shuffle, so repeated copies of an id
+    collapse there. Spark sorts the rows for it, as ``max_by`` over text cannot
+    be hashed. A NULL key raises an error.
     """
     checked = rows.withColumn(
         key,
