@@ -3,8 +3,9 @@
 Vectors of one label are dealt into shards of bounded size. Each shard gets a
 hierarchical graph that links every vector to near ones in several directions;
 sparser upper layers lead a search close to its goal. Every vector is searched
-in every shard of its label. A search keeps a beam of the best vectors met; the
-beam widens until an audit against a full scan finds enough of the true links,
+in every shard of its label; the searches between two shards are one task's
+work. A search keeps a beam of the best vectors met; the beam widens until an
+audit against a full scan finds enough of the true links and nearest vectors,
 and for any vector whose beam holds nothing but links. Cosines are verified in
 double precision, and connected vectors form components.
 """
@@ -24,7 +25,9 @@ SHARD_ROWS = 4096
 LINKS = 16
 BEAM = 32
 AUDITED = 64
+#: Shares of the audited vectors' links and of their two nearest vectors that a beam must find.
 RECALL = 0.99
+NEAREST_RECALL = 0.9
 #: Float32 cosines below the limit by less than this still reach the exact check.
 MARGIN = 1e-4
 
@@ -149,11 +152,32 @@ def build_graph(vectors: np.ndarray) -> list:
     return layers
 
 
+def audited_width(index: np.ndarray, layers: list, goals: np.ndarray, limit: np.float32) -> int:
+    """The narrowest beam that finds enough of what a full scan finds for a sample of the goals.
+
+    Every sampled goal has nearest vectors, so the audit also measures something
+    between shards without a link. Goals whose beam is full of links are left
+    out, as the search widens those by itself.
+    """
+    sample = goals[np.unique(np.linspace(0, len(goals) - 1, AUDITED).astype(int))]
+    exact = sample @ index.T
+    true = (exact >= limit).sum(axis=1)
+    nearest = -np.sort(-exact, axis=1)[:, :2]
+    width = BEAM
+    while width < len(index) // 4:
+        scores, _ = beam_search(index, layers[-1][1], sample, descend(index, layers[:-1], sample), width)
+        found = (scores >= limit).sum(axis=1)
+        part = found < scores.shape[1]
+        if (found[part].sum() >= RECALL * true[part].sum()
+                and (scores[:, :2] >= nearest - 1e-5).mean() >= NEAREST_RECALL):
+            break
+        width *= 2
+    return width
+
+
 def find_links(index: np.ndarray, layers: list, goals: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """(goal, vector) pairs with a float32 cosine of nearly ``least`` or more."""
     limit = np.float32(least - MARGIN)
-    audited = np.unique(np.linspace(0, len(goals) - 1, AUDITED).astype(int))
-    true = int((goals[audited] @ index.T >= limit).sum())
     found_goal, found = [], []
 
     def search(at: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -167,23 +191,15 @@ def find_links(index: np.ndarray, layers: list, goals: np.ndarray, least: float)
         row, column = np.nonzero(linked & ~full[:, None])
         return at[row], ids[row, column], at[full]
 
-    def search_all(at: np.ndarray, width: int) -> None:
-        while len(at):
-            left = []
-            for start in range(0, len(at), 512):
-                goal, hit, full = search(at[start:start + 512], width)
-                found_goal.append(goal)
-                found.append(hit)
-                left.append(full)
-            at, width = np.concatenate(left), 2 * width
-
-    width = BEAM
-    while True:
-        search_all(audited, width)
-        if sum(map(len, found)) >= RECALL * true:
-            break
-        found_goal, found, width = [], [], 2 * width
-    search_all(np.setdiff1d(np.arange(len(goals)), audited), width)
+    at, width = np.arange(len(goals)), audited_width(index, layers, goals, limit)
+    while len(at):
+        left = []
+        for start in range(0, len(at), 512):
+            goal, hit, full = search(at[start:start + 512], width)
+            found_goal.append(goal)
+            found.append(hit)
+            left.append(full)
+        at, width = np.concatenate(left), 2 * width
     return np.concatenate(found_goal), np.concatenate(found)
 
 
@@ -209,24 +225,34 @@ def _pack(table: pa.Table) -> pa.Table:
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)  # squares of extreme components stay finite
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     held = (table["id"].to_numpy(), table["copies"].to_numpy(), vectors, build_graph(vectors.astype(np.float32)))
-    keys = [table[c].slice(0, 1) for c in ("label", "dims", "shard")]
-    return pa.table([*keys, pa.array([pickle.dumps(held)], pa.binary())], names=["label", "dims", "shard", "held"])
+    keys = ["label", "dims", "shards", "shard"]
+    return pa.table([*[table[c].slice(0, 1) for c in keys], pa.array([pickle.dumps(held)], pa.binary())], names=[*keys, "held"])
 
 
 def _compare(least: float):
     def run(table: pa.Table) -> pa.Table:
-        """(id, links, reached) of one block searched in one shard."""
-        ids_q, _, goals, _ = pickle.loads(table["goals"][0].as_py())
-        ids, copies, index, layers = pickle.loads(table["held"][0].as_py())
-        goal, hit = find_links(index.astype(np.float32), layers, goals.astype(np.float32), least)
-        true = np.concatenate([np.einsum("ij,ij->i", goals[goal[s:s + 100_000]], index[hit[s:s + 100_000]]) >= least
-                               for s in range(0, len(goal), 100_000)] or [np.zeros(0, bool)])
-        true &= ids_q[goal] != ids[hit]
-        goal, hit = goal[true], hit[true]
-        nodes = np.unique(np.concatenate([ids_q[goal], ids[hit]]))
-        reached = nodes[smallest_reached(len(nodes), np.searchsorted(nodes, ids_q[goal]), np.searchsorted(nodes, ids[hit]))]
+        """(id, links, reached) of two shards searched in each other, or of one in itself."""
+        held = [pickle.loads(x.as_py()) for x in table["held"]]
+        alone = table["low"][0] == table["high"][0]
+        if len(held) == 1 and not alone:  # the other shard got no vector
+            return pa.table({"id": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "reached": pa.array([], pa.int64())})
+        (ids, copies, vectors, graph), (other_ids, other_copies, others, other_graph) = held[0], held[-1]
+        near, near_others = vectors.astype(np.float32), others.astype(np.float32)
+        a, b = find_links(near_others, other_graph, near, least)
+        d, c = (a, b) if alone else find_links(near, graph, near_others, least)
+        # A link that either search finds counts at both ends.
+        a, b = np.divmod(np.unique(np.concatenate([a * len(others) + b, c * len(others) + d])), len(others))
+        true = np.concatenate([np.einsum("ij,ij->i", vectors[a[s:s + 100_000]], others[b[s:s + 100_000]]) >= least
+                               for s in range(0, len(a), 100_000)] or [np.zeros(0, bool)])
+        true &= ids[a] != other_ids[b]
+        a, b = a[true], b[true]
+        nodes = np.unique(np.concatenate([ids[a], other_ids[b]]))
+        one, other = np.searchsorted(nodes, ids[a]), np.searchsorted(nodes, other_ids[b])
         links = np.zeros(len(nodes), np.int64)
-        np.add.at(links, np.searchsorted(nodes, ids_q[goal]), copies[hit])
+        np.add.at(links, one, other_copies[b])
+        if not alone:  # within one shard both directions are listed
+            np.add.at(links, other, copies[a])
+        reached = nodes[smallest_reached(len(nodes), one, other)]
         return pa.table([pa.array(nodes), pa.array(links), pa.array(reached)], names=["id", "links", "reached"])
     return run
 
@@ -254,10 +280,13 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     shards = distinct.groupBy("label", "dims").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
     dealt = distinct.join(shards, ["label", "dims"]).withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards")))
     label_type = rows.schema["label"].dataType.simpleString()
-    packed = materialise(dealt.select("label", "dims", "shard", "id", "copies", "vector").groupBy("label", "dims", "shard").applyInArrow(
-        _pack, f"label {label_type}, dims int, shard long, held binary"), "vectors")
-    blocks = packed.select("label", "dims", F.col("shard").alias("block"), F.col("held").alias("goals"))
-    found = materialise(packed.join(blocks, ["label", "dims"]).groupBy("label", "dims", "shard", "block").applyInArrow(
+    # Dealing by shard must follow the join, which may have gathered whole labels.
+    packed = materialise(dealt.select("label", "dims", "shards", "shard", "id", "copies", "vector").repartition("label", "dims", "shard").groupBy(
+        "label", "dims", "shard").applyInArrow(_pack, f"label {label_type}, dims int, shards long, shard long, held binary"), "vectors")
+    # Every shard goes to each pair that it is part of, and each pair is a group of its own.
+    pairs = packed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1))).select(
+        "label", "dims", F.least("shard", "other").alias("low"), F.greatest("shard", "other").alias("high"), "held")
+    found = materialise(pairs.groupBy("label", "dims", "low", "high").applyInArrow(
         _compare(least), "id long, links long, reached long"), "vectors")
     linked = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("id").alias("a"), F.col("reached").alias("b"))).withColumnRenamed("id", "c_id")

@@ -37,7 +37,22 @@ def brute_force(rows, least=0.98):
     return {i: (links[i], low[i], low[i] == i) for i in links}
 
 
-def test_equals_brute_force(spark, monkeypatch):
+def test_shards_meet_in_graphs(spark, monkeypatch):
+    monkeypatch.setattr(ed, "SHARD_ROWS", 500)
+    vectors = clustered(1800, 16, 5, 0.05)
+    unit = vectors.astype(np.float64) / np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.98
+    low = np.arange(len(near))
+    while (new := np.where(near, low, len(near)).min(axis=1)).tolist() != low.tolist():
+        low = new
+    got = {r.id: r for r in ed.near_vectors(spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], SCHEMA)).collect()}
+    assert near.sum() > 3 * len(near)
+    assert sum(r.n_links for r in got.values()) >= 0.99 * (near.sum() - len(near))
+    assert all(got[i].n_links <= near[i].sum() - 1 for i in got)
+    assert np.mean([got[i].component_id == low[i] for i in got]) >= 0.99
+
+
+def test_equals_brute_force(spark):
     vectors = clustered(360, 12, 1)
     rows = [(i, v.tolist(), i % 3) for i, v in enumerate(vectors)]
     rows += [(1000 + i, vectors[7].tolist(), 1) for i in range(40)]
