@@ -28,12 +28,17 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 192) -> Da
     """(conv_id, window, text, n_repeated, loss) from turns (conv_id, turn, role, text).
 
     Tokens are words plus the turn's marks. Prefix sums of the turn tokens cut
-    each conversation into spans of whole turns that fit the budget beside the
-    repeated turns; a single turn above it gets a window of its own. Every
-    window starts with the conversation's first turn if its role is system,
-    then up to ``history`` tokens of the turns before the span. Those
-    ``n_repeated`` leading turns are context. ``loss`` lists the half-open code
-    point ranges of the span's assistant texts, so each is a target once.
+    each conversation into spans of whole turns: every window takes as many new
+    turns as fit the budget beside the repeated ones. It starts with the
+    conversation's first turn if its role is system, then up to ``history``
+    tokens of the turns before the span. Those ``n_repeated`` leading turns are
+    context. ``loss`` lists the half-open code point ranges of the span's
+    assistant texts, so each is a target once.
+
+    A window exceeds the budget only if a single turn does, which then stands
+    alone. A turn that leaves no room for the history goes without it. A system
+    turn above half the budget is not repeated, nor is one that does not fit
+    beside the window's first new turn.
 
     Null roles and texts count as empty. Turns lie by turn (null first), then
     role and text; repeated rows are separate turns.
@@ -51,24 +56,32 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 192) -> Da
                          F.sum(F.size(words(F.col("text"))) + MARKS).over(in_order.rowsBetween(
                              Window.unboundedPreceding, 0)).alias("end"))
     by_turn = conv.orderBy("nth")
-    system = F.first(F.when((F.col("nth") == 1) & (F.col("turn_text.role") == "system"), F.struct("turn_text", "n"))).over(
-        by_turn.rowsBetween(Window.unboundedPreceding, 0))
-    spans = sized.withColumn("start", F.col("end") - F.col("n")).withColumn("system", system)
-    room = F.greatest(F.lit(budget - history) - F.coalesce("system.n", F.lit(0)), F.lit(1))
-    # A turn across a multiple of the room gets its own span; those between fit together.
-    first, last = F.floor(F.col("start") / room), F.floor((F.col("end") - 1) / room)
+    system = F.first(F.when((F.col("nth") == 1) & (F.col("turn_text.role") == "system") & (2 * F.col("n") <= budget),
+                            F.struct("turn_text", "n"))).over(by_turn.rowsBetween(Window.unboundedPreceding, 0))
     before = conv.orderBy("start").rangeBetween(-history, -1)
-    spans = (spans.withColumn("span", first + last)
-             .withColumn("before", F.collect_list(F.struct("start", "nth", "turn_text")).over(before)))
+    placed = (sized.withColumn("start", F.col("end") - F.col("n")).withColumn("system", system)
+              .withColumn("before", F.filter(F.collect_list(F.struct("nth", "n", "turn_text")).over(before),
+                                             lambda t: (t["nth"] > 1) | F.col("system").isNull())))
+    # What a window repeats if it begins at this turn, and the prefix sum up to which it has room.
+    lead = F.when(F.col("nth") > 1, F.coalesce("system.n", F.lit(0))).otherwise(0).cast("long")
+    past = F.aggregate("before", F.lit(0).cast("long"), lambda total, t: total + t["n"])
+    placed = (placed.withColumn("system", F.when((F.col("nth") > 1) & (F.col("n") + lead <= budget), F.col("system")))
+              .withColumn("before", F.when(F.col("n") + lead + past <= budget, F.col("before")).otherwise(F.slice("before", 1, 0))))
+    reach = F.col("start") + budget - F.coalesce("system.n", F.lit(0)) - past
+    steps = placed.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("start", "end", reach.alias("reach")))).alias("turns"))
+    none_yet = F.struct(F.lit(-1).cast("long").alias("reach"), F.array().cast("array<bigint>").alias("begins"))
+    begins = F.aggregate("turns", none_yet, lambda state, t: F.when(t["end"] <= state["reach"], state).otherwise(
+        F.struct(t["reach"].alias("reach"), F.array_append(state["begins"], t["start"]).alias("begins"))), lambda state: state["begins"])
+    first = steps.select("conv_id", F.explode(begins).alias("start"), F.lit(1).alias("begins"))
+    spans = placed.join(first, ["conv_id", "start"], "left").withColumn("span", F.count("begins").over(by_turn))
     grouped = spans.groupBy("conv_id", "span").agg(
         F.array_sort(F.collect_list(F.struct("nth", "turn_text"))).alias("new"),
         F.min_by(F.struct("before", "system"), "nth").alias("old"))
-    again = F.filter("old.before", lambda t: (t["nth"] > 1) | F.col("old.system").isNull())
-    lead = F.when((F.col("old.system").isNull()) | (F.col("new")[0]["nth"] == 1), F.array().cast(
+    lead = F.when(F.col("old.system").isNull(), F.array().cast(
         "array<struct<role:string,head:string,body:string>>")).otherwise(F.array("old.system.turn_text"))
     turn_texts = grouped.select(
-        "conv_id", F.row_number().over(conv.orderBy("span")).alias("window"),
-        F.concat(lead, F.transform(again, lambda t: t["turn_text"])).alias("context"),
+        "conv_id", F.col("span").cast("int").alias("window"),
+        F.concat(lead, F.transform("old.before", lambda t: t["turn_text"])).alias("context"),
         F.transform("new", lambda t: t["turn_text"]).alias("new"))
     joined = lambda pieces: F.array_join(F.transform(
         pieces, lambda t: F.concat(t["head"], t["body"], F.lit(END))), "")

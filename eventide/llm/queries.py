@@ -55,11 +55,11 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of every document the mix to target weights takes."""
+    """How many words of every document the mix to target weights takes, and into which shards."""
     docs = materialise(table(spark, sf_dir, "documents").select(
         "doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")), "mixing")
     mixed = mixing.mix(docs, F.col("doc_id"), F.col("source"), F.col("size"))
-    return mixed.select("row.doc_id", "size", "source_size", "target", "taken")
+    return mixed.select("row.doc_id", "size", "source_size", "target", "taken", "first_shard", "again_shard")
 
 
 def word_vocabulary() -> str:

@@ -45,3 +45,25 @@ def test_windows_keep_budget_system_turn_and_history(spark):
         assert turns[0].startswith("<|turn|>system")
     assert any(w.n_repeated > 1 for w in windows[1:])
     assert chat_digests(df.limit(0)).count() == 0
+
+
+def test_windows_are_full_and_oversized_turns_stand_alone(spark):
+    # These turns are made up for the test.
+    sizes = {1: [1] + [i * 29 % 140 for i in range(80)], 2: [400] + [20] * 60, 3: [90, 30, 30, 198, 30, 900, 30, 30], 4: [150, 180, 40]}
+    rows = [(c, i, "system" if i == 0 else ("assistant", "user")[i % 2], "w " * n) for c, ns in sizes.items() for i, n in enumerate(ns)]
+    budget, history = 203, 50
+    windows = cf.chat_windows(spark.createDataFrame(rows, SCHEMA), budget, history).collect()
+    for c, ns in sizes.items():
+        nth = 0
+        for w in sorted((w for w in windows if w.conv_id == c), key=lambda w: w.window):
+            inside = [len(t.split(cf.TEXT)[1].split()) + cf.MARKS for t in w.text.split(cf.END)[:-1]]
+            new = inside[w.n_repeated:]
+            assert new == [n + cf.MARKS for n in ns[nth:nth + len(new)]]
+            nth += len(new)
+            assert sum(inside) <= budget or len(inside) == 1
+            if nth < len(ns):  # one more turn would not have fitted
+                assert sum(inside) + ns[nth] + cf.MARKS > budget
+            system = ns[0] + cf.MARKS
+            if nth > len(new) and 2 * system <= budget and system + new[0] <= budget:
+                assert w.text.startswith("<|turn|>system") and w.n_repeated
+        assert nth == len(ns)

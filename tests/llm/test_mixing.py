@@ -58,3 +58,22 @@ def test_mix_meets_targets_and_caps(spark):
     assert texts.columns == docs.columns
     assert abs(sum(len(r.text.split()) for r in texts.collect()) - sum(r.taken for r in rows)) < 200
     assert mixing.mixed_texts(documents(spark, [])).count() == 0
+
+
+def test_small_sources_meet_targets_and_shards_their_quotas(spark):
+    docs = documents(spark, [(i, "w " * (5 + i % 7), f"s{i % 3}") for i in range(3000)]
+                     + [(9000 + i, "w " * 10, "tiny") for i in range(3)] + [(9100, "w", None)])
+    size = F.size(F.filter(F.split("text", " "), lambda w: w != "")).cast("long")
+    found = mixing.mix(docs, F.col("doc_id"), F.col("source"), size, block_words=100, shards=5)
+    rows = found.select("row.source", "source_size", "target", "first", "again", "first_shard", "again_shard").collect()
+    for source in ("tiny", None):
+        mine = [r for r in rows if r.source == source]
+        assert sum(r.first + r.again for r in mine) == round(mine[0].target) > 0
+    totals = spark.createDataFrame(list({(r.source, r.source_size) for r in rows}), "source string, source_size long")
+    quotas = mixing.shard_quotas(mixing.source_targets(totals), 100, 5).where("source like 's%'").collect()
+    for q in quotas:
+        here = sum(r.first * (r.first_shard == q.shard) + r.again * (r.again_shard == q.shard) for r in rows if r.source == q.source)
+        assert abs(here - 100 * q.blocks) <= 2 * 11
+    assert all((r.first > 0) == (r.first_shard is not None) for r in rows)
+    sharded = mixing.mixed_texts(docs, shard_col="shard")
+    assert sharded.columns == docs.columns + ["shard"] and sharded.where("shard is null or shard not between 0 and 15").count() == 0
