@@ -19,7 +19,7 @@ from eventide.config import DEFAULT_WEIGHTS, Params, rules_from_weights
 from eventide.functions.ids import id_number
 from eventide.functions.places import numbered
 from eventide.operators import audiences as aud
-from eventide.operators import activity, landing_checks, periods, propensity, quality, targeting, totals
+from eventide.operators import activity, landing_checks, periods, propensity, quality, segments, targeting, totals
 from eventide.operators import audience_history as audience_history_op
 from eventide.operators import reports
 from eventide.operators.events import enrich_events, flatten_payload, stage_events, ts_literal
@@ -38,6 +38,7 @@ from eventide.plans.fact_upkeep import FactUpkeep, event_writes
 from eventide.plans.ingest import LandingZone, ingest_polls, land_new_events
 from eventide.plans.loader import BASE_BATCH, RawTable, load_in_steps, load_landing, pending_objects
 from eventide.plans.model import EventModel
+from eventide.plans.recovery import recover_skipped_events as recover_events
 from eventide.plans.replay import replay_window
 from eventide.plans.storage import TableStore
 from eventide.session import new_run_dir, shared_dir
@@ -615,6 +616,16 @@ def run_feed_to_audiences(i: Inputs, root: str, params: Params = Params()) -> Da
     return members.join(users, F.col("id").eqNullSafe(F.col("user_id"))).select("audience", *users.columns)
 
 
+def recover_skipped_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the hourly ingest, then land, load and model the polled events that it skipped."""
+    i = Inputs.from_folder(spark, tables_dir)
+    root = new_run_dir(spark, "recovery")
+    zone, raw = LandingZone(spark, f"{root}/landing"), RawTable(spark, f"{root}/raw")
+    ingest_polls(i.feed_events, i.landed_lines, zone)
+    raw.seed(_prior_raw(i, Params()))
+    return recover_events(i, zone, raw, TableStore(spark, f"{root}/tables"))
+
+
 # -- streaming jobs (run with availableNow, then read their tables back) --------------------
 
 def stream_load_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -730,3 +741,10 @@ def sync_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 def high_intent_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _model(spark, tables_dir, materialize=True)
     return propensity.high_intent_propensity(m.fact, m.dim_users, m.suppression, m.params)
+
+
+def segment_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five behaviour segments of the users who may be targeted."""
+    m = _model(spark, tables_dir)
+    measures = segments.user_measures(m.fact, m.suppression, m.params.as_of).checkpoint()
+    return segments.segment_users(measures)
