@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.shared import components, hash_fraction, materialise, possibly_in
+from eventide.llm.shared import components, hash_fraction, materialise, possibly_in, with_ends
 
 SHINGLE = 5
 ENTRIES = 12
@@ -171,22 +171,21 @@ def worth_aligning(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 
     At a similarity of 0.8, fewer agree with a chance of 1 in 10,000.
     """
-    side = lambda name: sketches.select(F.col("id").alias(name), F.col("entries").alias(f"of_{name}"))
-    agree = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
-    return materialise(pairs.join(side("a"), "a").join(side("b"), "b").where(agree > 1).select("a", "b"), "near_dedup")
+    agree = F.aggregate(F.zip_with("of_a.entries", "of_b.entries", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
+    met = with_ends(materialise(pairs, "near_dedup"), sketches.select("id", "entries"))
+    return materialise(met.where(agree > 1).select("a", "b"), "near_dedup")
 
 
 def similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose aligned shingles reach ``least``; ``texts`` has one row an id."""
+    """The written pairs (a, b) whose aligned shingles reach ``least``; ``texts`` has one row an id."""
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = [similarity(shingles(a.as_py()), shingles(b.as_py()), least) >= least
                       for a, b in zip(batch.column(2), batch.column(3))]
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
-    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b"))
+    both = with_ends(pairs, texts.select("id", "text")).select(
+        "a", "b", F.col("of_a.text").alias("text_a"), F.col("of_b.text").alias("text_b"))
     return both.mapInArrow(align, "a long, b long")
 
 
@@ -250,6 +249,27 @@ def rarest_shingles(texts: DataFrame, least: float) -> DataFrame:
     return texts.mapInArrow(pick, "id long, n long, keys array<long>").select("id", "n", F.posexplode("keys").alias("at", "key"))
 
 
+def early_shingles(rows: DataFrame, least: float) -> DataFrame:
+    """The rows of ``rarest_shingles`` that can bring two texts together, with ``early``.
+
+    Texts that reach ``least`` first share a shingle that still has, in the
+    shorter text, enough shingles after it: it is early there. Keys that are
+    early in no text are left out. That spares form letters, whose common
+    shingles come after their own words, all pairs among them.
+    """
+    early = F.col("n") - F.col("at") >= 2 * least / (1 + least) * F.col("n") - 1e-6
+    marked = rows.withColumn("early", early)
+    shared = marked.groupBy("key").agg(F.count("*").alias("held"), F.max("early").alias("any")).where("held > 1 and any")
+    return materialise(marked.join(shared.select("key", "held"), "key"), "near_dedup")
+
+
+def meeting(rows: DataFrame, to: DataFrame) -> DataFrame:
+    """``rows`` joined with ``to`` where the shared key is early in the shorter text."""
+    short = rows.where("early").join(to, "key").where("n <= to_n")
+    long = rows.join(to.where("to_early"), "key").where("n > to_n")
+    return short.union(long)
+
+
 def join_classes(texts: DataFrame, sketches: DataFrame, classes: DataFrame, least: float) -> DataFrame:
     """``classes`` (id, component) after all links between different classes of ``texts``.
 
@@ -259,17 +279,17 @@ def join_classes(texts: DataFrame, sketches: DataFrame, classes: DataFrame, leas
     leave. A bucket is done when one class is left in it or all have been
     centres; small ones are after one round.
     """
-    rows = shared_keys(rarest_shingles(texts, least))
+    rows = early_shingles(rarest_shingles(texts, least), least)
     largest = rows.agg(F.max("held")).first()[0] or 0
     met, centres = 0, FIRST_CENTRES
     turn = hash_fraction(F.col("key"), F.col("id")) * F.col("held")
     while met < largest:
         rows = materialise(with_class(rows.drop("class").where(turn >= met), classes), "near_dedup")
-        to = rows.where(turn < centres).select("key", *[F.col(c).alias(f"to_{c}") for c in ("id", "n", "at", "class")])
+        to = rows.where(turn < centres).select("key", *[F.col(c).alias(f"to_{c}") for c in ("id", "n", "at", "early", "class")])
         rest = F.least(F.col("n") - F.col("at"), F.col("to_n") - F.col("to_at"))
-        pairs = rows.join(to, "key").where((F.col("class") != F.col("to_class"))
-                                           & (F.least("n", "to_n") >= least * F.greatest("n", "to_n"))
-                                           & (rest * (1 + least) >= least * (F.col("n") + F.col("to_n")) - 1e-6))
+        pairs = meeting(rows, to).where((F.col("class") != F.col("to_class"))
+                                        & (F.least("n", "to_n") >= least * F.greatest("n", "to_n"))
+                                        & (rest * (1 + least) >= least * (F.col("n") + F.col("to_n")) - 1e-6))
         found = pairs.select(F.least("id", "to_id").alias("a"), F.greatest("id", "to_id").alias("b")).distinct()
         links = materialise(similar(worth_aligning(found, sketches), texts, least), "near_dedup")
         if not links.isEmpty():

@@ -82,6 +82,28 @@ def possibly_in(df: DataFrame, key: str, keys: DataFrame, bits: int = 1 << 27) -
     return joined.select(*[df[c] for c in df.columns], marked.alias("_marked"))
 
 
+def with_ends(pairs: DataFrame, facts: DataFrame, parts: int = 512) -> DataFrame:
+    """(a, b, of_a, of_b): pairs of ids with what ``facts`` (id, ...) holds on each of them, as structs.
+
+    ``facts`` has one row an id. An id in more than one in ``parts`` of all pairs,
+    which fewer than ``parts`` ids can be, is dealt over several tasks and its
+    facts repeated there. The pairs are read several times, so have them written.
+    """
+    share = max(pairs.count() / parts, 1000.0)
+    met = pairs.select("a", "b")
+    for end in ("a", "b"):
+        often = F.broadcast(pairs.groupBy(F.col(end).alias("id")).agg(
+            F.ceil(F.count("*") / share).cast("int").alias("tasks")).where("tasks > 1"))
+        tasks = F.coalesce("tasks", F.lit(1))
+        held = F.struct(*[c for c in facts.columns if c != "id"]).alias(f"of_{end}")
+        repeated = facts.join(often, "id", "left").select(
+            F.col("id").alias(end), held, F.explode(F.sequence(F.lit(0), tasks - 1)).alias("task"))
+        dealt = met.join(often.withColumnRenamed("id", end), end, "left").withColumn(
+            "task", F.pmod(F.xxhash64("a", "b"), tasks).cast("int")).drop("tasks")
+        met = dealt.join(repeated, [end, "task"]).drop("task")
+    return met.select("a", "b", "of_a", "of_b")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(id, component): each linked id with the smallest id that it can reach.
 

@@ -109,6 +109,16 @@ def test_near_copies_among_letters_of_one_template(spark):
     assert len(set(got.values())) == 150
 
 
+def test_letters_below_the_threshold_form_no_pairs(spark):
+    template = prose(240, 6)
+    letters = [nd.shingles(" ".join(template[:120] + prose(46, 1000 + i) + template[120:])) for i in range(2)]
+    assert 0.68 < nd.similarity(*letters, 0.6) < 0.8
+    rows = [(i, " ".join(template[:120] + prose(46, 1000 + i) + template[120:])) for i in range(400)]
+    texts = documents(spark, rows).selectExpr("doc_id as id", "text")
+    assert nd.early_shingles(nd.rarest_shingles(texts, 0.8), 0.8).count() == 0
+    assert nd.near_duplicates(documents(spark, rows)).where("kept").count() == 400
+
+
 def test_alignment_respects_order():
     a = nd.shingles(" ".join(prose(400, 1)))
     assert nd.similarity(a, a, 0.8) == 1.0
