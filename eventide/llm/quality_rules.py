@@ -128,5 +128,10 @@ def judge(docs: DataFrame, text_col: str = "text", rules: dict[str, Column] | No
 
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The documents that no rule rejects, with their own columns."""
-    return judge(docs, text_col).where("kept").select("row.*")
+    """The documents that no rule rejects, with their own columns.
+
+    A plain filter would be moved below the measures and repeat them for each
+    rule. Exploding one item for a kept document and none for others is not.
+    """
+    once = F.when(F.col("kept"), F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
+    return judge(docs, text_col).select("row", F.explode(once)).select("row.*")

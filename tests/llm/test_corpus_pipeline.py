@@ -20,7 +20,7 @@ def test_stages_act_and_keep_the_columns(spark):
         assert kept.columns == docs.columns
         sizes.append({r.doc_id for r in kept.collect()})
         if name == "line_dedup":
-            assert all(r.n_chars == len(r.text) and ("menu" in r.text) == (r.text == rows[3][1]) for r in kept.collect())
+            assert all(r.n_chars == len(r.text) and "menu" not in r.text and "\n" in r.text for r in kept.collect())
     assert sizes[0] == sizes[1] == {*range(100), *range(200, 205)}
     assert sizes[2] == {*range(100)}
     encoded = corpus_pipeline.STAGES[-1][1](spark, kept, "unused").collect()

@@ -36,6 +36,21 @@ def test_copies_stay_whole_and_empty_table(spark):
     assert run(documents(spark, [])) == {}
 
 
+def test_unusually_frequent_lines_go_and_copies_stay(spark):
+    body = lambda i: f"paragraph {i} with a long text of its own\nsentence {i}"
+    family = lambda i: "\n".join(f"part {k} of the letter" + (f", edited {i}" if k == i % 9 else "") for k in range(9)) + "\nthe longest line that all letters of this family share"
+    rows = [(i, body(i) + "\nnotice" * (i % 10 == 0) + "\nfooter", "large") for i in range(400)]
+    rows += [(1000 + i, "first line\nsecond line", "large") for i in range(100)]
+    rows += [(2000 + i, family(i), "large") for i in range(90)]
+    rows += [(3000 + i, body(i) + "\nnotice" * (i < 2), "small") for i in range(12)]
+    rows += [(4000, None, "large"), (4001, "", None), (4001, "", None), (4002, "footer", "large")]
+    out = ld.drop_unusually_frequent(with_clashes(documents(spark, rows)), F.col("source"), F.col("text"))
+    found = {r.doc_id: r.text for r in out.select("row.doc_id", "text").collect()}
+    want = {i: text for i, text, _ in rows} | {i: body(i) for i in range(400)} | {4002: ""}
+    assert found == want and out.count() == len(rows)
+    assert ld.drop_unusually_frequent(documents(spark, []), F.col("source"), F.col("text")).count() == 0
+
+
 def test_page_lines_and_site(spark):
     html = "<html><head><title>t</title></head><body><nav><a href='/x'>Menu</a></nav><p>One &amp; <b>two</b><br>three</p><!-- no --><script>var a='<p>';</script></body>"
     row = spark.createDataFrame([(html, "https://Shop.Example.com:80/a?b")], "html string, url string").select(
