@@ -21,11 +21,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without the lines that their source repeats.
-
-    A document that would lose over half of its lines is a copy and stays whole.
-    """
-    cleaned = line_dedup.drop_site_boilerplate(docs, F.col("source"), F.col("text"), max_loss=0.5)
+    """The documents without the lines that their source repeats unusually often."""
+    cleaned = line_dedup.drop_unusually_frequent(docs, F.col("source"), F.col("text"))
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cleaned.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
