@@ -290,10 +290,11 @@ def sample_events_by_type(enriched: DataFrame, fraction: float = 0.01, seed: int
     hist1 = marks.groupBy("_t", "_b1").agg(F.count(F.lit(1)).alias("n")).join(targets, "_t", "inner")
     cut1 = _crossing(hist1, "_k", "_b1").join(targets, "_t", "inner").withColumn(
         "_rest", F.col("_k") - F.col("below_b1"))
-    inside = marks.join(cut1, "_t", "inner").where(F.col("_b1") == F.col("cut_b1"))
+    inside = marks.join(F.broadcast(cut1), "_t", "inner").where(F.col("_b1") == F.col("cut_b1"))
     hist2 = inside.groupBy("_t", "_b2").agg(F.count(F.lit(1)).alias("n"), F.first("_rest").alias("_rest"))
     cut2 = _crossing(hist2, "_rest", "_b2")
     cuts = cut1.select("_t", "cut_b1").join(cut2.select("_t", "cut_b2"), "_t", "left")
     keep = (F.col("_b1") < F.col("cut_b1")) | (
         (F.col("_b1") == F.col("cut_b1")) & F.coalesce(F.col("_b2") < F.col("cut_b2"), F.lit(False)))
-    return hashed.join(cuts, "_t", "inner").where(keep).select(*enriched.columns)
+    # One row a type. A join that dealt the events by type would put all of the most common one in a task.
+    return hashed.join(F.broadcast(cuts), "_t", "inner").where(keep).select(*enriched.columns)
