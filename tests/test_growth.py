@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventide import jobs
 from eventide.operators import activity
@@ -34,3 +35,15 @@ def test_sampling_never_deals_events_by_type(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     sample = activity.sample_events_by_type(jobs.int_events_enriched(spark, tables_dir(SMALL)))
     assert re.search(r"(\w+Join)\b", plan(sample)).group(1) == "BroadcastHashJoin"
+
+
+@pytest.mark.parametrize("job", ["stream_user_activity"])
+def test_streamed_files_shrink_with_more_tasks(spark, setting, monkeypatch, scratch, job):
+    """Each of the 8 shuffle partitions writes files of its own."""
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(jobs, "new_run_dir", lambda *a: scratch)
+    monkeypatch.setattr(jobs, "prepare", lambda s: s, raising=False)
+    monkeypatch.setattr("eventide.sources.tables.prepare", lambda s: s)
+    getattr(jobs, job)(spark, tables_dir(SMALL))
+    files = spark.read.parquet(f"{scratch}/enriched").groupBy(F.input_file_name()).count().collect()
+    assert max(f["count"] for f in files) < sum(f["count"] for f in files) / 8
