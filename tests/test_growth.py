@@ -37,7 +37,7 @@ def test_sampling_never_deals_events_by_type(spark, setting):
     assert re.search(r"(\w+Join)\b", plan(sample)).group(1) == "BroadcastHashJoin"
 
 
-@pytest.mark.parametrize("job", ["stream_user_activity", "user_sessions"])
+@pytest.mark.parametrize("job", ["stream_user_activity", "user_sessions", "hourly_event_counts"])
 def test_streamed_files_shrink_with_more_tasks(spark, setting, monkeypatch, scratch, job):
     """Each of the 8 shuffle partitions writes files of its own."""
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
