@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.config import DEFAULT_PREFIX
@@ -60,17 +60,19 @@ def validate_landed_objects(lines: DataFrame) -> DataFrame:
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """Lines (any suffix, blanks skipped) that cannot become a raw event:
     'not_json', 'not_object' (array, scalar or null) or 'no_id'."""
-    c = classify_lines(lines).where(F.col("kind") != "blank")
-    no_id = (F.col("kind") == "object") & F.col("fields")["id"].isNull()
-    bad = F.col("kind") == "bad"
-    object_like = F.col("text").startswith("{")
-    reason = (
-        F.when(no_id, F.lit("no_id"))
-        .when(bad & object_like, F.lit("not_json"))
-        .when(bad & ~is_json(F.col("text")), F.lit("not_json"))
-        .when(bad, F.lit("not_object"))
-    )
-    return c.select("file_key", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+    text = strip_line(F.col("line"))
+
+    def reason(items: Column) -> Column:
+        return (
+            F.when(is_object(text, items), F.when(F.get(items, F.lit(0))["id"].isNull(), F.lit("no_id")))
+            .when(text.startswith("{") | ~is_json(text), F.lit("not_json"))
+            .otherwise(F.lit("not_object"))
+        )
+
+    # As the argument of a function, the parsed line is computed once. A column
+    # would be parsed anew wherever the condition names it.
+    found = F.get(F.transform(F.array(parse_items(text)), reason), F.lit(0))
+    return lines.where(~text.eqNullSafe("")).select("file_key", "line_no", "line", found.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def redelivered_events(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:

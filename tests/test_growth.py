@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide import jobs
-from eventide.operators import activity
+from eventide.operators import activity, landing_checks
+from eventide.sources.tables import Inputs
 from tests.conftest import tables_dir
 
 SMALL = "sf0.001"
@@ -47,3 +48,9 @@ def test_streamed_files_shrink_with_more_tasks(spark, setting, monkeypatch, scra
     getattr(jobs, job)(spark, tables_dir(SMALL))
     files = spark.read.parquet(f"{scratch}/enriched").groupBy(F.input_file_name()).count().collect()
     assert max(f["count"] for f in files) < sum(f["count"] for f in files) / 8
+
+
+def test_quarantine_parses_a_line_once_in_its_condition(spark):
+    bad = landing_checks.quarantine_bad_lines(Inputs.from_folder(spark, tables_dir(SMALL)).landed_lines)
+    condition = re.search(r"Filter .*?\n(?=\s*\+- \S*\s*FileScan|\s*\+- )", plan(bad), re.S).group(0)
+    assert condition.count("from_json(ArrayType(StructType") == 1
