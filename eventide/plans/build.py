@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from eventide.config import Params
 from eventide.operators import audiences as aud
 from eventide.operators import marts, quality
-from eventide.operators.events import enrich_events, stage_events
+from eventide.operators.events import ENRICHED_COLUMNS, STG_COLUMNS, enrich_events, stage_events
 from eventide.plans.loader import RawTable
 from eventide.plans.storage import ChangeLog, StagedTable, TableStore, new_version
 from eventide.sources.suppression import load_suppression_list
@@ -133,30 +133,48 @@ def incremental_window(raw: DataFrame, target: DataFrame | None, backfill_days:
 
 
 class ModelLogs:
-    """The staging and enriched tables of an incremental model, as change logs.
+    """The staging and enriched tables of an incremental model, as one change log.
 
     A run appends only the events that it revisits; the latest row of each
-    event id is the table.
+    event id is the table. Both tables hold the same events and differ only in
+    their columns, so a row has the columns of both and its text is stored once.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        empty = spark.createDataFrame([], RAW_ROWS)
-        stg = stage_events(empty)
-        self.stg = ChangeLog(spark, f"{root}/stg_raw_events", "event_id", ["loaded_at"], stg.schema)
-        self.enriched = ChangeLog(spark, f"{root}/int_events_enriched", "event_id", ["loaded_at"], enrich_events(stg).schema)
+        self.log = ChangeLog(spark, f"{root}/events", "event_id", ["loaded_at"],
+                             self._scored(spark.createDataFrame([], RAW_ROWS), Params()).schema)
+
+    @staticmethod
+    def _scored(raw: DataFrame, params: Params) -> DataFrame:
+        return enrich_events(stage_events(raw, drop_null_ids=False), params.rules, drop_null_ids=False, carry=("ingested_file",))
 
     def merge(self, window: DataFrame, label: str, params: Params) -> None:
         """Clean and score the revisited raw rows, one an event id, and merge them into both tables."""
-        self.stg.append(stage_events(window, drop_null_ids=False), label)
-        staged = self.stg.rows(since=label).drop("batch")
-        self.enriched.append(enrich_events(staged, params.rules, drop_null_ids=False), label)
+        self.log.append(self._scored(window, params), label)
+
+    def enriched(self) -> DataFrame:
+        """The enriched table as it stands."""
+        return self.log.current().select(*ENRICHED_COLUMNS)
+
+    def publish(self, store: TableStore) -> tuple[DataFrame, DataFrame]:
+        """Publish the staging and the enriched table, and read them back.
+
+        The merged rows are written once; each table reads its own columns of them.
+        """
+        merged = store.stage("model_events", self.log.current())
+        tables = [
+            StagedTable(name, merged.version, merged.path, T.StructType([merged.schema[c] for c in columns]))
+            for name, columns in (("stg_raw_events", STG_COLUMNS), ("int_events_enriched", ENRICHED_COLUMNS))]
+        store.commit(tables)
+        stg, enriched = (t.read(store.spark) for t in tables)
+        return stg, enriched
 
 
 def incremental_build(spark: SparkSession, store: TableStore, raw: RawTable, suppressed_users: DataFrame,
                       logs: ModelLogs, params: Params = Params(), block_on_errors: bool = False) -> Build:
     """Merge recently loaded raw rows into staging and enriched, then rebuild
     marts and audiences from the merged tables."""
-    cutoff = window_cutoff(logs.enriched.rows(), params.incremental_backfill_days)
+    cutoff = window_cutoff(logs.log.rows(), params.incremental_backfill_days)
     logs.merge(raw.changed_since(cutoff), new_version(), params)
     return publish_merged(spark, store, raw, suppressed_users, logs, params, block_on_errors)
 
@@ -164,7 +182,5 @@ def incremental_build(spark: SparkSession, store: TableStore, raw: RawTable, sup
 def publish_merged(spark: SparkSession, store: TableStore, raw: RawTable, suppressed_users: DataFrame,
                    logs: ModelLogs, params: Params = Params(), block_on_errors: bool = False) -> Build:
     """Publish the merged staging and enriched tables, and the marts and audiences rebuilt from them."""
-    tables = {name: store.publish(name, table).read(spark) for name, table in (
-        ("stg_raw_events", logs.stg.current()), ("int_events_enriched", logs.enriched.current()))}
-    return build_marts(spark, store, raw.current(), tables["stg_raw_events"], tables["int_events_enriched"],
-                       suppressed_users, params, block_on_errors)
+    stg, enriched = logs.publish(store)
+    return build_marts(spark, store, raw.marks(), stg, enriched, suppressed_users, params, block_on_errors)

@@ -51,14 +51,21 @@ class RawTable:
 
     def changed_since(self, cutoff) -> DataFrame:
         """Raw rows (last write per id) whose ``loaded_at`` is at or after
-        ``cutoff`` (a Column). Only ids written at or after the cut-off are
-        resolved, so a run revisits its recent loads without shuffling the
-        whole log."""
+        ``cutoff`` (a Column). Of the older rows only ids and write order are
+        read, so a run revisits its recent loads without moving the text of
+        the whole log."""
+        rows = self.log.rows().where(F.col("kind") == "event")
+        recent = self.log.resolve(rows.where(F.col("loaded_at") >= cutoff), "batch")
+        # An older load time may still be the later write, as a batch outranks the load time.
+        older = rows.where(F.col("loaded_at") < cutoff).groupBy("event_id").agg(F.max(self.log.rank()).alias("older"))
+        latest = recent.join(older, "event_id", "left").where(F.col("older").isNull() | (self.log.rank() > F.col("older")))
+        return flatten_payload(latest.select("event_id", "payload", "ingested_file", "loaded_at"))
+
+    def marks(self) -> DataFrame:
+        """``event_id, payload`` of the current rows for counting checks, with an empty text for any payload."""
+        there = F.when(F.col("payload").isNotNull(), F.lit("")).alias("payload")
         rows = self.log.rows()
-        recent = rows.where((F.col("kind") == "event") & (F.col("loaded_at") >= cutoff)).select("event_id")
-        touched = rows.join(recent.distinct(), "event_id", "left_semi")
-        latest = self.log.resolve(touched).select("event_id", "payload", "ingested_file", "loaded_at")
-        return flatten_payload(latest.where(F.col("loaded_at") >= cutoff))
+        return self.log.resolve(rows.withColumn("payload", there)).select("event_id", "payload")
 
     def loaded_objects(self) -> DataFrame:
         """Objects this table has committed: ``file_key, loaded_at``."""
@@ -68,13 +75,14 @@ class RawTable:
             .agg(F.max("loaded_at").alias("loaded_at"))
         )
 
-    def seed(self, raw: DataFrame) -> None:
-        """Start the table from an existing raw table (one row per event id)."""
+    def seed(self, raw: DataFrame) -> DataFrame:
+        """Start the table from an existing raw table (one row per event id), and return its stored rows."""
         rows = raw.select(
             "event_id", "payload", "ingested_file", "loaded_at",
             F.lit(0).cast("int").alias("line_no"), F.lit("event").alias("kind"), F.lit(None).cast("bigint").alias("events_loaded"),
             F.lit(None).cast("timestamp").alias("landed_at"))
         self.log.append(rows, BASE_BATCH)
+        return self.log.rows().select("event_id", "payload", "ingested_file", "loaded_at")
 
     def audit(self, batch: str) -> DataFrame:
         """What one commit loaded: its objects and their events, with the totals."""
@@ -126,12 +134,23 @@ def load_landing(lines: DataFrame, base_loaded: DataFrame, raw: RawTable, as_of:
 
     Events get ``loaded_at = as_of``.
     """
-    objects = pending_objects(lines, base_loaded, raw).withColumn("loaded_at", ts_literal(as_of))
     batch = new_version()
+    objects = stored_objects(pending_objects(lines, base_loaded, raw).withColumn("loaded_at", ts_literal(as_of)), raw.root)
     raw.log.append(log_rows(lines, objects), batch)
     return batch
 
 
+def stored_objects(objects: DataFrame, root: str) -> DataFrame:
+    """The list of objects, written under ``root`` and read back.
+
+    Spark then knows its size before it joins the lines to it, and leaves the
+    lines where they are if the list is short.
+    """
+    path = f"{root}/objects-{new_version()}"
+    objects.write.parquet(path)
+    return objects.sparkSession.read.schema(objects.schema).parquet(path)
+
+
 def load_in_steps(spark: SparkSession, lines: DataFrame, objects: DataFrame, raw: RawTable, work: str,
                   after_step: Callable[[str, dt.datetime], None] | None = None, stop_after: int | None = None) -> None:
     """Load ``objects`` (``file_key, event_count, landed_at, loaded_at, step``) step by
@@ -143,6 +162,7 @@ def load_in_steps(spark: SparkSession, lines: DataFrame, objects: DataFrame, raw
     interruption would; running the pending objects again finishes it.
     """
     split = f"{work}/steps-{new_version()}"
+    objects = stored_objects(objects, work)
     log_rows(lines, objects, ("step",)).hint("rebalance", "step").write.partitionBy("step").parquet(split)
     # One row a step: a load date, or one of a few parts of a run.
     steps = objects.groupBy("step").agg(F.max("loaded_at").alias("newest")).orderBy("step").collect()

@@ -11,7 +11,7 @@ from eventide.config import Params, as_utc
 from eventide.functions.text import hour_of_key
 from eventide.operators.events import ts_literal
 from eventide.plans.build import Build, ModelLogs, publish_merged
-from eventide.plans.loader import RawTable, log_rows
+from eventide.plans.loader import RawTable, log_rows, stored_objects
 from eventide.plans.storage import TableStore, new_version
 from eventide.sources.landing import landed_objects
 
@@ -34,7 +34,7 @@ def replay_window(spark: SparkSession, store: TableStore, lines: DataFrame, raw:
     window wrote of the same events. Only replayed events are cleaned and scored
     anew. A second replay ends in the same tables.
     """
-    objects = objects_in_window(lines, start, end).withColumn("loaded_at", ts_literal(as_utc(replay_at)))
+    objects = stored_objects(objects_in_window(lines, start, end).withColumn("loaded_at", ts_literal(as_utc(replay_at))), raw.root)
     label = new_version()
     raw.log.append(log_rows(lines, objects), label)
     replayed = raw.log.rows(since=label).where("kind = 'event'")

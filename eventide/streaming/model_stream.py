@@ -58,11 +58,8 @@ def stream_enrich(spark: SparkSession, raw_changes: DataFrame, log: ChangeLog, c
         events = batch.where((F.col("kind") == "event") & F.col("event_id").isNotNull()).withColumn(
             "rank", F.struct("loaded_at", "batch", "ingested_file", "line_no"))
         last = latest_write(events, "event_id", "rank", ["payload", "ingested_file", "loaded_at", "batch", "line_no"])
-        staged = stage_events(last.select("event_id", "payload", "ingested_file", "loaded_at"))
-        enriched = enrich_events(staged, rules).join(
-            last.select("event_id", F.col("batch").alias("raw_batch"), F.col("ingested_file"), "line_no"),
-            "event_id", "inner")
-        log.append(enriched, CHANGES_BATCH)
+        staged = stage_events(last.withColumnRenamed("batch", "raw_batch"), drop_null_ids=False, carry=("raw_batch", "line_no"))
+        log.append(enrich_events(staged, rules, drop_null_ids=False, carry=("raw_batch", "ingested_file", "line_no")), CHANGES_BATCH)
 
     run_available(raw_changes, apply, checkpoint)
 

@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide import jobs
+from eventide.config import Params
 from eventide.operators import activity, landing_checks
+from eventide.plans.build import ModelLogs
+from eventide.plans.loader import log_rows, stored_objects
+from eventide.plans.storage import TableStore
+from eventide.session import new_run_dir
+from eventide.sources.landing import landed_objects
 from eventide.sources.tables import Inputs
 from tests.conftest import tables_dir
 
@@ -50,6 +56,33 @@ def test_streamed_files_shrink_with_more_tasks(spark, setting, monkeypatch, scra
     assert max(f["count"] for f in files) < sum(f["count"] for f in files) / 8
 
 
+def test_merged_events_are_stored_once_for_both_tables(spark):
+    i = Inputs.from_folder(spark, tables_dir(SMALL))
+    root = new_run_dir(spark, "growth-test")
+    logs, store = ModelLogs(spark, f"{root}/model"), TableStore(spark, f"{root}/tables")
+    logs.merge(jobs.upsert_raw_events(spark, tables_dir(SMALL)), "1", Params())
+    logs.publish(store)
+    stg, enriched = store.read("stg_raw_events"), store.read("int_events_enriched")
+    assert sorted(stg.inputFiles()) == sorted(enriched.inputFiles())
+    assert all(f.endswith(".zstd.parquet") for f in stg.inputFiles())
+    same = lambda a, b: a.columns == b.columns and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    assert same(stg, jobs.stg_raw_events(spark, tables_dir(SMALL)))
+    assert same(enriched, jobs.int_events_enriched(spark, tables_dir(SMALL)))
+    assert i.landed_lines.count() >= stg.count()
+
+
+def test_lines_stay_in_place_for_a_short_list_of_objects(spark, scratch):
+    lines = Inputs.from_folder(spark, tables_dir(SMALL)).landed_lines
+    objects = landed_objects(lines).withColumn("loaded_at", F.lit("2026-11-02 06:00:00").cast("timestamp"))
+    assert "SortMergeJoin" not in plan(log_rows(lines, stored_objects(objects, scratch)))
+
+
+def test_partitioned_tables_have_one_file_a_small_partition(spark):
+    store = TableStore(spark, new_run_dir(spark, "growth-test"))
+    table = store.publish("t", spark.range(0, 1000, 1, 8).withColumn("day", F.col("id") % 5), ["day"])
+    assert len(table.read(spark).inputFiles()) == 5
+
+
 def test_quarantine_parses_a_line_once_in_its_condition(spark):
     bad = landing_checks.quarantine_bad_lines(Inputs.from_folder(spark, tables_dir(SMALL)).landed_lines)
     condition = re.search(r"Filter .*?\n(?=\s*\+- \S*\s*FileScan|\s*\+- )", plan(bad), re.S).group(0)
