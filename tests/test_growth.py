@@ -49,7 +49,6 @@ def test_streamed_files_shrink_with_more_tasks(spark, setting, monkeypatch, scra
     """Each of the 8 shuffle partitions writes files of its own."""
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr(jobs, "new_run_dir", lambda *a: scratch)
-    monkeypatch.setattr(jobs, "prepare", lambda s: s, raising=False)
     monkeypatch.setattr("eventide.sources.tables.prepare", lambda s: s)
     getattr(jobs, job)(spark, tables_dir(SMALL))
     files = spark.read.parquet(f"{scratch}/enriched").groupBy(F.input_file_name()).count().collect()
