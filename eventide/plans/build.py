@@ -1,6 +1,6 @@
 """Model builds: staging, enrichment, marts and audiences, checked and published.
 
-Each build writes the staged and enriched events once and reads them back,
+Each build writes the raw, staged and enriched events once, as shared rows, and reads them back,
 so the four marts share one materialised input instead of recomputing the
 JSON parsing. Marts and audiences are staged (written but not yet
 visible), the data checks run over the staged data and the report is
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from eventide.config import Params
 from eventide.operators import audiences as aud
 from eventide.operators import marts, quality
-from eventide.operators.events import ENRICHED_COLUMNS, STG_COLUMNS, enrich_events, stage_events
+from eventide.operators.events import ENRICHED_COLUMNS, RAW_COLUMNS, STG_COLUMNS, enrich_events, stage_events
 from eventide.plans.loader import RawTable
 from eventide.plans.storage import ChangeLog, StagedTable, TableStore, new_version
 from eventide.sources.suppression import load_suppression_list
@@ -29,6 +29,8 @@ MODEL_TABLES = [
 ]
 MART_TABLES = MODEL_TABLES[2:]
 
+# What the raw table has in common with the tables made from it; its other columns are text.
+SHARED_COLUMNS = ["event_id", "payload", "ingested_file", "loaded_at"]
 RAW_ROWS = "event_id string, payload string, ingested_file string, loaded_at timestamp"
 
 ROW_COUNT_SCHEMA = T.StructType([
@@ -92,10 +94,20 @@ def build_marts(spark: SparkSession, store: TableStore, raw: DataFrame, stg: Dat
 
 def full_build(spark: SparkSession, store: TableStore, raw: DataFrame, suppressed_users: DataFrame,
                params: Params = Params(), block_on_errors: bool = False) -> Build:
-    """Rebuild every model table in full from a raw table, which is written once for all its readers."""
-    raw = store.publish("raw_events", raw).read(spark)
-    stg = store.publish("stg_raw_events", stage_events(raw)).read(spark)
-    enriched = store.publish("int_events_enriched", enrich_events(stg, params.rules)).read(spark)
+    """Rebuild every model table in full from a raw table without NULL ids.
+
+    The raw, staging and enriched tables hold the same events, so a stored row
+    has the columns of all three and its text is written once.
+    """
+    own = {c: f"raw_{c}" for c in RAW_COLUMNS if c not in SHARED_COLUMNS}
+    carry = tuple(own.values())
+    staged = stage_events(raw.withColumnsRenamed(own), drop_null_ids=False, carry=carry)
+    rows = enrich_events(staged, params.rules, drop_null_ids=False, carry=("ingested_file", *carry))
+    raw, stg, enriched = store.publish_shared("model_events", rows, {
+        "raw_events": T.StructType([
+            T.StructField(c, rows.schema[own.get(c, c)].dataType, metadata={"stored_as": own.get(c, c)}) for c in RAW_COLUMNS]),
+        "stg_raw_events": T.StructType([rows.schema[c] for c in STG_COLUMNS]),
+        "int_events_enriched": T.StructType([rows.schema[c] for c in ENRICHED_COLUMNS])})
     return build_marts(spark, store, raw, stg, enriched, suppressed_users, params, block_on_errors)
 
 
@@ -161,12 +173,10 @@ class ModelLogs:
 
         The merged rows are written once; each table reads its own columns of them.
         """
-        merged = store.stage("model_events", self.log.current())
-        tables = [
-            StagedTable(name, merged.version, merged.path, T.StructType([merged.schema[c] for c in columns]))
-            for name, columns in (("stg_raw_events", STG_COLUMNS), ("int_events_enriched", ENRICHED_COLUMNS))]
-        store.commit(tables)
-        stg, enriched = (t.read(store.spark) for t in tables)
+        merged = self.log.current()
+        stg, enriched = store.publish_shared("model_events", merged, {
+            name: T.StructType([merged.schema[c] for c in columns])
+            for name, columns in (("stg_raw_events", STG_COLUMNS), ("int_events_enriched", ENRICHED_COLUMNS))})
         return stg, enriched
 
 

@@ -13,10 +13,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.config import DEFAULT_PREFIX
 from eventide.operators.events import flatten_payload, ts_literal
 from eventide.plans.storage import ChangeLog, new_version
 from eventide.sources.landing import new_objects, parsed_event_lines
@@ -77,13 +78,27 @@ class RawTable:
 
     def seed(self, raw: DataFrame) -> DataFrame:
         """Start the table from an existing raw table (one row per event id), and return its stored rows."""
-        rows = raw.select(
-            "event_id", "payload", "ingested_file", "loaded_at",
-            F.lit(0).cast("int").alias("line_no"), F.lit("event").alias("kind"), F.lit(None).cast("bigint").alias("events_loaded"),
-            F.lit(None).cast("timestamp").alias("landed_at"))
-        self.log.append(rows, BASE_BATCH)
+        self._start(raw.withColumn("line_no", F.lit(0)))
         return self.log.rows().select("event_id", "payload", "ingested_file", "loaded_at")
 
+    def seed_loads(self, lines: DataFrame, loaded_files: DataFrame) -> None:
+        """Start the table from all writes of the earlier loads, those of the objects in ``loaded_files``.
+
+        An event that was landed again is stored again, as the loads did; the
+        last write wins on reading. So the text is not sorted by event here.
+        """
+        if self.log.order != ["loaded_at", "ingested_file", "line_no"]:
+            raise ValueError("the writes of earlier loads rank by load time, then object and line")
+        recorded = loaded_files.select("file_key", "loaded_at")
+        events = parsed_event_lines(lines.join(recorded, "file_key"), DEFAULT_PREFIX, carry=("loaded_at",))
+        self._start(events.select(
+            _event_id(), F.col("event").alias("payload"), F.col("file_key").alias("ingested_file"), "loaded_at", "line_no"))
+
+    def _start(self, events: DataFrame) -> None:
+        self.log.append(events.select(
+            "event_id", "payload", "ingested_file", "loaded_at", "line_no", F.lit("event").alias("kind"),
+            F.lit(None).cast("bigint").alias("events_loaded"), F.lit(None).cast("timestamp").alias("landed_at")), BASE_BATCH)
+
     def audit(self, batch: str) -> DataFrame:
         """What one commit loaded: its objects and their events, with the totals."""
         objects = self.log.rows(since=batch).where((F.col("batch") == batch) & (F.col("kind") == "object"))
@@ -97,6 +112,14 @@ class RawTable:
         self.log.compact(keep=F.col("kind") == "object")
 
 
+def _event_id() -> Column:
+    """A parsed line's event id; an event without one fails the plan."""
+    event_id = F.col("fields")["id"]
+    no_id = F.raise_error(F.concat(F.lit("event without id in object "), F.col("file_key"), F.lit(" line "),
+                                   F.col("line_no").cast("string"))).cast("string")
+    return F.when(event_id.isNull(), no_id).otherwise(event_id).alias("event_id")
+
+
 def pending_objects(lines: DataFrame, base_loaded: DataFrame, raw: RawTable) -> DataFrame:
     """``file_key, event_count`` of the landed ``.ndjson`` objects that neither
     ``base_loaded`` (the checkpoint the table started from) nor the table lists."""
@@ -114,13 +137,9 @@ def log_rows(lines: DataFrame, objects: DataFrame, carry: tuple[str, ...] = ())
     """
     own = ("loaded_at", *carry)
     events = parsed_event_lines(lines.join(objects.select("file_key", *own), "file_key"), "", carry=own)
-    event_id = F.col("fields")["id"]
-    no_id = F.raise_error(F.concat(F.lit("event without id in object "), F.col("file_key"), F.lit(" line "),
-                                   F.col("line_no").cast("string"))).cast("string")
     none = F.lit(None).cast("string")
     return events.select(
-        F.when(event_id.isNull(), no_id).otherwise(event_id).alias("event_id"),
-        F.col("event").alias("payload"), F.col("file_key").alias("ingested_file"), "loaded_at", "line_no",
+        _event_id(), F.col("event").alias("payload"), F.col("file_key").alias("ingested_file"), "loaded_at", "line_no",
         F.lit("event").alias("kind"), F.lit(None).cast("bigint").alias("events_loaded"),
         F.lit(None).cast("timestamp").alias("landed_at"), *carry,
     ).unionByName(objects.select(

@@ -1,5 +1,6 @@
 """How jobs spread and store their rows, so that larger tables need no larger tasks."""
 
+import datetime as dt
 import re
 
 import pytest
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 from eventide import jobs
 from eventide.config import Params
 from eventide.operators import activity, landing_checks
-from eventide.plans.build import ModelLogs
-from eventide.plans.loader import log_rows, stored_objects
+from eventide.plans.build import ModelLogs, full_build
+from eventide.plans.loader import RawTable, log_rows, stored_objects
 from eventide.plans.storage import TableStore
 from eventide.session import new_run_dir
 from eventide.sources.landing import landed_objects
-from eventide.sources.tables import Inputs
+from eventide.sources.tables import LANDED_LINES, LOADED_FILES, Inputs
 from tests.conftest import tables_dir
 
 SMALL = "sf0.001"
@@ -70,6 +71,32 @@ def test_merged_events_are_stored_once_for_both_tables(spark):
     assert i.landed_lines.count() >= stg.count()
 
 
+def test_full_build_stores_the_text_of_events_once(spark):
+    """The raw, staging and enriched tables read their own columns of the same files."""
+    tables, store = tables_dir(SMALL), TableStore(spark, new_run_dir(spark, "growth-test"))
+    full_build(spark, store, jobs.upsert_raw_events(spark, tables), Inputs.from_folder(spark, tables).suppressed_users)
+    files = {name: sorted(store.read(name).inputFiles()) for name in ("raw_events", "stg_raw_events", "int_events_enriched")}
+    assert files["raw_events"] == files["stg_raw_events"] == files["int_events_enriched"]
+    for name, job in (("raw_events", jobs.upsert_raw_events), ("stg_raw_events", jobs.stg_raw_events),
+                      ("int_events_enriched", jobs.int_events_enriched)):
+        stored, expected = store.read(name), job(spark, tables)
+        assert stored.dtypes == expected.dtypes
+        assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
+
+
+def test_earlier_loads_are_stored_as_written_and_the_last_write_wins(spark, scratch):
+    """Made-up objects: the later load rewrote an event that sorts behind its earlier object."""
+    at = lambda day: dt.datetime(2026, 9, day, tzinfo=dt.timezone.utc)
+    lines = spark.createDataFrame(
+        [("source=github/b.ndjson", 1, '{"id":"1","type":"old"}', at(1)), ("source=github/a.ndjson", 1, '{"id":"1","type":"x"}', at(2)),
+         ("source=github/a.ndjson", 2, '{"id":"1","type":"new"}', at(2)), ("source=github/c.ndjson", 1, '{"id":"2"}', at(3))], LANDED_LINES)
+    loaded = spark.createDataFrame([("source=github/b.ndjson", at(1)), ("source=github/a.ndjson", at(2))], LOADED_FILES)
+    raw = RawTable(spark, scratch)
+    raw.seed_loads(lines, loaded)
+    assert raw.log.rows().count() == 3
+    assert [(r.event_id, r.event_type, r.loaded_at) for r in raw.current().collect()] == [("1", "new", at(2).replace(tzinfo=None))]
+
+
 def test_lines_stay_in_place_for_a_short_list_of_objects(spark, scratch):
     lines = Inputs.from_folder(spark, tables_dir(SMALL)).landed_lines
     objects = landed_objects(lines).withColumn("loaded_at", F.lit("2026-11-02 06:00:00").cast("timestamp"))
