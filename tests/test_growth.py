@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from eventide.plans.build import ModelLogs, full_build
 from eventide.plans.loader import RawTable, log_rows, stored_objects
 from eventide.plans.storage import TableStore
 from eventide.session import new_run_dir
+from eventide.sources import landing
 from eventide.sources.landing import landed_objects
 from eventide.sources.tables import LANDED_LINES, LOADED_FILES, Inputs
 from tests.conftest import tables_dir
@@ -97,6 +99,23 @@ def test_earlier_loads_are_stored_as_written_and_the_last_write_wins(spark, scra
     assert [(r.event_id, r.event_type, r.loaded_at) for r in raw.current().collect()] == [("1", "new", at(2).replace(tzinfo=None))]
 
 
+def test_landed_objects_are_moved_several_at_a_time(spark, scratch, monkeypatch):
+    """Objects may be many, and each move waits for the storage. One that is landed again is replaced."""
+    pools = []
+
+    class Pool(ThreadPoolExecutor):
+        def __init__(self, workers):
+            super().__init__(workers)
+            pools.append(workers)
+
+    monkeypatch.setattr(landing, "ThreadPoolExecutor", Pool)
+    for text in ("first", "second"):
+        rows = [(f"source=github/hour={n % 3}/{n}.ndjson", 1, text) for n in range(9)]
+        landing.write_ndjson_objects(spark.createDataFrame(rows, "file_key string, line_no int, line string"), scratch)
+        assert sorted((r.file_key, r.line_no, r.line) for r in landing.read_ndjson_objects(spark, scratch).collect()) == sorted(rows)
+    assert min(pools) > 1
+
+
 def test_lines_stay_in_place_for_a_short_list_of_objects(spark, scratch):
     lines = Inputs.from_folder(spark, tables_dir(SMALL)).landed_lines
     objects = landed_objects(lines).withColumn("loaded_at", F.lit("2026-11-02 06:00:00").cast("timestamp"))
