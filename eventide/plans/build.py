@@ -166,14 +166,14 @@ class ModelLogs:
 
     def enriched(self) -> DataFrame:
         """The enriched table as it stands."""
-        return self.log.current().select(*ENRICHED_COLUMNS)
+        return self.log.current_text().select(*ENRICHED_COLUMNS)
 
     def publish(self, store: TableStore) -> tuple[DataFrame, DataFrame]:
         """Publish the staging and the enriched table, and read them back.
 
         The merged rows are written once; each table reads its own columns of them.
         """
-        merged = self.log.current()
+        merged = self.log.current_text()
         stg, enriched = store.publish_shared("model_events", merged, {
             name: T.StructType([merged.schema[c] for c in columns])
             for name, columns in (("stg_raw_events", STG_COLUMNS), ("int_events_enriched", ENRICHED_COLUMNS))})

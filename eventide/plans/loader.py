@@ -47,7 +47,7 @@ class RawTable:
 
     def current(self) -> DataFrame:
         """One raw row per event id: the last write wins."""
-        latest = self.log.current().select("event_id", "payload", "ingested_file", "loaded_at")
+        latest = self.log.current_text().select("event_id", "payload", "ingested_file", "loaded_at")
         return flatten_payload(latest)
 
     def changed_since(self, cutoff) -> DataFrame:

@@ -1,7 +1,9 @@
 """Versioned publishing and append-only change logs (rows made up for the tests)."""
 
+import pytest
 from pyspark.sql import types as T
 
+from eventide.plans import storage
 from eventide.plans.storage import ChangeLog, TableStore
 from eventide.session import new_run_dir
 
@@ -43,3 +45,15 @@ def test_compaction_loses_no_batch_written_later(spark):
     assert sorted(tuple(r) for r in log.current().collect()) == want
     log.compact()
     assert sorted(tuple(r) for r in log.rows().drop("batch").collect()) == want
+
+
+@pytest.mark.parametrize("short_list", [0, 10])
+def test_only_rewritten_keys_are_sorted_by_key(spark, monkeypatch, short_list):
+    monkeypatch.setattr(storage, "SHORT_LIST", short_list)
+    log = ChangeLog(spark, new_run_dir(spark, "log-test"), "k", ["o"], SCHEMA)
+    log.append(spark.createDataFrame([("a", 1, 0), ("b", 1, 0), ("b", 2, 1), (None, 9, 0)], SCHEMA), "0001")
+    log.append(spark.createDataFrame([("a", 3, 0), ("c", 3, 0)], SCHEMA), "0002")
+    seen, resolve = [], log.resolve
+    monkeypatch.setattr(log, "resolve", lambda rows, *carry: seen.append(rows) or resolve(rows, *carry))
+    assert sorted(tuple(r) for r in log.current_text().collect()) == [("a", 3, 0), ("b", 2, 1), ("c", 3, 0)]
+    assert {r.k for r in seen[0].collect()} == ({"a", "b"} if short_list else {"a", "b", "c"})
