@@ -65,7 +65,7 @@ def stream_enrich(spark: SparkSession, raw_changes: DataFrame, log: ChangeLog, c
 
 
 def current_enriched(log: ChangeLog) -> DataFrame:
-    return log.current().select(*ENRICHED_COLUMNS)
+    return log.current_text().select(*ENRICHED_COLUMNS)
 
 
 def _keep_updates(log: ChangeLog):
