@@ -170,13 +170,13 @@ def stored_objects(objects: DataFrame, root: str) -> DataFrame:
     return objects.sparkSession.read.schema(objects.schema).parquet(path)
 
 
-def load_in_steps(spark: SparkSession, lines: DataFrame, objects: DataFrame, raw: RawTable, work: str,
+def load_in_steps(lines: DataFrame, objects: DataFrame, raw: RawTable, work: str,
                   after_step: Callable[[str, dt.datetime], None] | None = None, stop_after: int | None = None) -> None:
     """Load ``objects`` (``file_key, event_count, landed_at, loaded_at, step``) step by
     step, one commit each, in the order of the ``step`` text.
 
     The lines are parsed and split by step once, under ``work``; each step then
-    reads only its own part. ``after_step`` is called with the commit's label
+    moves its own part into the log. ``after_step`` is called with the commit's label
     and the step's newest load time. ``stop_after`` ends the run early, as an
     interruption would; running the pending objects again finishes it.
     """
@@ -187,6 +187,6 @@ def load_in_steps(spark: SparkSession, lines: DataFrame, objects: DataFrame, raw
     steps = objects.groupBy("step").agg(F.max("loaded_at").alias("newest")).orderBy("step").collect()
     for step in steps[:stop_after]:
         label = new_version()
-        raw.log.append(spark.read.schema(RAW_LOG_SCHEMA).parquet(f"{split}/step={step.step}"), label)
+        raw.log.adopt(f"{split}/step={step.step}", label)
         if after_step:
             after_step(label, step.newest)

@@ -57,3 +57,13 @@ def test_only_rewritten_keys_are_sorted_by_key(spark, monkeypatch, short_list):
     monkeypatch.setattr(log, "resolve", lambda rows, *carry: seen.append(rows) or resolve(rows, *carry))
     assert sorted(tuple(r) for r in log.current_text().collect()) == [("a", 3, 0), ("b", 2, 1), ("c", 3, 0)]
     assert {r.k for r in seen[0].collect()} == ({"a", "b"} if short_list else {"a", "b", "c"})
+
+
+def test_written_rows_become_a_batch_without_a_second_write(spark, scratch):
+    log = ChangeLog(spark, new_run_dir(spark, "log-test"), "k", ["o"], SCHEMA)
+    spark.createDataFrame([("a", 1, 0)], SCHEMA).write.partitionBy("o").parquet(f"{scratch}/parts")
+    written = spark.read.parquet(f"{scratch}/parts/o=0").inputFiles()
+    log.adopt(f"{scratch}/parts/o=0", "0001")
+    assert log.labels() == ["0001"]
+    assert [f.rsplit("/", 1)[1] for f in log.rows().inputFiles()] == [f.rsplit("/", 1)[1] for f in written]
+    assert [(r.k, r.v) for r in log.current().collect()] == [("a", 1)]
