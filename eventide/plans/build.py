@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +33,10 @@ MART_TABLES = MODEL_TABLES[2:]
 SHARED_COLUMNS = ["event_id", "payload", "ingested_file", "loaded_at"]
 RAW_ROWS = "event_id string, payload string, ingested_file string, loaded_at timestamp"
 
+# What a merged row keeps of its write: the load that wrote it and its line, and the
+# load time from which its run revisited everything.
+WRITE_COLUMNS = {"loaded_in": "string", "line_no": "int", "revisited_from": "timestamp"}
+
 ROW_COUNT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("row_count", T.LongType()),
@@ -153,27 +157,51 @@ class ModelLogs:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.log = ChangeLog(spark, f"{root}/events", "event_id", ["loaded_at"],
+        self.log = ChangeLog(spark, f"{root}/events", "event_id", ["loaded_in", "loaded_at", "ingested_file", "line_no"],
                              self._scored(spark.createDataFrame([], RAW_ROWS), Params()).schema)
 
     @staticmethod
     def _scored(raw: DataFrame, params: Params) -> DataFrame:
-        return enrich_events(stage_events(raw, drop_null_ids=False), params.rules, drop_null_ids=False, carry=("ingested_file",))
+        raw = raw.withColumns({c: F.lit(None).cast(t) for c, t in WRITE_COLUMNS.items() if c not in raw.columns})
+        staged = stage_events(raw, drop_null_ids=False, carry=tuple(WRITE_COLUMNS))
+        return enrich_events(staged, params.rules, drop_null_ids=False, carry=("ingested_file", *WRITE_COLUMNS))
 
     def merge(self, window: DataFrame, label: str, params: Params) -> None:
         """Clean and score the revisited raw rows, one an event id, and merge them into both tables."""
         self.log.append(self._scored(window, params), label)
 
+    def merge_writes(self, writes: DataFrame, label: str, params: Params, since: Column | None = None) -> None:
+        """Clean and score rows of the raw log, and merge them into both tables.
+
+        An event may have several writes; the last one wins on reading, so no text is sorted here.
+        With ``since``, the rows must be all writes with that load time or a later one. They
+        then replace the rows that earlier runs merged from these loads.
+        """
+        window = writes.withColumnRenamed("batch", "loaded_in")
+        self.merge(window if since is None else window.withColumn("revisited_from", since), label, params)
+
+    def merged_rows(self) -> DataFrame:
+        """The merged rows, without those that a later run revisited and so replaced."""
+        rows = self.log.rows()
+        later = Window.orderBy("batch").rowsBetween(1, Window.unboundedFollowing)  # one row a run
+        runs = rows.groupBy("batch").agg(F.max("revisited_from").alias("_from")).select(
+            "batch", F.min("_from").over(later).alias("_replaced_from"))
+        replaced = F.coalesce(F.col("loaded_at") >= F.col("_replaced_from"), F.lit(False))
+        return rows.join(F.broadcast(runs), "batch").where(~replaced).select(*rows.columns)
+
+    def _current(self) -> DataFrame:
+        return self.log.resolve_rewritten(self.merged_rows()).drop(*WRITE_COLUMNS)
+
     def enriched(self) -> DataFrame:
         """The enriched table as it stands."""
-        return self.log.current_text().select(*ENRICHED_COLUMNS)
+        return self._current().select(*ENRICHED_COLUMNS)
 
     def publish(self, store: TableStore) -> tuple[DataFrame, DataFrame]:
         """Publish the staging and the enriched table, and read them back.
 
         The merged rows are written once; each table reads its own columns of them.
         """
-        merged = self.log.current_text()
+        merged = self._current()
         stg, enriched = store.publish_shared("model_events", merged, {
             name: T.StructType([merged.schema[c] for c in columns])
             for name, columns in (("stg_raw_events", STG_COLUMNS), ("int_events_enriched", ENRICHED_COLUMNS))})

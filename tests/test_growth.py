@@ -73,6 +73,24 @@ def test_merged_events_are_stored_once_for_both_tables(spark):
     assert i.landed_lines.count() >= stg.count()
 
 
+def test_revisited_loads_replace_their_earlier_merge(spark, scratch):
+    """Made-up loads of three days: each run revisits the load before, and every write is read once."""
+    at = lambda day: dt.datetime(2026, 9, day, 6)
+    event = lambda n, kind: f'{{"id":"{n}","type":"{kind}"}}'
+    writes = spark.createDataFrame(
+        [("1", event(1, "a"), "x", at(1), 1, "1"), ("2", event(2, "a"), "x", at(1), 2, "1"), ("2", event(2, "b"), "x", at(1), 3, "1"),
+         ("3", event(3, "a"), "y", at(2), 1, "2"), ("1", event(1, "c"), "y", at(2), 2, "2"), ("4", event(4, "a"), "z", at(3), 1, "3")],
+        "event_id string, payload string, ingested_file string, loaded_at timestamp, line_no int, batch string")
+    logs = ModelLogs(spark, scratch)
+    logs.merge_writes(writes.where("batch = '1'"), "1", Params())
+    for day in (2, 3):
+        since = F.lit(at(day - 1))
+        logs.merge_writes(writes.where((F.col("batch") <= str(day)) & (F.col("loaded_at") >= since)), str(day), Params(), since)
+    assert logs.log.rows().count() == 3 + 5 + 3
+    assert sorted(r.payload for r in logs.merged_rows().collect()) == sorted(r.payload for r in writes.collect())
+    assert sorted((r.event_id, r.event_type) for r in logs.enriched().collect()) == [("1", "C"), ("2", "B"), ("3", "A"), ("4", "A")]
+
+
 def test_full_build_stores_the_text_of_events_once(spark):
     """The raw, staging and enriched tables read their own columns of the same files."""
     tables, store = tables_dir(SMALL), TableStore(spark, new_run_dir(spark, "growth-test"))
