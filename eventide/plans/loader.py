@@ -11,6 +11,7 @@ lists objects, and so takes up where an interrupted run stopped.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,9 @@ RAW_LOG_SCHEMA = T.StructType([
 
 BASE_BATCH = "0" * 20
 
+# Events that are worth a file, and so a task, of their own.
+LEAST_EVENTS_A_FILE = 10_000
+
 
 class RawTable:
     """The raw event table and the loader's checkpoint, under one folder."""
@@ -176,15 +180,19 @@ def load_in_steps(lines: DataFrame, objects: DataFrame, raw: RawTable, work: str
     step, one commit each, in the order of the ``step`` text.
 
     The lines are parsed and split by step once, under ``work``; each step then
-    moves its own part into the log. ``after_step`` is called with the commit's label
+    moves its own part into the log. A step's events are dealt over enough files
+    for all cores to read them at once. ``after_step`` is called with the commit's label
     and the step's newest load time. ``stop_after`` ends the run early, as an
     interruption would; running the pending objects again finishes it.
     """
     split = f"{work}/steps-{new_version()}"
     objects = stored_objects(objects, work)
-    log_rows(lines, objects, ("step",)).hint("rebalance", "step").write.partitionBy("step").parquet(split)
     # One row a step: a load date, or one of a few parts of a run.
-    steps = objects.groupBy("step").agg(F.max("loaded_at").alias("newest")).orderBy("step").collect()
+    steps = objects.groupBy("step").agg(
+        F.max("loaded_at").alias("newest"), F.sum("event_count").alias("events")).orderBy("step").collect()
+    share = sum(step.events for step in steps) / max(1, len(steps)) / lines.sparkSession.sparkContext.defaultParallelism
+    parts = log_rows(lines, objects, ("step",)).hint("rebalance", "step").write.partitionBy("step")
+    parts.option("maxRecordsPerFile", max(LEAST_EVENTS_A_FILE, math.ceil(share))).parquet(split)
     for step in steps[:stop_after]:
         label = new_version()
         raw.log.adopt(f"{split}/step={step.step}", label)

@@ -11,7 +11,7 @@ from eventide import jobs
 from eventide.config import Params
 from eventide.operators import activity, landing_checks
 from eventide.plans.build import ModelLogs, full_build
-from eventide.plans.loader import RawTable, log_rows, stored_objects
+from eventide.plans.loader import RawTable, load_in_steps, log_rows, stored_objects
 from eventide.plans.storage import TableStore
 from eventide.session import new_run_dir
 from eventide.sources import landing
@@ -140,6 +140,20 @@ def test_lines_stay_in_place_for_a_short_list_of_objects(spark, scratch):
     assert "SortMergeJoin" not in plan(log_rows(lines, stored_objects(objects, scratch)))
 
 
+def test_every_core_reads_a_part_of_a_large_load(spark, scratch):
+    """One made-up load of 12,000 events a core."""
+    cores = spark.sparkContext.defaultParallelism
+    lines = spark.range(1, 12_000 * cores + 1, 1, 1).select(
+        F.lit("source=github/a.ndjson").alias("file_key"), F.col("id").cast("int").alias("line_no"),
+        F.format_string('{"id":"%d"}', "id").alias("line"), F.lit("2026-09-01 06:00:00").cast("timestamp").alias("landed_at"))
+    objects = landed_objects(lines).withColumns({"loaded_at": F.col("landed_at"), "step": F.lit("2026-09-01")})
+    raw = RawTable(spark, f"{scratch}/raw")
+    load_in_steps(lines, objects, raw, scratch)
+    events = raw.log.rows().where("kind = 'event'")
+    assert events.select("event_id").distinct().count() == 12_000 * cores
+    assert len(raw.log.rows().inputFiles()) >= cores
+
+
 def test_partitioned_tables_have_one_file_a_small_partition(spark):
     store = TableStore(spark, new_run_dir(spark, "growth-test"))
     table = store.publish("t", spark.range(0, 1000, 1, 8).withColumn("day", F.col("id") % 5), ["day"])
